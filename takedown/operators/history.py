@@ -28,6 +28,10 @@ from takedown.schema import BONUS_TYPES
 
 WID = "wrestler_id"
 
+# Averages whose value depends on the order of floating-point additions are
+# rounded to this many decimals, so results do not change with partitioning.
+STABLE_DIGITS = 12
+
 # Terms of the exponential series used for the weighted win rate; the
 # truncation error is below e/21!, far under double precision.
 WEIGHT_SERIES_TERMS = 21
@@ -106,7 +110,7 @@ def weighted_rate_expr(n: Column, power_sums: list[Column], wins: Column) -> Col
     return (
         F.when(n == 0, F.lit(0.5))
         .when(n == 1, wins.cast("double"))
-        .otherwise(numerator / denominator)
+        .otherwise(F.round(numerator / denominator, STABLE_DIGITS))
     )
 
 

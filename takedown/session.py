@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, stream progress and exports below it, so
     that a lost executor never loses work that another node still needs.
+    A local-mode session (one machine, as in tests) without the setting gets
+    a fresh folder of its own; a cluster session without it is an error,
+    because a machine-local folder is not visible to other executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="takedown-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
 
 
