@@ -239,8 +239,9 @@ def match_features(spark, tables_dir):
     """Computes the feature table, writes it below the shared folder and
     returns the written table."""
     path = new_work_path(spark, "match-features")
-    _match_features(_prepared(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    features = _match_features(_prepared(spark, tables_dir), STRONG_THRESHOLD, f"{path}/own-history")
+    features.write.parquet(f"{path}/features")
+    return spark.read.parquet(f"{path}/features")
 
 
 def form_report(spark, tables_dir):

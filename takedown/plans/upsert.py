@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from takedown.schema import MATCH_COLUMNS
 from takedown.session import new_work_path
 
-BUCKETS = 64
+BUCKETS = 16
 KEY = ["wrestler_id", "season"]
 STORED_COLUMNS = ["seq"] + MATCH_COLUMNS + ["fetched_at"]
 
