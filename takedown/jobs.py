@@ -32,6 +32,11 @@ from takedown.session import new_work_path
 from takedown.sources import csv_io
 from takedown.sources.html_extract import extract_page_records
 from takedown.sources.pages import classify_pages as _classify_pages
+from takedown.streaming import coverage as coverage_stream
+from takedown.streaming import features as feature_stream
+from takedown.streaming import pages as page_stream
+from takedown.streaming import upserts as upsert_stream
+from takedown.streaming.common import write_ordered_chunks
 from takedown.sources.tables import (
     read_former_teams,
     read_match_updates,
@@ -468,3 +473,74 @@ def build_match_table(spark, tables_dir):
 def split_rejects(spark, tables_dir):
     _, rejects, _ = _collection_tables(spark, tables_dir)
     return rejects
+
+
+# -------------------------------------------------------------- streaming
+
+STREAM_CHUNKS = 6
+
+
+def _feed(df: DataFrame, order, folder: str, first: int, last: int) -> None:
+    write_ordered_chunks(df, order, folder, STREAM_CHUNKS, first, last)
+
+
+def _two_legs(feed, run) -> None:
+    """Feed the first half of the chunks, run the stream until caught up and
+    stop; then feed the rest and restart from the saved progress."""
+    half = STREAM_CHUNKS // 2
+    feed(0, half - 1)
+    run()
+    feed(half, STREAM_CHUNKS - 1)
+    run()
+
+
+def stream_coverage_counts(spark, tables_dir):
+    """match_results fed in seq order to the coverage stream in two legs."""
+    base = new_work_path(spark, "stream-coverage")
+    matches = read_matches(spark, tables_dir)
+    _two_legs(
+        lambda a, b: _feed(matches, F.col("seq"), f"{base}/incoming", a, b),
+        lambda: coverage_stream.run_coverage_stream(spark, f"{base}/incoming/*", base),
+    )
+    return coverage_stream.current_coverage(spark, base)
+
+
+def stream_match_upserts(spark, tables_dir):
+    """match_updates fed in an order unrelated to fetched_at (by a hash of
+    seq) to the upsert stream, over a stored copy of match_results."""
+    base = new_work_path(spark, "stream-upserts")
+    table = f"{base}/table"
+    upsert.store_match_table(read_matches(spark, tables_dir), table)
+    updates = read_match_updates(spark, tables_dir)
+    scrambled = F.pmod(F.xxhash64("seq"), F.lit(1 << 30))
+    _two_legs(
+        lambda a, b: _feed(updates, scrambled, f"{base}/incoming", a, b),
+        lambda: upsert_stream.run_upsert_stream(spark, f"{base}/incoming/*", table, base),
+    )
+    return upsert.read_match_table(spark, table)
+
+
+def stream_match_features(spark, tables_dir):
+    """match_results fed in seq order (late rows included) to the feature
+    stream in two legs."""
+    base = new_work_path(spark, "stream-features")
+    matches = read_matches(spark, tables_dir)
+    _two_legs(
+        lambda a, b: _feed(matches, F.col("seq"), f"{base}/incoming", a, b),
+        lambda: feature_stream.run_feature_stream(spark, f"{base}/incoming/*", base),
+    )
+    return feature_stream.current_features(spark, base)
+
+
+def stream_page_ingest(spark, tables_dir):
+    """site_pages fed in fetch order to the page stream in two legs."""
+    base = new_work_path(spark, "stream-pages")
+    pages = read_site_pages(spark, tables_dir)
+    order = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    former, activity = read_former_teams(spark, tables_dir), read_team_activity(spark, tables_dir)
+    _two_legs(
+        lambda a, b: _feed(pages, order, f"{base}/incoming", a, b),
+        lambda: page_stream.run_page_stream(spark, f"{base}/incoming/*", base, former, activity),
+    )
+    matches, _ = page_stream.current_tables(spark, base)
+    return matches.select("seq", *MATCH_COLUMNS)

@@ -350,4 +350,7 @@ def oracle_statements() -> dict[str, str]:
         "profile_columns": PROFILE_COLUMNS_SQL,
         "coverage_counts": COVERAGE_COUNTS_SQL,
         "upsert_wrestler_seasons": UPSERT_WRESTLER_SEASONS_SQL,
+        "stream_coverage_counts": COVERAGE_COUNTS_SQL,
+        "stream_match_upserts": UPSERT_WRESTLER_SEASONS_SQL,
+        "stream_match_features": MATCH_FEATURES_TABLE_SQL,
     }
