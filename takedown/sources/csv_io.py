@@ -24,8 +24,15 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# An unquoted empty field is null and a quoted one ("") is the empty string.
+# The parser reports an unquoted empty field as ``nullValue``, so reading uses
+# a marker no real field holds; with the default '' both would become null.
+NULL_MARKER = "\u0000null\u0000"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
