@@ -73,8 +73,7 @@ def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _in_use(spark: SparkSession, tables_dir: str):
-    pages = collection.pages_in_use(read_site_pages(spark, tables_dir))
-    return pages.drop("html"), extract_page_records(pages)
+    return collection.records_in_use(read_site_pages(spark, tables_dir))
 
 
 # ------------------------------------------------------- match preparation

@@ -24,7 +24,7 @@ from takedown.operators.extract import (
 )
 from takedown.schema import FIRST_SEASON, LAST_SEASON, MATCH_COLUMNS
 from takedown.sources.html_extract import extract_page_records
-from takedown.sources.pages import classify_pages, latest_fetches
+from takedown.sources.pages import classify_pages, latest_fetch_ids
 
 
 @dataclass
@@ -36,8 +36,20 @@ class Collection:
 
 
 def pages_in_use(site_pages: DataFrame) -> DataFrame:
-    """Latest fetch per URL, classified."""
-    return classify_pages(latest_fetches(site_pages))
+    """Latest fetch per URL, classified (without the page body)."""
+    bodyless = site_pages.withColumn("html", F.when(F.col("html").isNotNull(), F.lit("")))
+    pages = classify_pages(bodyless)
+    return pages.join(latest_fetch_ids(site_pages), "page_id", "left_semi").drop("html")
+
+
+def records_in_use(site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pages in use, their parsed records).
+
+    Every stored fetch is parsed in place and the records of superseded
+    fetches are dropped by a join on ``page_id``: the bodies are never
+    shuffled, only the much smaller records are."""
+    records = extract_page_records(classify_pages(site_pages))
+    return pages_in_use(site_pages), records.join(latest_fetch_ids(site_pages), "page_id", "left_semi")
 
 
 def active_from_records(records: DataFrame, former_teams: DataFrame, team_activity: DataFrame,
@@ -65,6 +77,5 @@ def build_match_table(site_pages: DataFrame, former_teams: DataFrame, team_activ
     Callers that use more than one output should persist ``records``-level
     work by writing the match table first (see :mod:`takedown.jobs`).
     """
-    pages = pages_in_use(site_pages)
-    records = extract_page_records(pages)
-    return collect_from_records(pages.drop("html"), records, former_teams, team_activity, first_season, last_season)
+    pages, records = records_in_use(site_pages)
+    return collect_from_records(pages, records, former_teams, team_activity, first_season, last_season)

@@ -48,14 +48,12 @@ PART_SEASON = "part_season"
 PART_SCHOOL = "part_school"
 PART_SEASON_SRC = "season"
 
-# Writer tasks per unit: rows of one unit are spread over this many tasks by
-# a hash of seq, so a unit holding a large share of the rows is not written
-# by a single task.
-WRITERS_PER_UNIT = 4
 
-
-def _writer_salt() -> F.Column:
-    return F.pmod(F.xxhash64("seq"), F.lit(WRITERS_PER_UNIT))
+def _by_unit(matches: DataFrame, *keys: str) -> DataFrame:
+    """Range-partition rows by the unit keys and then ``seq``: small units
+    stay whole in one writer task (one file each), while a unit holding a
+    large share of the rows is split across several tasks."""
+    return matches.repartitionByRange(*keys, "seq")
 
 
 def _headed(df: DataFrame) -> DataFrame:
@@ -71,9 +69,8 @@ def write_all_csv(matches: DataFrame, path: str) -> DataFrame:
 def write_season_csv(matches: DataFrame, path: str) -> DataFrame:
     """One folder per season; returns (season, rows) per written season."""
     out = (
-        matches.select(*MATCH_COLUMNS, _writer_salt().alias("_salt"))
-        .repartition(PART_SEASON_SRC, "_salt")
-        .drop("_salt")
+        _by_unit(matches, PART_SEASON_SRC)
+        .select(*MATCH_COLUMNS)
         .transform(_headed)
         .withColumn(PART_SEASON, F.col("Season"))
     )
@@ -91,9 +88,8 @@ def write_season_csv(matches: DataFrame, path: str) -> DataFrame:
 def write_team_season_csv(matches: DataFrame, path: str) -> DataFrame:
     """One folder per (wrestler_school, season); returns the row counts."""
     out = (
-        matches.select(*MATCH_COLUMNS, _writer_salt().alias("_salt"))
-        .repartition("wrestler_school", PART_SEASON_SRC, "_salt")
-        .drop("_salt")
+        _by_unit(matches, "wrestler_school", PART_SEASON_SRC)
+        .select(*MATCH_COLUMNS)
         .transform(_headed)
         .withColumn(PART_SCHOOL, F.col("Wrestler School"))
         .withColumn(PART_SEASON, F.col("Season"))

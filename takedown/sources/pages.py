@@ -12,6 +12,15 @@ ROSTER_PATH = r"^/season/([0-9]+)/team/([0-9]+)/([^/]+)/profile$"
 PROFILE_PATH = r"^/wrestler/([0-9]+)/([^/]+)/profile$"
 
 
+def latest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """(page_id) of the latest fetch of every URL, found from the narrow key
+    columns only, so page bodies never cross the network to pick them."""
+    keys = pages.select("url", "fetched_at", "page_id")
+    return keys.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")).select(
+        "page_id"
+    )
+
+
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """Keep one row per URL: the fetch with the largest ``fetched_at``, then
     the largest ``page_id``.

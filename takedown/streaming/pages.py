@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from takedown.plans.collection import collect_from_records
 from takedown.schema import SITE_PAGE_SCHEMA
 from takedown.sources.html_extract import extract_page_records
-from takedown.sources.pages import classify_pages, latest_fetches
+from takedown.sources.pages import classify_pages, latest_fetch_ids
 from takedown.streaming.common import latest_version, run_until_caught_up, version_dir
 
 PAGE_KEYS = ["page_id", "url", "kind", "season", "team_id", "team_slug", "wrestler_id", "wrestler_slug",
@@ -34,10 +34,10 @@ def _apply_batch(spark: SparkSession, base: str, former_teams: DataFrame, team_a
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(f"{base}/records")
 
-        pages = latest_fetches(spark.read.parquet(f"{base}/pages").drop("batch"))
-        records = spark.read.parquet(f"{base}/records").drop("batch").join(
-            pages.select("page_id"), "page_id", "left_semi"
-        )
+        stored_pages = spark.read.parquet(f"{base}/pages").drop("batch")
+        in_use = latest_fetch_ids(stored_pages)
+        pages = stored_pages.join(in_use, "page_id", "left_semi")
+        records = spark.read.parquet(f"{base}/records").drop("batch").join(in_use, "page_id", "left_semi")
         result = collect_from_records(pages, records, former_teams, team_activity)
         out = f"{base}/out/{version_dir(batch_id)}"
         result.matches.write.mode("overwrite").parquet(f"{out}/matches")
