@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown.operators import catalog, cleaning, extract, prepare
-from takedown.operators.asof import day_states
-from takedown.operators.history import own_history_features, recent_weights, timeline, weighted_rate_custom
+from takedown.operators.history import (
+    day_features,
+    day_states,
+    day_summaries,
+    own_history_features,
+    recent_weights,
+    timeline,
+    weighted_rate_custom,
+)
 from takedown.operators.opponents import (
     opponent_avg_strength as _opponent_avg_strength,
     opponent_rate_at_cutoff as _opponent_rate_at_cutoff,
@@ -63,6 +70,14 @@ def _timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline(_prepared(spark, tables_dir))
 
 
+def _days(tl: DataFrame) -> DataFrame:
+    return day_features(day_summaries(tl))
+
+
+def _states(tl: DataFrame) -> DataFrame:
+    return day_states(_days(tl))
+
+
 def _own(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return own_history_features(_timeline(spark, tables_dir)).select("seq", *cols)
 
@@ -175,7 +190,8 @@ def weighted_win_rate_custom(spark, tables_dir, weights: DataFrame | None = None
     history get linearly rising weights (see
     :func:`takedown.operators.history.recent_weights`)."""
     tl = _timeline(spark, tables_dir)
-    return weighted_rate_custom(tl, weights if weights is not None else recent_weights(tl))
+    days = _days(tl)
+    return weighted_rate_custom(tl, weights if weights is not None else recent_weights(days), days)
 
 
 def rest_days(spark, tables_dir):
@@ -195,24 +211,26 @@ def head_to_head(spark, tables_dir):
 
 def opponent_rate_at_match(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    return _opponent_rate_at_match(tl, day_states(tl))
+    return _opponent_rate_at_match(tl, _states(tl))
 
 
 def opponent_rate_at_cutoff(spark, tables_dir):
     prepared = _prepared(spark, tables_dir)
     tl = timeline(prepared)
-    return _opponent_rate_at_cutoff(prepare.history_before(prepared), day_states(tl))
+    return _opponent_rate_at_cutoff(prepare.history_before(prepared), _states(tl))
 
 
 def opponent_recent_form(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    own = own_history_features(tl).select("seq", "recent_win_rate_5")
-    return _opponent_recent_form(tl, day_states(tl), own)
+    days = _days(tl)
+    own = own_history_features(tl, days).select("seq", "recent_win_rate_5")
+    return _opponent_recent_form(tl, day_states(days), own)
 
 
 def opponent_avg_strength(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    per_day = _opponent_avg_strength(tl, day_states(tl))
+    days = _days(tl)
+    per_day = _opponent_avg_strength(days, day_states(days))
     return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select(
         "seq", "opponent_avg_win_rate"
     )
@@ -220,7 +238,7 @@ def opponent_avg_strength(spark, tables_dir):
 
 def strength_of_schedule(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    per_day = _strength_of_schedule(tl, day_states(tl))
+    per_day = _strength_of_schedule(tl, _states(tl))
     return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select(
         "seq", "strength_of_schedule"
     )
@@ -228,12 +246,12 @@ def strength_of_schedule(spark, tables_dir):
 
 def performance_vs_strong(spark, tables_dir, threshold: float = STRONG_THRESHOLD):
     tl = _timeline(spark, tables_dir)
-    return _performance_vs_strong(tl, _opponent_rate_at_match(tl, day_states(tl)), threshold)
+    return _performance_vs_strong(tl, _opponent_rate_at_match(tl, _states(tl)), threshold)
 
 
 def performance_vs_strong_compat(spark, tables_dir, threshold: float = STRONG_THRESHOLD):
     tl = _timeline(spark, tables_dir)
-    return _performance_vs_strong(tl, _opponent_rate_at_match(tl, day_states(tl)), threshold, compat=True)
+    return _performance_vs_strong(tl, _opponent_rate_at_match(tl, _states(tl)), threshold, compat=True)
 
 
 # ------------------------------------------------------ composed features

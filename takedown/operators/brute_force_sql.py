@@ -308,6 +308,52 @@ FROM ({PREPARED_MATCHES_SQL}) p JOIN ({MATCH_FEATURES_SQL}) f USING (seq)
 """
 
 
+# Recency weights of the custom weighted rate: in a history of n rows, the
+# last ten positions i get weight i - (n - 10) + 1, older ones none.
+WEIGHTED_RATE_CUSTOM_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN result = 'W' THEN 1 ELSE 0 END AS win,
+                  row_number() OVER (PARTITION BY wrestler_id ORDER BY match_date, seq) - 1 AS i
+           FROM ({PREPARED_MATCHES_SQL})),
+n AS (SELECT a.seq, count(b.seq) AS n FROM p a LEFT JOIN p b
+        ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date GROUP BY a.seq)
+SELECT a.seq,
+  CASE WHEN n.n = 0 THEN 0.5
+       ELSE sum(CASE WHEN b.i >= n.n - 10 THEN (b.i - (n.n - 10) + 1) * b.win END)
+            / sum(CASE WHEN b.i >= n.n - 10 THEN b.i - (n.n - 10) + 1 END) END AS weighted_rate
+FROM p a JOIN n USING (seq) LEFT JOIN p b ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date
+GROUP BY a.seq, n.n
+"""
+
+# Form as of the day after the latest prepared match: every row is history.
+FORM_AS_OF_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN result = 'W' THEN 1 ELSE 0 END AS win,
+                  CASE WHEN result_type IN ('FALL', 'TF5', 'MD') THEN 1 ELSE 0 END AS bonus
+           FROM ({PREPARED_MATCHES_SQL})),
+cut AS (SELECT max(match_date) + 1 AS cutoff_date FROM p),
+h AS (SELECT p.*, cut.cutoff_date,
+             row_number() OVER (PARTITION BY p.wrestler_id ORDER BY p.match_date, p.seq) AS pos,
+             count(*) OVER (PARTITION BY p.wrestler_id) AS n
+      FROM p, cut WHERE p.match_date < cut.cutoff_date),
+r AS (SELECT h.seq,
+        (SELECT avg(o.win) FROM p o WHERE o.wrestler_id = h.opponent_id AND o.match_date < h.cutoff_date) AS cut_rate,
+        (SELECT avg(o.win) FROM p o WHERE o.wrestler_id = h.opponent_id AND o.match_date < h.match_date) AS own_rate
+      FROM h)
+SELECT h.wrestler_id, CAST(max(h.cutoff_date) AS DATE) AS cutoff_date, CAST(count(*) AS BIGINT) AS n_history,
+  CAST(count(*) - coalesce(max(CASE WHEN result IS DISTINCT FROM 'W' THEN pos END), 0) AS BIGINT) AS win_streak,
+  CAST(count(*) - coalesce(max(CASE WHEN result IS DISTINCT FROM 'L' THEN pos END), 0) AS BIGINT) AS loss_streak,
+  avg(win) AS career_win_rate,
+  avg(CASE WHEN pos > n - 5 THEN win END) AS recent_win_rate,
+  avg(CASE WHEN pos > n - 5 THEN bonus END) AS recent_bonus_rate,
+  CAST(least(count(*), 5) AS BIGINT) AS recent_count, avg(bonus) AS bonus_rate,
+  CAST(CASE WHEN count(*) = 1 THEN max(win)
+       ELSE round(sum(exp((pos - 1) / (n - 1.0)) * win) / sum(exp((pos - 1) / (n - 1.0))), 12) END AS DOUBLE)
+    AS weighted_win_rate,
+  coalesce(round(avg(r.cut_rate), 12), 0.5) AS strength_of_schedule,
+  coalesce(avg(win) FILTER (WHERE r.own_rate >= 0.4), 0.5) AS performance_vs_strong
+FROM h JOIN r USING (seq) GROUP BY h.wrestler_id
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> DuckDB statement over the stored tables."""
     return {
@@ -342,6 +388,8 @@ def oracle_statements() -> dict[str, str]:
         "opponent_recent_form": _features("opponent_recent_win_rate, form_differential"),
         "match_features": MATCH_FEATURES_TABLE_SQL,
         "form_report": FORM_REPORT_SQL,
+        "form_as_of": FORM_AS_OF_SQL,
+        "weighted_win_rate_custom": WEIGHTED_RATE_CUSTOM_SQL,
         "opponent_strength_summary": OPPONENT_STRENGTH_SUMMARY_SQL,
         "dedup_matches": DEDUP_MATCHES_SQL,
         "drop_incomplete": DROP_INCOMPLETE_SQL,

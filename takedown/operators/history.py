@@ -1,20 +1,25 @@
 """Point-in-time features from a wrestler's own earlier-day history.
 
 A row's history is the rows of the same wrestler on strictly earlier days,
-in (day, seq) order; bouts on the same day never see each other.  All
-features here come from windows partitioned by ``wrestler_id``, so the
-whole set costs one shuffle and one sort.
-
-Two window shapes are used:
-
-* ``ORD``  - partitionBy(wrestler_id).orderBy(day, seq): a value *including*
-  each row, e.g. the trailing streak or the last-5 win rate.
-* ``HIST`` - partitionBy(wrestler_id).orderBy(day).rangeBetween(-inf, -1):
-  exactly the earlier days.
-
-``prior(x)`` reads ``x`` on the last row of the previous day (the row with the
-largest position in ``HIST``), which turns an including-value into the value
-going into each match.
+in (day, seq) order; bouts on the same day never see each other.  Because
+the history is the same for every bout of a day, every feature is computed
+once per (wrestler, day) and joined back to the day's rows.
+
+Work is split so that no task ever holds a whole career of rows:
+
+* rows -> one summary row per (wrestler, day): counts, the trailing win and
+  loss runs at the end of the day, the day's last ten rows, and moments of
+  the win positions within the day (aggregations, combined map-side);
+* windows over the summaries, partitioned by wrestler and ordered by day.
+  Their partitions hold one row per match day, bounded by the calendar,
+  however many rows a wrestler has;
+* head-to-head values the same way per (wrestler, opponent, day).
+
+Carries across days: running sums for counts and rates; a reset scan for
+streaks (the run at the end of a day continues the previous day's run only
+when every bout of the day was won); the previous days' last ten rows for
+last-5 and last-10 rates; and power sums of win positions, shifted
+binomially by the number of earlier rows, for the weighted rate.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 
 from takedown.schema import BONUS_TYPES
 
-WID = "wrestler_id"
+WID, OID = "wrestler_id", "opponent_id"
 
 # Averages whose value depends on the order of floating-point additions are
 # rounded to this many decimals, so results do not change with partitioning.
@@ -36,18 +41,8 @@ STABLE_DIGITS = 12
 # truncation error is below e/21!, far under double precision.
 WEIGHT_SERIES_TERMS = 21
 
-
-def ord_window(*partition: str):
-    return Window.partitionBy(WID, *partition).orderBy("day", "seq")
-
-
-def hist_window(*partition: str):
-    return Window.partitionBy(WID, *partition).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-
-
-def prior(x: Column) -> Column:
-    """``x`` on the last row of the previous match day (null without history)."""
-    return F.max_by(x, F.col("rn")).over(hist_window())
+# Rows kept from the end of every day: enough for the last-10 window.
+TAIL_ROWS = 10
 
 
 def is_win(result: Column) -> Column:
@@ -65,32 +60,31 @@ def is_bonus(result_type: Column, bonus_types=BONUS_TYPES) -> Column:
 
 
 def timeline(prepared: DataFrame, bonus_types=BONUS_TYPES) -> DataFrame:
-    """Prepared rows plus ``day`` (days since epoch), ``win``, ``loss``,
-    ``bonus`` flags and ``rn`` (1-based position in the wrestler's history)."""
+    """Prepared rows plus ``day`` (days since epoch), ``win``, ``loss`` and
+    ``bonus`` flags and ``p``, the 1-based position among the wrestler's
+    bouts of that day in seq order."""
+    within_day = Window.partitionBy(WID, "day").orderBy("seq")
     return (
         prepared.withColumn("day", F.unix_date("match_date"))
         .withColumn("win", is_win(F.col("result")))
         .withColumn("loss", is_loss(F.col("result")))
         .withColumn("bonus", is_bonus(F.col("result_type"), bonus_types))
-        .withColumn("rn", F.row_number().over(ord_window()))
+        .withColumn("p", F.row_number().over(within_day))
     )
 
 
-def _rate(num: Column, den: Column, empty: float) -> Column:
-    return F.when(den > 0, num / den).otherwise(F.lit(empty))
+def _last(arr: Column, k: int) -> Column:
+    """The last ``k`` elements of an array (all of them when shorter)."""
+    return F.slice(arr, F.greatest(F.size(arr) - k + 1, F.lit(1)), k)
 
 
-def _trailing_run(flag: Column) -> Column:
-    """Length of the run of rows with ``flag`` = 1 ending at (and including)
-    each row."""
-    last_other = F.max(F.when(flag == 0, F.col("rn"))).over(
-        ord_window().rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return F.col("rn") - F.coalesce(last_other, F.lit(0))
+def _share(arr: Column, field: str, empty: float) -> Column:
+    total = F.aggregate(arr, F.lit(0), lambda acc, s: acc + s[field])
+    return F.when(F.size(arr) > 0, total / F.size(arr)).otherwise(F.lit(empty))
 
 
-def _last_rows_avg(x: Column, k: int) -> Column:
-    return F.avg(x).over(ord_window().rowsBetween(-(k - 1), 0))
+def _rate(num: Column, den: Column, empty: float) -> Column:
+    return F.when(den > 0, num / den).otherwise(F.lit(empty))
 
 
 def weighted_rate_expr(n: Column, power_sums: list[Column], wins: Column) -> Column:
@@ -114,73 +108,196 @@ def weighted_rate_expr(n: Column, power_sums: list[Column], wins: Column) -> Col
     )
 
 
-def own_history_features(tl: DataFrame, bonus_types=BONUS_TYPES) -> DataFrame:
-    """All own-history features for every row of a :func:`timeline`.
+def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFrame:
+    """One row per (wrestler, day) with the day's own aggregates.
 
-    Columns added (defaults for an empty history in brackets):
-    n_hist, career_win_rate [0.5], bonus_rate [0.0], bonus_win_rate [0.0],
-    win_streak [0], loss_streak [0], recent_win_rate_5 [0.5],
-    recent_win_rate_10 [0.5], recent_bonus_rate [0.0], recent_count [0],
-    recent_momentum [0], weighted_recent_performance [0.5],
-    days_since_last_match [0], matches_this_season [0],
-    season_win_rate [0.5], h2h_matches [0], h2h_win_rate [0.5],
-    h2h_last_result [0.5].
-
-    Catalyst prunes the windows of columns a caller does not select.
+    ``extra_days`` (wrestler_id, day) adds empty days, so that values going
+    into a day without bouts (a cut-off date) can be read off them.
+    """
+    terms = WEIGHT_SERIES_TERMS
+    q = (F.col("p") - 1).cast("double")
+    tail = F.array_sort(F.collect_list(F.struct("p", "win", "bonus", F.col(OID).alias("opp"))))
+    days = tl.groupBy(WID, "day").agg(
+        F.min("season").alias("season"),
+        F.count(F.lit(1)).alias("n_day"),
+        F.sum("win").alias("wins_day"),
+        F.sum("bonus").alias("bonus_day"),
+        F.sum(F.col("bonus") * F.col("win")).alias("bonus_wins_day"),
+        (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("win") == 0, F.col("p"))), F.lit(0))).alias("trail_w"),
+        (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("loss") == 0, F.col("p"))), F.lit(0))).alias("trail_l"),
+        _last(tail, TAIL_ROWS).alias("tail"),
+        *[F.sum(F.col("win") * F.pow(q, F.lit(float(j)))).alias(f"m{j}") for j in range(terms)],
+    )
+    if extra_days is not None:
+        empty = extra_days.select(WID, "day").join(days.select(WID, "day"), [WID, "day"], "left_anti")
+        days = days.unionByName(empty, allowMissingColumns=True).fillna(
+            0, ["n_day", "wins_day", "bonus_day", "bonus_wins_day", "trail_w", "trail_l"] + [f"m{j}" for j in range(terms)]
+        ).withColumn("tail", F.coalesce("tail", F.array().cast(days.schema["tail"].dataType)))
+    return days
+
+
+def day_features(days: DataFrame) -> DataFrame:
+    """Values going into every (wrestler, day) and states after it.
+
+    Going into the day: n_hist, wins_hist, career_win_rate, bonus_rate,
+    bonus_win_rate, win_streak, loss_streak, recent_win_rate_5,
+    recent_win_rate_10, recent_bonus_rate, recent_count, recent_momentum,
+    weighted_recent_performance, days_since_last_match, matches_this_season,
+    season_win_rate, last_opponents (the last five history opponents).
+    After the day: cum_n, cum_w, last5_rate.
     """
-    hist = hist_window()
-    n = F.count(F.lit(1)).over(hist)
-    wins = F.coalesce(F.sum("win").over(hist), F.lit(0))
-    bonus = F.coalesce(F.sum("bonus").over(hist), F.lit(0))
-    bonus_wins = F.coalesce(F.sum(F.col("bonus") * F.col("win")).over(hist), F.lit(0))
+    d = Window.partitionBy(WID).orderBy("day")
+    before = d.rowsBetween(Window.unboundedPreceding, -1)
+    upto = d.rowsBetween(Window.unboundedPreceding, 0)
+    terms = WEIGHT_SERIES_TERMS
+
+    def hist(col: str) -> Column:
+        return F.coalesce(F.sum(col).over(before), F.lit(0))
+
+    # Win positions of the day, shifted by the rows before it:
+    # sum over won rows of (N + q)^k = sum_j C(k, j) N^(k-j) m_j.
+    n_before = F.col("n_hist").cast("double")
+    shifted = []
+    for k in range(terms):
+        s = F.lit(0.0)
+        for j in range(k + 1):
+            s = s + F.lit(float(math.comb(k, j))) * F.pow(n_before, F.lit(float(k - j))) * F.col(f"m{j}")
+        shifted.append(s.alias(f"s{k}"))
+
+    step1 = days.select(
+        "*",
+        hist("n_day").alias("n_hist"),
+        hist("wins_day").alias("wins_hist"),
+        hist("bonus_day").alias("bonus_hist"),
+        hist("bonus_wins_day").alias("bonus_wins_hist"),
+        F.sum("n_day").over(upto).alias("cum_n"),
+        F.sum("wins_day").over(upto).alias("cum_w"),
+        F.lag("day").over(d).alias("last_day"),
+        F.flatten(F.collect_list("tail").over(d.rowsBetween(-TAIL_ROWS, -1))).alias("prev_rows"),
+        F.flatten(F.collect_list("tail").over(d.rowsBetween(-4, 0))).alias("rows_upto"),
+    )
+    step2 = step1.select("*", *shifted)
+
+    def streak_end(trail: str) -> Column:
+        # The run at the end of the day: the day's own trailing run, plus the
+        # runs of the days back to (and including the trailing run of) the
+        # latest day that was not all of one kind.
+        broken = F.col(trail) < F.col("n_day")
+        at = F.when(broken, F.col("day"))
+        last_break_cum = F.max_by(F.col("cum_n"), at).over(upto)
+        last_break_run = F.max_by(F.col(trail), at).over(upto)
+        return F.when(last_break_cum.isNull(), F.col("cum_n")).otherwise(
+            last_break_run + F.col("cum_n") - last_break_cum
+        )
 
-    pos = (F.col("rn") - 1).cast("double")
-    power_sums = [wins.cast("double")] + [
-        F.coalesce(F.sum(F.col("win") * F.pow(pos, F.lit(float(k)))).over(hist), F.lit(0.0))
-        for k in range(1, WEIGHT_SERIES_TERMS)
-    ]
+    step3 = step2.select(
+        "*",
+        streak_end("trail_w").alias("_ws_end"),
+        streak_end("trail_l").alias("_ls_end"),
+        *[F.coalesce(F.sum(f"s{k}").over(before), F.lit(0.0)).alias(f"P{k}") for k in range(terms)],
+    )
+    season_before = Window.partitionBy(WID, "season").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    season_n = F.coalesce(F.sum("n_day").over(season_before), F.lit(0))
+    season_w = F.coalesce(F.sum("wins_day").over(season_before), F.lit(0))
+    last5, last10 = _last(F.col("prev_rows"), 5), _last(F.col("prev_rows"), 10)
+    r5 = _share(last5, "win", 0.5)
+    r10 = _share(last10, "win", 0.5)
+    out = step3.select(
+        WID,
+        "day",
+        "season",
+        F.col("n_hist").cast("bigint").alias("n_hist"),
+        F.col("wins_hist").cast("bigint").alias("wins_hist"),
+        _rate(F.col("wins_hist"), F.col("n_hist"), 0.5).alias("career_win_rate"),
+        _rate(F.col("bonus_hist"), F.col("n_hist"), 0.0).alias("bonus_rate"),
+        _rate(F.col("bonus_wins_hist"), F.col("n_hist"), 0.0).alias("bonus_win_rate"),
+        F.coalesce(F.lag("_ws_end").over(d), F.lit(0)).cast("bigint").alias("win_streak"),
+        F.coalesce(F.lag("_ls_end").over(d), F.lit(0)).cast("bigint").alias("loss_streak"),
+        r5.alias("recent_win_rate_5"),
+        r10.alias("recent_win_rate_10"),
+        _share(last5, "bonus", 0.0).alias("recent_bonus_rate"),
+        F.least(F.col("n_hist"), F.lit(5)).cast("bigint").alias("recent_count"),
+        (r5 - r10).alias("recent_momentum"),
+        weighted_rate_expr(
+            F.col("n_hist").cast("double"), [F.col(f"P{k}") for k in range(terms)], F.col("wins_hist")
+        ).alias("weighted_recent_performance"),
+        F.coalesce(F.col("day") - F.col("last_day"), F.lit(0)).cast("bigint").alias("days_since_last_match"),
+        season_n.cast("bigint").alias("matches_this_season"),
+        _rate(season_w, season_n, 0.5).alias("season_win_rate"),
+        F.transform(_last(F.col("prev_rows"), 5), lambda s: s["opp"]).alias("last_opponents"),
+        F.col("cum_n").cast("bigint").alias("cum_n"),
+        F.col("cum_w").cast("bigint").alias("cum_w"),
+        _share(_last(F.col("rows_upto"), 5), "win", 0.5).alias("last5_rate"),
+    )
+    return out
 
-    r5 = F.coalesce(prior(_last_rows_avg(F.col("win"), 5)), F.lit(0.5))
-    r10 = F.coalesce(prior(_last_rows_avg(F.col("win"), 10)), F.lit(0.5))
 
-    season_hist = hist_window("season")
-    season_n = F.count(F.lit(1)).over(season_hist)
-    season_wins = F.sum("win").over(season_hist)
+def head_to_head_features(tl: DataFrame) -> DataFrame:
+    """(wrestler_id, opponent_id, day, h2h_matches, h2h_win_rate,
+    h2h_last_result) going into every day the pair met, from one summary
+    row per (wrestler, opponent, day)."""
+    pair_days = tl.groupBy(WID, OID, "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("win").alias("w"),
+        F.max_by("win", "p").alias("last_win"),
+    )
+    w = Window.partitionBy(WID, OID).orderBy("day")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    n = F.coalesce(F.sum("n").over(before), F.lit(0))
+    return pair_days.select(
+        WID,
+        OID,
+        "day",
+        n.cast("bigint").alias("h2h_matches"),
+        _rate(F.sum("w").over(before), n, 0.5).alias("h2h_win_rate"),
+        F.coalesce(F.lag("last_win").over(w).cast("double"), F.lit(0.5)).alias("h2h_last_result"),
+    )
 
-    h2h = hist_window("opponent_id")
-    h2h_n = F.count(F.lit(1)).over(h2h)
 
-    return (
-        tl.withColumn("n_hist", n)
-        .withColumn("career_win_rate", _rate(wins, F.col("n_hist"), 0.5))
-        .withColumn("bonus_rate", _rate(bonus, F.col("n_hist"), 0.0))
-        .withColumn("bonus_win_rate", _rate(bonus_wins, F.col("n_hist"), 0.0))
-        .withColumn("win_streak", F.coalesce(prior(_trailing_run(F.col("win"))), F.lit(0)).cast("bigint"))
-        .withColumn("loss_streak", F.coalesce(prior(_trailing_run(F.col("loss"))), F.lit(0)).cast("bigint"))
-        .withColumn("recent_win_rate_5", r5)
-        .withColumn("recent_win_rate_10", r10)
-        .withColumn(
-            "recent_bonus_rate", F.coalesce(prior(_last_rows_avg(F.col("bonus"), 5)), F.lit(0.0))
-        )
-        .withColumn("recent_count", F.least(F.col("n_hist"), F.lit(5)).cast("bigint"))
-        .withColumn("recent_momentum", F.col("recent_win_rate_5") - F.col("recent_win_rate_10"))
-        .withColumn("weighted_recent_performance", weighted_rate_expr(F.col("n_hist"), power_sums, wins))
-        .withColumn(
-            "days_since_last_match",
-            F.coalesce(F.col("day") - F.max("day").over(hist), F.lit(0)).cast("bigint"),
-        )
-        .withColumn("matches_this_season", season_n.cast("bigint"))
-        .withColumn("season_win_rate", _rate(season_wins, season_n, 0.5))
-        .withColumn("h2h_matches", h2h_n.cast("bigint"))
-        .withColumn("h2h_win_rate", _rate(F.sum("win").over(h2h), h2h_n, 0.5))
-        .withColumn(
-            "h2h_last_result",
-            F.coalesce(F.max_by(F.col("win"), F.col("rn")).over(h2h).cast("double"), F.lit(0.5)),
-        )
+OWN_FEATURES = [
+    "n_hist",
+    "career_win_rate",
+    "bonus_rate",
+    "bonus_win_rate",
+    "win_streak",
+    "loss_streak",
+    "recent_win_rate_5",
+    "recent_win_rate_10",
+    "recent_bonus_rate",
+    "recent_count",
+    "recent_momentum",
+    "weighted_recent_performance",
+    "days_since_last_match",
+    "matches_this_season",
+    "season_win_rate",
+]
+
+
+def own_history_features(tl: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Every row of a :func:`timeline` with its own-history features (see
+    :func:`day_features`) and head-to-head values.  ``days`` may pass a
+    precomputed :func:`day_features` table."""
+    if days is None:
+        days = day_features(day_summaries(tl))
+    return tl.join(days.select(WID, "day", *OWN_FEATURES), [WID, "day"]).join(
+        head_to_head_features(tl), [WID, OID, "day"]
     )
 
 
-def weighted_rate_custom(tl: DataFrame, weights: DataFrame) -> DataFrame:
+def day_states(days: DataFrame) -> DataFrame:
+    """(wrestler_id, day, cum_n, cum_w, last5_rate): state after each day."""
+    return days.select(WID, "day", "cum_n", "cum_w", "last5_rate")
+
+
+def history_positions(tl: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows with ``n`` (history size going into the row's day) and ``i``
+    (0-based position of the row in its wrestler's whole history)."""
+    return tl.join(days.select(WID, "day", F.col("n_hist").alias("n")), [WID, "day"]).withColumn(
+        "i", F.col("n") + F.col("p") - 1
+    )
+
+
+def weighted_rate_custom(tl: DataFrame, weights: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """(seq, weighted_rate) with caller weights ``(n, i, w)`` by position.
 
     Each row of history size n is joined to the weights of n, and each
@@ -189,33 +306,29 @@ def weighted_rate_custom(tl: DataFrame, weights: DataFrame) -> DataFrame:
     a weight table that covers only the last k positions costs k per row.
     Empty history gives 0.5; missing or zero-sum weights give null.
     """
-    rows = tl.select("seq", WID, F.count(F.lit(1)).over(hist_window()).alias("n"))
-    positions = tl.select(WID, (F.col("rn") - 1).alias("i"), "win")
+    if days is None:
+        days = day_features(day_summaries(tl))
+    rows = history_positions(tl, days)
+    positions = rows.select(WID, "i", "win")
     w = weights.select(F.col("n").cast("bigint"), F.col("i").cast("bigint"), F.col("w").cast("double"))
     terms = (
-        rows.where(F.col("n") > 0)
+        rows.select("seq", WID, "n")
+        .where(F.col("n") > 0)
         .join(w, "n")
         .join(positions, [WID, "i"])
         .groupBy("seq")
         .agg(F.sum(F.col("w") * F.col("win")).alias("num"), F.sum("w").alias("den"))
     )
-    return (
-        rows.join(terms, "seq", "left")
-        .select(
-            "seq",
-            F.when(F.col("n") == 0, F.lit(0.5))
-            .when(F.col("den") > 0, F.col("num") / F.col("den"))
-            .alias("weighted_rate"),
-        )
+    return rows.select("seq", "n").join(terms, "seq", "left").select(
+        "seq",
+        F.when(F.col("n") == 0, F.lit(0.5)).when(F.col("den") > 0, F.col("num") / F.col("den")).alias("weighted_rate"),
     )
 
 
-def recent_weights(tl: DataFrame, last: int = 10) -> DataFrame:
+def recent_weights(days: DataFrame, last: int = 10) -> DataFrame:
     """A recency weight table for :func:`weighted_rate_custom`: for every
     history size that occurs, the last ``last`` positions get linearly rising
     weights 1..last (older positions have no entry, so weight 0)."""
-    sizes = tl.select(F.count(F.lit(1)).over(hist_window()).alias("n")).where(F.col("n") > 0).distinct()
+    sizes = days.select(F.col("n_hist").alias("n")).where(F.col("n") > 0).distinct()
     k = F.explode(F.sequence(F.greatest(F.col("n") - last, F.lit(0)), F.col("n") - 1)).alias("i")
-    return sizes.select("n", k).select(
-        "n", "i", (F.col("i") - (F.col("n") - last) + 1).cast("double").alias("w")
-    )
+    return sizes.select("n", k).select("n", "i", (F.col("i") - (F.col("n") - last) + 1).cast("double").alias("w"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takedown.operators.asof import day_states, state_before
-from takedown.operators.history import STABLE_DIGITS, WID, timeline
+from takedown.operators.asof import state_before
+from takedown.operators.history import STABLE_DIGITS, WID, day_features, day_states, day_summaries, timeline
 from takedown.operators.opponents import opponent_rate_at_match
 
 REPORT_COLUMNS = [
@@ -43,43 +43,41 @@ EMPTY_VALUES = {
 }
 
 
-def summarize_history(tl: DataFrame, history: DataFrame, states: DataFrame, threshold: float = 0.4,
-                      recent: int = 5) -> DataFrame:
-    """One summary row per wrestler with history rows.
+def summarize_at(tl: DataFrame, cutoffs: DataFrame, states: DataFrame, threshold: float = 0.4) -> DataFrame:
+    """One summary row per wrestler with at least one row before its cut-off.
 
-    ``history`` is a subset of the timeline ``tl`` (same columns) with a
-    per-row ``cut_day``: the day the summary is taken at.  Own-form values
-    come from one window stage and one aggregation keyed by wrestler; the
-    schedule strength rates every history opponent as of ``cut_day``, and
-    the strong-opponent rate uses each opponent's rating before that
-    history row's own day.  Opponent ratings use all of ``tl``.
+    ``cutoffs`` holds (wrestler_id, cut_day).  Own-form values are read off
+    an empty day added at the cut-off in the per-day table (so they cover
+    exactly the rows before it); the schedule strength rates every history
+    opponent as of the cut-off; the strong-opponent rate uses each
+    opponent's rating before that history row's own day.  Everything is
+    per-day windows or aggregations keyed by wrestler; opponent ratings
+    come from ``states`` of the whole table.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(WID))
-    h = history.withColumn("n", n)
-    pos = (F.col("rn") - 1).cast("double")
-    expo = F.when(F.col("n") > 1, F.exp(pos / (F.col("n") - 1))).otherwise(F.lit(1.0))
-    own = h.groupBy(WID).agg(
-        F.first("cut_day").alias("cut_day"),
-        F.count(F.lit(1)).alias("n_history"),
-        (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("win") == 0, F.col("rn"))), F.lit(0))).alias("win_streak"),
-        (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("loss") == 0, F.col("rn"))), F.lit(0))).alias("loss_streak"),
-        F.avg("win").alias("career_win_rate"),
-        F.avg(F.when(F.col("rn") > F.col("n") - recent, F.col("win"))).alias("recent_win_rate"),
-        F.avg(F.when(F.col("rn") > F.col("n") - recent, F.col("bonus"))).alias("recent_bonus_rate"),
-        F.least(F.count(F.lit(1)), F.lit(recent)).alias("recent_count"),
-        F.avg("bonus").alias("bonus_rate"),
-        F.round(F.sum(expo * F.col("win")) / F.sum(expo), STABLE_DIGITS).alias("weighted_win_rate"),
-    )
+    history = tl.join(cutoffs, WID).where(F.col("day") < F.col("cut_day"))
+    days = day_features(day_summaries(history, cutoffs.select(WID, F.col("cut_day").alias("day"))))
+    own = days.join(cutoffs.select(WID, F.col("cut_day").alias("day")), [WID, "day"]).select(
+        WID,
+        F.col("n_hist").alias("n_history"),
+        "win_streak",
+        "loss_streak",
+        "career_win_rate",
+        F.col("recent_win_rate_5").alias("recent_win_rate"),
+        "recent_bonus_rate",
+        "recent_count",
+        "bonus_rate",
+        F.col("weighted_recent_performance").alias("weighted_win_rate"),
+    ).where(F.col("n_history") > 0)
 
     probes = history.select(F.col("opponent_id").alias("id"), F.col("cut_day").alias("day"))
     rated = state_before(probes, states, ("cum_n", "cum_w")).select(
-        F.col("id").alias("opponent_id"), F.col("day").alias("cut_day"),
+        F.col("id").alias("opponent_id"),
+        F.col("day").alias("cut_day"),
         F.when(F.col("cum_n") > 0, F.col("cum_w") / F.col("cum_n")).alias("r"),
     )
     sos = history.join(rated, ["opponent_id", "cut_day"], "left").groupBy(WID).agg(
         F.round(F.avg("r"), STABLE_DIGITS).alias("strength_of_schedule")
     )
-
     at_match = opponent_rate_at_match(history, states)
     strong = (
         history.select("seq", WID, "win")
@@ -102,24 +100,25 @@ def _finish(summary: DataFrame) -> DataFrame:
     return summary.select(*cols)
 
 
+def _states(tl: DataFrame) -> DataFrame:
+    return day_states(day_features(day_summaries(tl)))
+
+
 def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Every wrestler's form and opponent strength going into their latest
     match day (history = rows strictly before it)."""
-    tl = timeline(prepared).withColumn("cut_day", F.max("day").over(Window.partitionBy(WID)))
-    states = day_states(tl)
-    history = tl.where(F.col("day") < F.col("cut_day"))
-    summary = summarize_history(tl, history, states, threshold)
-    wrestlers = tl.groupBy(WID).agg(F.max("match_date").alias("cutoff_date"))
-    return _finish(wrestlers.join(summary.drop("cut_day"), WID, "left"))
+    tl = timeline(prepared)
+    wrestlers = tl.groupBy(WID).agg(F.max("day").alias("cut_day"), F.max("match_date").alias("cutoff_date"))
+    summary = summarize_at(tl, wrestlers.select(WID, "cut_day"), _states(tl), threshold)
+    return _finish(wrestlers.join(summary, WID, "left"))
 
 
 def form_as_of(prepared: DataFrame, as_of: dt.date, threshold: float = 0.4) -> DataFrame:
     """Form of every wrestler with at least one match before ``as_of``."""
     tl = timeline(prepared)
-    states = day_states(tl)
     cut = F.unix_date(F.lit(as_of))
-    history = tl.where(F.col("day") < cut).withColumn("cut_day", cut)
-    summary = summarize_history(tl, history, states, threshold)
+    cutoffs = tl.where(F.col("day") < cut).select(WID).distinct().withColumn("cut_day", cut)
+    summary = summarize_at(tl, cutoffs, _states(tl), threshold)
     return _finish(summary.withColumn("cutoff_date", F.lit(as_of)))
 
 
