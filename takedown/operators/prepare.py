@@ -123,21 +123,34 @@ def with_cutoff(prepared: DataFrame) -> DataFrame:
 
 
 def history_before(prepared: DataFrame) -> DataFrame:
-    """Rows dated strictly before the wrestler's latest match day."""
-    w = Window.partitionBy("wrestler_id")
+    """Rows dated strictly before the wrestler's latest match day (the
+    cut-off comes from an aggregation, so no task holds a whole career)."""
     return (
-        prepared.withColumn("cutoff_date", F.max("match_date").over(w))
+        with_cutoff(prepared)
         .where(F.col("match_date") < F.col("cutoff_date"))
         .select(*PREPARED_COLUMNS, "cutoff_date")
     )
 
 
 def last_n_matches(history: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` latest history rows per wrestler; ``recent_pos`` 1 = latest."""
+    """The ``n`` latest history rows per wrestler; ``recent_pos`` 1 = latest.
+
+    Rows are counted per (wrestler, day) first; a window over those day
+    counts finds the days that can hold one of the last ``n`` rows, and
+    only those days' rows are ranked."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    w = Window.partitionBy("wrestler_id").orderBy(F.col("match_date").desc(), F.col("seq").desc())
-    return history.withColumn("recent_pos", F.row_number().over(w)).where(F.col("recent_pos") <= n)
+    per_day = history.groupBy("wrestler_id", "match_date").agg(F.count(F.lit(1)).alias("c"))
+    newest_first = Window.partitionBy("wrestler_id").orderBy(F.col("match_date").desc())
+    later = F.coalesce(F.sum("c").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = per_day.select("wrestler_id", "match_date", later.alias("later")).where(F.col("later") < n)
+    within = Window.partitionBy("wrestler_id", "match_date").orderBy(F.col("seq").desc())
+    return (
+        history.join(days, ["wrestler_id", "match_date"])
+        .withColumn("recent_pos", (F.col("later") + F.row_number().over(within)).cast("int"))
+        .where(F.col("recent_pos") <= n)
+        .select(*history.columns, "recent_pos")
+    )
 
 
 def result_type_counts(history: DataFrame) -> DataFrame:

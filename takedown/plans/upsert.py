@@ -16,7 +16,7 @@ gives the same table, because rows are keyed by ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown.schema import MATCH_COLUMNS
@@ -34,10 +34,8 @@ def _bucket() -> F.Column:
 def newest_collections(rows: DataFrame) -> DataFrame:
     """Per wrestler-season, only the rows of the newest ``fetched_at`` (null
     is older than any time); repeated ``seq`` values are kept once."""
-    newest = F.max("fetched_at").over(Window.partitionBy(*KEY))
-    kept = rows.withColumn("_newest", newest).where(
-        F.col("_newest").isNull() | (F.col("fetched_at") == F.col("_newest"))
-    )
+    newest = rows.groupBy(*KEY).agg(F.max("fetched_at").alias("_newest"))
+    kept = rows.join(newest, KEY).where(F.col("_newest").isNull() | (F.col("fetched_at") == F.col("_newest")))
     return kept.drop("_newest").dropDuplicates(["seq"])
 
 
