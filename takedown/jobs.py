@@ -35,7 +35,7 @@ from takedown.operators.schedule import strength_of_schedule as _strength_of_sch
 from takedown.plans import collection, model, reports, upsert
 from takedown.plans.features import match_features as _match_features
 from takedown.schema import MATCH_COLUMNS
-from takedown.session import new_work_path
+from takedown.session import new_work_path, staged
 from takedown.sources import csv_io
 from takedown.sources.html_extract import extract_page_records
 from takedown.sources.pages import classify_pages as _classify_pages
@@ -71,13 +71,19 @@ def _timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _days(tl: DataFrame) -> DataFrame:
-    return day_features(day_summaries(tl))
+    """The per-day table, written once and read back (it feeds several
+    branches of the opponent jobs)."""
+    return staged(day_features(day_summaries(tl)), "days")
 
 
 def _states(tl: DataFrame) -> DataFrame:
     return day_states(_days(tl))
 
 
+def _staged_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staged(_timeline(spark, tables_dir), "timeline")
+
+
 def _own(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return own_history_features(_timeline(spark, tables_dir)).select("seq", *cols)
 
@@ -210,7 +216,7 @@ def head_to_head(spark, tables_dir):
 
 
 def opponent_rate_at_match(spark, tables_dir):
-    tl = _timeline(spark, tables_dir)
+    tl = _staged_timeline(spark, tables_dir)
     return _opponent_rate_at_match(tl, _states(tl))
 
 
@@ -221,14 +227,14 @@ def opponent_rate_at_cutoff(spark, tables_dir):
 
 
 def opponent_recent_form(spark, tables_dir):
-    tl = _timeline(spark, tables_dir)
+    tl = _staged_timeline(spark, tables_dir)
     days = _days(tl)
     own = own_history_features(tl, days).select("seq", "recent_win_rate_5")
     return _opponent_recent_form(tl, day_states(days), own)
 
 
 def opponent_avg_strength(spark, tables_dir):
-    tl = _timeline(spark, tables_dir)
+    tl = _staged_timeline(spark, tables_dir)
     days = _days(tl)
     per_day = _opponent_avg_strength(days, day_states(days))
     return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select(
@@ -237,7 +243,7 @@ def opponent_avg_strength(spark, tables_dir):
 
 
 def strength_of_schedule(spark, tables_dir):
-    tl = _timeline(spark, tables_dir)
+    tl = _staged_timeline(spark, tables_dir)
     per_day = _strength_of_schedule(tl, _states(tl))
     return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select(
         "seq", "strength_of_schedule"
@@ -245,12 +251,12 @@ def strength_of_schedule(spark, tables_dir):
 
 
 def performance_vs_strong(spark, tables_dir, threshold: float = STRONG_THRESHOLD):
-    tl = _timeline(spark, tables_dir)
+    tl = _staged_timeline(spark, tables_dir)
     return _performance_vs_strong(tl, _opponent_rate_at_match(tl, _states(tl)), threshold)
 
 
 def performance_vs_strong_compat(spark, tables_dir, threshold: float = STRONG_THRESHOLD):
-    tl = _timeline(spark, tables_dir)
+    tl = _staged_timeline(spark, tables_dir)
     return _performance_vs_strong(tl, _opponent_rate_at_match(tl, _states(tl)), threshold, compat=True)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from takedown.operators.asof import state_before
 from takedown.operators.history import STABLE_DIGITS, WID, day_features, day_states, day_summaries, timeline
 from takedown.operators.opponents import opponent_rate_at_match
+from takedown.session import staged
 
 REPORT_COLUMNS = [
     "wrestler_id",
@@ -101,13 +102,13 @@ def _finish(summary: DataFrame) -> DataFrame:
 
 
 def _states(tl: DataFrame) -> DataFrame:
-    return day_states(day_features(day_summaries(tl)))
+    return day_states(staged(day_features(day_summaries(tl)), "day-states"))
 
 
 def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Every wrestler's form and opponent strength going into their latest
     match day (history = rows strictly before it)."""
-    tl = timeline(prepared)
+    tl = staged(timeline(prepared), "timeline")
     wrestlers = tl.groupBy(WID).agg(F.max("day").alias("cut_day"), F.max("match_date").alias("cutoff_date"))
     summary = summarize_at(tl, wrestlers.select(WID, "cut_day"), _states(tl), threshold)
     return _finish(wrestlers.join(summary, WID, "left"))
@@ -115,7 +116,7 @@ def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 def form_as_of(prepared: DataFrame, as_of: dt.date, threshold: float = 0.4) -> DataFrame:
     """Form of every wrestler with at least one match before ``as_of``."""
-    tl = timeline(prepared)
+    tl = staged(timeline(prepared), "timeline")
     cut = F.unix_date(F.lit(as_of))
     cutoffs = tl.where(F.col("day") < cut).select(WID).distinct().withColumn("cut_day", cut)
     summary = summarize_at(tl, cutoffs, _states(tl), threshold)
