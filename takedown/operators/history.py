@@ -279,8 +279,18 @@ def own_history_features(tl: DataFrame, days: DataFrame | None = None) -> DataFr
     precomputed :func:`day_features` table."""
     if days is None:
         days = day_features(day_summaries(tl))
-    return tl.join(days.select(WID, "day", *OWN_FEATURES), [WID, "day"]).join(
-        head_to_head_features(tl), [WID, OID, "day"]
+    return with_head_to_head(tl.join(days.select(WID, "day", *OWN_FEATURES), [WID, "day"]), tl)
+
+
+def with_head_to_head(rows: DataFrame, tl: DataFrame) -> DataFrame:
+    """Rows with their head-to-head values; a row without an opponent ID has
+    no earlier meetings (0, 0.5, 0.5)."""
+    h2h = head_to_head_features(tl)
+    return (
+        rows.join(h2h, [WID, OID, "day"], "left")
+        .withColumn("h2h_matches", F.coalesce("h2h_matches", F.lit(0).cast("bigint")))
+        .withColumn("h2h_win_rate", F.coalesce("h2h_win_rate", F.lit(0.5)))
+        .withColumn("h2h_last_result", F.coalesce("h2h_last_result", F.lit(0.5)))
     )
 
 
