@@ -118,17 +118,18 @@ LEFT JOIN rate_at ra ON ra.id = p.opponent_id AND ra.d = p.match_date
 """
 )
 
-_MATCH_COLS = (
+MATCH_COLS_SQL = (
     "season, date_text, event, weight_class, result, result_type, score, opponent, opponent_id, "
     "opponent_school, wrestler, wrestler_id, wrestler_school"
 )
-_PREPARED_COLS = (
+PREPARED_COLS_SQL = (
     "seq, season, season_label, match_date, event, weight_class, result, result_type, score, opponent, "
     "opponent_id, opponent_school, wrestler, wrestler_id, wrestler_school"
 )
 
 
-def _features(cols: str) -> str:
+def feature_columns_sql(cols: str) -> str:
+    """Selected columns of :data:`MATCH_FEATURES_SQL`, keyed by seq."""
     return f"SELECT seq, {cols} FROM ({MATCH_FEATURES_SQL})"
 
 
@@ -188,7 +189,7 @@ FROM ({HISTORY_BEFORE_SQL}) h
 """
 
 DEDUP_MATCHES_SQL = f"""
-SELECT min(seq) AS seq, {_MATCH_COLS} FROM match_results GROUP BY ALL
+SELECT min(seq) AS seq, {MATCH_COLS_SQL} FROM match_results GROUP BY ALL
 """
 
 DROP_INCOMPLETE_SQL = """
@@ -201,13 +202,13 @@ SELECT * FROM match_results WHERE
 """
 
 UNION_MATCHES_SQL = f"""
-SELECT seq, {_MATCH_COLS} FROM match_results
-UNION ALL SELECT seq, {_MATCH_COLS} FROM match_updates
+SELECT seq, {MATCH_COLS_SQL} FROM match_results
+UNION ALL SELECT seq, {MATCH_COLS_SQL} FROM match_updates
 """
 
 COUNT_DUPLICATES_SQL = f"""
 SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS duplicate_rows, count(*) AS groups
-FROM (SELECT count(*) AS n FROM match_results GROUP BY {_MATCH_COLS} HAVING count(*) > 1)
+FROM (SELECT count(*) AS n FROM match_results GROUP BY {MATCH_COLS_SQL} HAVING count(*) > 1)
 """
 
 PROFILE_COLUMNS_SQL = """
@@ -238,75 +239,6 @@ UNION ALL
 SELECT 'all', NULL, NULL, count(*), count(DISTINCT wrestler_id) FROM match_results
 """
 
-UPSERT_WRESTLER_SEASONS_SQL = f"""
-WITH latest AS (
-  SELECT * FROM match_updates u
-  WHERE fetched_at = (SELECT max(fetched_at) FROM match_updates v
-                      WHERE v.wrestler_id = u.wrestler_id AND v.season = u.season)
-)
-SELECT seq, {_MATCH_COLS} FROM match_results m
-WHERE NOT EXISTS (SELECT 1 FROM match_updates u WHERE u.wrestler_id = m.wrestler_id AND u.season = m.season)
-UNION ALL SELECT seq, {_MATCH_COLS} FROM latest
-"""
-
-FORM_REPORT_SQL = f"""
-WITH p AS (SELECT *, CASE WHEN result = 'W' THEN 1 ELSE 0 END AS win,
-                  CASE WHEN result_type IN ('FALL', 'TF5', 'MD') THEN 1 ELSE 0 END AS bonus
-           FROM ({PREPARED_MATCHES_SQL})),
-c AS (SELECT wrestler_id, max(match_date) AS cutoff_date FROM p GROUP BY wrestler_id),
-h AS (SELECT p.*, c.cutoff_date,
-             row_number() OVER (PARTITION BY p.wrestler_id ORDER BY p.match_date, p.seq) AS pos,
-             count(*) OVER (PARTITION BY p.wrestler_id) AS n
-      FROM p JOIN c USING (wrestler_id) WHERE p.match_date < c.cutoff_date),
-r AS (SELECT h.seq,
-        (SELECT avg(o.win) FROM p o WHERE o.wrestler_id = h.opponent_id AND o.match_date < h.cutoff_date) AS cut_rate,
-        (SELECT avg(o.win) FROM p o WHERE o.wrestler_id = h.opponent_id AND o.match_date < h.match_date) AS own_rate
-      FROM h),
-s AS (SELECT h.wrestler_id, count(*) AS n_history,
-        count(*) - coalesce(max(CASE WHEN result IS DISTINCT FROM 'W' THEN pos END), 0) AS win_streak,
-        count(*) - coalesce(max(CASE WHEN result IS DISTINCT FROM 'L' THEN pos END), 0) AS loss_streak,
-        avg(win) AS career_win_rate,
-        avg(CASE WHEN pos > n - 5 THEN win END) AS recent_win_rate,
-        avg(CASE WHEN pos > n - 5 THEN bonus END) AS recent_bonus_rate,
-        least(count(*), 5) AS recent_count, avg(bonus) AS bonus_rate,
-        CASE WHEN count(*) = 1 THEN max(win)
-             ELSE round(sum(exp((pos - 1) / (n - 1.0)) * win) / sum(exp((pos - 1) / (n - 1.0))), 12) END
-          AS weighted_win_rate,
-        round(avg(r.cut_rate), 12) AS strength_of_schedule,
-        avg(win) FILTER (WHERE r.own_rate >= 0.4) AS performance_vs_strong
-      FROM h JOIN r USING (seq) GROUP BY h.wrestler_id)
-SELECT c.wrestler_id, c.cutoff_date,
-  CAST(coalesce(n_history, 0) AS BIGINT) AS n_history, CAST(coalesce(win_streak, 0) AS BIGINT) AS win_streak,
-  CAST(coalesce(loss_streak, 0) AS BIGINT) AS loss_streak, coalesce(career_win_rate, 0.5) AS career_win_rate,
-  coalesce(recent_win_rate, 0.5) AS recent_win_rate, coalesce(recent_bonus_rate, 0.0) AS recent_bonus_rate,
-  CAST(coalesce(recent_count, 0) AS BIGINT) AS recent_count, coalesce(bonus_rate, 0.0) AS bonus_rate,
-  coalesce(CAST(weighted_win_rate AS DOUBLE), 0.5) AS weighted_win_rate,
-  coalesce(strength_of_schedule, 0.5) AS strength_of_schedule,
-  coalesce(performance_vs_strong, 0.5) AS performance_vs_strong
-FROM c LEFT JOIN s USING (wrestler_id)
-"""
-
-OPPONENT_STRENGTH_SUMMARY_SQL = f"""
-SELECT p.wrestler_id, p.season, count(*) AS matches, count(*) FILTER (WHERE p.result = 'W') AS wins,
-  arg_max(f.strength_of_schedule, (p.match_date, p.seq)) AS final_strength_of_schedule,
-  arg_max(f.performance_vs_strong, (p.match_date, p.seq)) AS final_performance_vs_strong,
-  round(avg(f.opponent_recent_win_rate), 12) AS mean_opponent_recent_win_rate
-FROM ({PREPARED_MATCHES_SQL}) p JOIN ({MATCH_FEATURES_SQL}) f USING (seq)
-GROUP BY p.wrestler_id, p.season
-"""
-
-_FEATURE_NAMES = (
-    "win_streak, loss_streak, recent_win_rate_5, recent_win_rate_10, recent_bonus_rate, "
-    "weighted_recent_performance, days_since_last_match, matches_this_season, season_win_rate, "
-    "career_win_rate, opponent_avg_win_rate, strength_of_schedule, performance_vs_strong, "
-    "opponent_recent_win_rate, form_differential, h2h_matches, h2h_win_rate, h2h_last_result, recent_momentum"
-)
-
-MATCH_FEATURES_TABLE_SQL = f"""
-SELECT {", ".join("p." + c.strip() for c in _PREPARED_COLS.split(","))}, {", ".join("f." + c.strip() for c in _FEATURE_NAMES.split(","))}
-FROM ({PREPARED_MATCHES_SQL}) p JOIN ({MATCH_FEATURES_SQL}) f USING (seq)
-"""
-
 
 # Recency weights of the custom weighted rate: in a history of n rows, the
 # last ten positions i get weight i - (n - 10) + 1, older ones none.
@@ -323,82 +255,3 @@ SELECT a.seq,
 FROM p a JOIN n USING (seq) LEFT JOIN p b ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date
 GROUP BY a.seq, n.n
 """
-
-# Form as of the day after the latest prepared match: every row is history.
-FORM_AS_OF_SQL = f"""
-WITH p AS (SELECT *, CASE WHEN result = 'W' THEN 1 ELSE 0 END AS win,
-                  CASE WHEN result_type IN ('FALL', 'TF5', 'MD') THEN 1 ELSE 0 END AS bonus
-           FROM ({PREPARED_MATCHES_SQL})),
-cut AS (SELECT max(match_date) + 1 AS cutoff_date FROM p),
-h AS (SELECT p.*, cut.cutoff_date,
-             row_number() OVER (PARTITION BY p.wrestler_id ORDER BY p.match_date, p.seq) AS pos,
-             count(*) OVER (PARTITION BY p.wrestler_id) AS n
-      FROM p, cut WHERE p.match_date < cut.cutoff_date),
-r AS (SELECT h.seq,
-        (SELECT avg(o.win) FROM p o WHERE o.wrestler_id = h.opponent_id AND o.match_date < h.cutoff_date) AS cut_rate,
-        (SELECT avg(o.win) FROM p o WHERE o.wrestler_id = h.opponent_id AND o.match_date < h.match_date) AS own_rate
-      FROM h)
-SELECT h.wrestler_id, CAST(max(h.cutoff_date) AS DATE) AS cutoff_date, CAST(count(*) AS BIGINT) AS n_history,
-  CAST(count(*) - coalesce(max(CASE WHEN result IS DISTINCT FROM 'W' THEN pos END), 0) AS BIGINT) AS win_streak,
-  CAST(count(*) - coalesce(max(CASE WHEN result IS DISTINCT FROM 'L' THEN pos END), 0) AS BIGINT) AS loss_streak,
-  avg(win) AS career_win_rate,
-  avg(CASE WHEN pos > n - 5 THEN win END) AS recent_win_rate,
-  avg(CASE WHEN pos > n - 5 THEN bonus END) AS recent_bonus_rate,
-  CAST(least(count(*), 5) AS BIGINT) AS recent_count, avg(bonus) AS bonus_rate,
-  CAST(CASE WHEN count(*) = 1 THEN max(win)
-       ELSE round(sum(exp((pos - 1) / (n - 1.0)) * win) / sum(exp((pos - 1) / (n - 1.0))), 12) END AS DOUBLE)
-    AS weighted_win_rate,
-  coalesce(round(avg(r.cut_rate), 12), 0.5) AS strength_of_schedule,
-  coalesce(avg(win) FILTER (WHERE r.own_rate >= 0.4), 0.5) AS performance_vs_strong
-FROM h JOIN r USING (seq) GROUP BY h.wrestler_id
-"""
-
-
-def oracle_statements() -> dict[str, str]:
-    """Job name -> DuckDB statement over the stored tables."""
-    return {
-        "parse_season_date": SEASON_DATE_SQL,
-        "roll_season_year": ROLLED_DATE_SQL,
-        "season_label": SEASON_LABEL_SQL,
-        "prepare_matches": PREPARED_MATCHES_SQL,
-        "sort_chronological": PREPARED_MATCHES_SQL + " ORDER BY match_date, wrestler_id, seq",
-        "row_index": ROW_INDEX_SQL,
-        "latest_match_anchor": LATEST_MATCH_ANCHOR_SQL,
-        "history_before": HISTORY_BEFORE_SQL,
-        "last_n_matches": LAST_N_MATCHES_SQL,
-        "result_type_counts": RESULT_TYPE_COUNTS_SQL,
-        "win_rate": _features("career_win_rate"),
-        "bonus_rate": _features("bonus_rate"),
-        "bonus_win_rate": _features("bonus_win_rate"),
-        "win_streak": _features("CAST(win_streak AS BIGINT) AS win_streak"),
-        "loss_streak": _features("CAST(loss_streak AS BIGINT) AS loss_streak"),
-        "recent_performance": _features(
-            "recent_win_rate_5, recent_win_rate_10, recent_bonus_rate, recent_count, recent_momentum"
-        ),
-        "weighted_win_rate": _features("weighted_recent_performance"),
-        "rest_days": _features("CAST(days_since_last_match AS BIGINT) AS days_since_last_match"),
-        "season_form": _features("CAST(matches_this_season AS BIGINT) AS matches_this_season, season_win_rate"),
-        "head_to_head": _features("CAST(h2h_matches AS BIGINT) AS h2h_matches, h2h_win_rate, h2h_last_result"),
-        "opponent_rate_at_match": _features("opponent_rate, opponent_rows"),
-        "opponent_rate_at_cutoff": OPPONENT_RATE_AT_CUTOFF_SQL,
-        "opponent_avg_strength": _features("opponent_avg_win_rate"),
-        "strength_of_schedule": _features("strength_of_schedule"),
-        "performance_vs_strong": _features("performance_vs_strong"),
-        "performance_vs_strong_compat": _features("performance_vs_strong_compat AS performance_vs_strong"),
-        "opponent_recent_form": _features("opponent_recent_win_rate, form_differential"),
-        "match_features": MATCH_FEATURES_TABLE_SQL,
-        "form_report": FORM_REPORT_SQL,
-        "form_as_of": FORM_AS_OF_SQL,
-        "weighted_win_rate_custom": WEIGHTED_RATE_CUSTOM_SQL,
-        "opponent_strength_summary": OPPONENT_STRENGTH_SUMMARY_SQL,
-        "dedup_matches": DEDUP_MATCHES_SQL,
-        "drop_incomplete": DROP_INCOMPLETE_SQL,
-        "union_matches": UNION_MATCHES_SQL,
-        "count_duplicates": COUNT_DUPLICATES_SQL,
-        "profile_columns": PROFILE_COLUMNS_SQL,
-        "coverage_counts": COVERAGE_COUNTS_SQL,
-        "upsert_wrestler_seasons": UPSERT_WRESTLER_SEASONS_SQL,
-        "stream_coverage_counts": COVERAGE_COUNTS_SQL,
-        "stream_match_upserts": UPSERT_WRESTLER_SEASONS_SQL,
-        "stream_match_features": MATCH_FEATURES_TABLE_SQL,
-    }

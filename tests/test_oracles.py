@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from takedown import jobs
-from takedown.operators.brute_force_sql import oracle_statements
+from takedown.plans.brute_force_sql import oracle_statements
 
 TABLES = ["match_results", "match_updates", "site_pages", "former_teams", "team_activity"]
 STREAMS = {"stream_coverage_counts", "stream_match_upserts", "stream_match_features"}
