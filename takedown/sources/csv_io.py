@@ -61,9 +61,14 @@ def _headed(df: DataFrame) -> DataFrame:
 
 
 def write_all_csv(matches: DataFrame, path: str) -> DataFrame:
-    """One headered data set of every row; returns (rows) for one unit."""
+    """One headered data set of every row; returns (rows) for one unit.
+
+    An empty input writes nothing (not even a header-only file)."""
+    counts = matches.agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 0)
+    if matches.isEmpty():
+        return counts
     matches.select(*MATCH_COLUMNS).transform(_headed).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return matches.agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 0)
+    return counts
 
 
 def write_season_csv(matches: DataFrame, path: str) -> DataFrame:

@@ -51,3 +51,13 @@ def test_team_season_csv(spark):
     got = {(r["wrestler_school"], r["season"]): r["rows"] for r in csv_io.write_team_season_csv(df, path).collect()}
     assert got == {("Nc State", 2024): 2, ("South State", 2025): 1}
     assert _multiset(csv_io.read_csv_rows(spark, path)) == _multiset(df)
+
+
+def test_empty_input_writes_nothing(spark):
+    df = spark.createDataFrame([], MATCH_SCHEMA)
+    root = tempfile.mkdtemp(prefix="csv-")
+    assert csv_io.write_all_csv(df, os.path.join(root, "all")).count() == 0
+    assert csv_io.write_season_csv(df, os.path.join(root, "season")).count() == 0
+    assert not os.path.exists(os.path.join(root, "all"))
+    season_dir = os.path.join(root, "season")
+    assert not os.path.exists(season_dir) or not [f for f in os.listdir(season_dir) if f.startswith("part_season=")]
