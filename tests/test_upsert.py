@@ -8,6 +8,7 @@ from takedown.plans import upsert
 from takedown.schema import MATCH_SCHEMA, MATCH_UPDATE_SCHEMA
 
 
+# Match rows below are made up for the test.
 def row(seq, wid, season, score):
     return (seq, season, "11/04", "Open", "174", "W", "DEC", score, "Opp", 5, "School", f"W{wid}", wid, "Team")
 
