@@ -11,7 +11,8 @@ windows that break this do not count.  An item is reported if at least
 A number is a run of digits; a unit follows a number; a name is a capitalised
 word after a word in lower case.  Case and punctuation do not count, so text
 in capitals matches as well, by the item's words without names.  Null and
-empty texts match nothing, nor do items shorter than a window.  Everything
+empty texts match nothing, nor do items shorter than a window; repeated items
+count once.  Everything
 runs as DataFrame expressions.
 """
 
@@ -67,7 +68,7 @@ def find_leaks(
     part = lambda c, at: F.slice(c, F.col(at) + 1, window)
     items = staged(items.select("item", "form", "item_at", "hash", part("raw", "item_at").alias("item_raw"),
                                 part("tokens", "item_at").alias("item_tokens")), "benchmark-windows")
-    sizes = items.groupBy("item", "form").agg(F.count("*").alias("windows"))
+    sizes = items.groupBy("item", "form").agg(F.countDistinct("item_at").alias("windows"))
 
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).cast("string").alias("text")).where("id is not null")
     # First the documents that share any window; only they are looked at closely.

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.\-])(?=[A-Za-z+/_=.\-]{0,64}[0-9])[A-Za-z0-9+/_=.\-]{16,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,64}[0-9])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
 # Words that show up inside identifiers, addresses and placeholders, but hardly in keys.
 DICTIONARY = (
     "about admin api app archive article assets backup blog build cache cdn change changeme client code com commit config "
