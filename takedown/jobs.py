@@ -19,8 +19,9 @@ from takedown.operators.history import (
     day_features,
     day_states,
     day_summaries,
+    listed_weights,
     own_history_features,
-    recent_weights,
+    recent_form,
     timeline,
     weighted_rate_custom,
 )
@@ -49,6 +50,7 @@ from takedown.sources.tables import (
     read_match_updates,
     read_matches,
     read_site_pages,
+    read_table,
     read_team_activity,
 )
 
@@ -86,13 +88,14 @@ def _own(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return own_history_features(_timeline(spark, tables_dir)).select("seq", *cols)
 
 
-def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of every stored fetch (not only the latest per URL)."""
-    return extract_page_records(_classify_pages(read_site_pages(spark, tables_dir)))
+def _all_records(spark: SparkSession, tables_dir: str, *kinds: str) -> DataFrame:
+    """Records of every stored fetch (not only the latest per URL) of the
+    given kinds of pages."""
+    return extract_page_records(_classify_pages(read_site_pages(spark, tables_dir)), kinds)
 
 
-def _in_use(spark: SparkSession, tables_dir: str):
-    return collection.records_in_use(read_site_pages(spark, tables_dir))
+def _in_use(spark: SparkSession, tables_dir: str, *kinds: str):
+    return collection.records_in_use(read_site_pages(spark, tables_dir), *kinds)
 
 
 # ------------------------------------------------------- match preparation
@@ -111,7 +114,11 @@ def season_label(spark, tables_dir):
 
 
 def prepare_matches(spark, tables_dir):
-    return prepare.prepare_matches(read_matches(spark, tables_dir))
+    """Also writes the rows left out, with their reason, below the shared
+    folder."""
+    matches = read_matches(spark, tables_dir)
+    prepare.date_rejects(matches).write.parquet(new_work_path(spark, "date-rejects"))
+    return prepare.prepare_matches(matches)
 
 
 def date_rejects(spark, tables_dir):
@@ -185,17 +192,22 @@ def recent_performance(spark, tables_dir):
     )
 
 
+def recent_form_n(spark, tables_dir, n: int = 15):
+    """Form over the last ``n`` earlier-day matches, for any ``n``."""
+    return recent_form(_prepared(spark, tables_dir), n)
+
+
 def weighted_win_rate(spark, tables_dir):
     return _own(spark, tables_dir, "weighted_recent_performance")
 
 
 def weighted_win_rate_custom(spark, tables_dir, weights: DataFrame | None = None):
-    """Custom recency weights; by default the last ten positions of every
-    history get linearly rising weights (see
-    :func:`takedown.operators.history.recent_weights`)."""
+    """A caller's weights for every position of a history; by default those
+    stored in ``recency_weights``, one list per history size."""
     tl = _timeline(spark, tables_dir)
-    days = _days(tl)
-    return weighted_rate_custom(tl, weights if weights is not None else recent_weights(days), days)
+    if weights is None:
+        weights = listed_weights(read_table(spark, tables_dir, "recency_weights"))
+    return weighted_rate_custom(tl, weights, _days(tl))
 
 
 def rest_days(spark, tables_dir):
@@ -357,6 +369,10 @@ def read_matches_csv(spark, tables_dir):
 # ---------------------------------------------------------------- upserts
 
 
+def match_changes(spark, tables_dir):
+    return upsert.match_changes(read_matches(spark, tables_dir), read_match_updates(spark, tables_dir))
+
+
 def upsert_wrestler_seasons(spark, tables_dir):
     """Stores the match table, merges every re-collection into it in place
     and returns the stored table."""
@@ -376,11 +392,11 @@ def classify_pages(spark, tables_dir):
 
 
 def extract_teams(spark, tables_dir):
-    return extract.extract_teams(_all_records(spark, tables_dir))
+    return extract.extract_teams(_all_records(spark, tables_dir, "rankings"))
 
 
 def team_keys(spark, tables_dir):
-    return extract.team_keys_table(_all_records(spark, tables_dir))
+    return extract.team_keys_table(_all_records(spark, tables_dir, "rankings"))
 
 
 def add_former_teams(spark, tables_dir):
@@ -403,24 +419,24 @@ def school_from_slug(spark, tables_dir):
 
 
 def extract_rosters(spark, tables_dir):
-    return extract.extract_rosters(_all_records(spark, tables_dir))
+    return extract.extract_rosters(_all_records(spark, tables_dir, "roster"))
 
 
 def roster_keys(spark, tables_dir):
-    return extract.roster_keys(_all_records(spark, tables_dir))
+    return extract.roster_keys(_all_records(spark, tables_dir, "roster"))
 
 
 def clean_roster_names(spark, tables_dir):
-    return extract.clean_roster_names(_all_records(spark, tables_dir))
+    return extract.clean_roster_names(_all_records(spark, tables_dir, "roster"))
 
 
 def roster_sizes(spark, tables_dir):
-    _, records = _in_use(spark, tables_dir)
+    _, records = _in_use(spark, tables_dir, "roster")
     return extract.roster_sizes(records)
 
 
 def extract_match_cells(spark, tables_dir):
-    return extract.extract_match_cells(_all_records(spark, tables_dir))
+    return extract.extract_match_cells(_all_records(spark, tables_dir, "profile"))
 
 
 def season_from_heading(spark, tables_dir):
@@ -448,7 +464,7 @@ def filter_season(spark, tables_dir, season: int = FILTER_SEASON):
 
 
 def build_fetch_list(spark, tables_dir, base_url: str = catalog.DEFAULT_BASE_URL):
-    records = _all_records(spark, tables_dir)
+    records = staged(_all_records(spark, tables_dir, "rankings", "roster"), "page-records")
     active = catalog.active_team_seasons(
         catalog.team_season_grid(
             catalog.add_former_teams(extract.extract_teams(records), read_former_teams(spark, tables_dir))
@@ -459,7 +475,8 @@ def build_fetch_list(spark, tables_dir, base_url: str = catalog.DEFAULT_BASE_URL
 
 
 def roster_matches(spark, tables_dir):
-    pages, records = _in_use(spark, tables_dir)
+    _, records = _in_use(spark, tables_dir)
+    records = staged(records, "page-records")
     active = collection.active_from_records(records, read_former_teams(spark, tables_dir), read_team_activity(spark, tables_dir))
     return extract.roster_matches(
         active, extract.extract_rosters(records), extract.project_match_record(extract.extract_match_cells(records))

@@ -247,11 +247,21 @@ WITH p AS (SELECT *, CASE WHEN result = 'W' THEN 1 ELSE 0 END AS win,
                   row_number() OVER (PARTITION BY wrestler_id ORDER BY match_date, seq) - 1 AS i
            FROM ({PREPARED_MATCHES_SQL})),
 n AS (SELECT a.seq, count(b.seq) AS n FROM p a LEFT JOIN p b
-        ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date GROUP BY a.seq)
-SELECT a.seq,
-  CASE WHEN n.n = 0 THEN 0.5
-       ELSE sum(CASE WHEN b.i >= n.n - 10 THEN (b.i - (n.n - 10) + 1) * b.win END)
-            / sum(CASE WHEN b.i >= n.n - 10 THEN b.i - (n.n - 10) + 1 END) END AS weighted_rate
+        ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date GROUP BY a.seq),
+w AS (SELECT history_size AS n, unnest(weights) AS w, generate_subscripts(weights, 1) - 1 AS i FROM recency_weights
+      WHERE len(weights) = history_size AND list_aggregate(weights, 'count') = history_size)
+SELECT a.seq, CASE WHEN n.n = 0 THEN 0.5 WHEN sum(w.w) > 0 THEN sum(w.w * b.win) / sum(w.w) END AS weighted_rate
 FROM p a JOIN n USING (seq) LEFT JOIN p b ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date
+LEFT JOIN w ON w.n = n.n AND w.i = b.i
 GROUP BY a.seq, n.n
 """
+
+RECENT_FORM_SQL = f"""
+WITH p AS (SELECT * FROM ({PREPARED_MATCHES_SQL})),
+h AS (SELECT a.seq, coalesce((b.result = 'W')::int, 0) AS win, coalesce((b.result_type IN ('FALL', 'TF5', 'MD'))::int, 0) AS bonus,
+             row_number() OVER (PARTITION BY a.seq ORDER BY b.match_date DESC, b.seq DESC) AS back
+      FROM p a JOIN p b ON b.wrestler_id = a.wrestler_id AND b.match_date < a.match_date)
+SELECT p.seq, count(h.win) AS recent_count, coalesce(avg(h.win), 0.5) AS recent_win_rate, coalesce(avg(h.bonus), 0.0) AS recent_bonus_rate
+FROM p LEFT JOIN h ON h.seq = p.seq AND h.back <= 15
+GROUP BY p.seq
+"""

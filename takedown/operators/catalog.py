@@ -52,11 +52,11 @@ def build_fetch_list(active: DataFrame, rosters: DataFrame, base_url: str = DEFA
     per rostered wrestler, each URL once."""
     base = base_url.rstrip("/")
     roster_urls = active.select(
-        F.format_string(f"{base}/season/%d/team/%d/%s/profile", "season", "team_id", "team_slug").alias("url"),
+        F.concat(F.lit(f"{base}/season/"), "season", F.lit("/team/"), "team_id", F.lit("/"), "team_slug", F.lit("/profile")).alias("url"),
         F.lit("roster").alias("kind"),
     )
     profile_urls = rosters.select(
-        F.format_string(f"{base}/wrestler/%d/%s/profile", "wrestler_id", "wrestler_slug").alias("url"),
+        F.concat(F.lit(f"{base}/wrestler/"), "wrestler_id", F.lit("/"), "wrestler_slug", F.lit("/profile")).alias("url"),
         F.lit("profile").alias("kind"),
     )
     return roster_urls.unionByName(profile_urls).groupBy("url").agg(F.min("kind").alias("kind"))

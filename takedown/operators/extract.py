@@ -119,7 +119,7 @@ def season_from_heading(cells: DataFrame) -> DataFrame:
     """(heading, season_text, season) per distinct heading."""
     text = season_text_from_heading(F.col("heading"))
     return cells.select("heading").distinct().select(
-        "heading", text.alias("season_text"), to_long_or_null(text).cast("int").alias("season")
+        "heading", text.alias("season_text"), to_long_or_null(text).try_cast("int").alias("season")
     )
 
 
@@ -241,21 +241,23 @@ def collect_matches(per_team: DataFrame) -> DataFrame:
     with a blank field, and key them.
 
     The kept copy of repeated rows is the one earliest on its page.  ``seq``
-    is page_id * 2**24 plus the row's rank on its page by (team, row), so it
+    is page_id * 2**24 plus the row's rank on its page by (row, team), so it
     is unique and keeps page order.  Returns the 14-column match table plus
     (page_id, row_pos, dropped) so the rejects can be reported.
     """
     key = ["team_id"] + MATCH_COLUMNS
     first = per_team.groupBy(*key).agg(F.min(F.struct("page_id", "row_pos")).alias("at"))
     first = first.select(*key, "at.page_id", "at.row_pos")
-    page_rank = F.row_number().over(Window.partitionBy("page_id").orderBy("team_id", "row_pos")) - 1
+    page_rank = F.row_number().over(Window.partitionBy("page_id").orderBy("row_pos", "team_id")) - 1
     keyed = first.withColumn("seq", (F.col("page_id") * F.lit(1 << 24) + page_rank).cast("bigint"))
     return keyed.withColumn("dropped", incomplete(keyed))
 
 
 def split_rejects(pages_in_use: DataFrame, records: DataFrame, collected: DataFrame | None = None) -> DataFrame:
     """(page_id, row_pos, reason) for every page or row extraction could not
-    use; one row per item with the first matching reason."""
+    use; one row per item with the first matching reason.
+
+    Match rows count only in seasons in which a roster lists the wrestler."""
     failed = pages_in_use.where(~F.col("fetched_ok")).select(
         "page_id", F.lit(None).cast("int").alias("row_pos"), F.lit("fetch_failed").alias("reason"), F.lit(1).alias("rank")
     )
@@ -272,7 +274,9 @@ def split_rejects(pages_in_use: DataFrame, records: DataFrame, collected: DataFr
     bad_team = team_link_keys(records).where(F.col("team_id").isNull()).select(
         "page_id", "row_pos", F.lit("bad_id").alias("reason"), F.lit(4).alias("rank")
     )
-    match_rows = records.where(F.col("record") == "match_row")
+    listed = extract_rosters(records).select("wrestler_id", F.col("season").cast("string").alias("season_text")).distinct()
+    match_rows = records.where(F.col("record") == "match_row").withColumn("season_text", season_text_from_heading(F.col("heading")))
+    match_rows = match_rows.join(listed, ["wrestler_id", "season_text"], "left_semi")
     bad_match = match_rows.where(F.col("href").isNotNull() & _opponent_id().isNull()).select(
         "page_id", "row_pos", F.lit("bad_id").alias("reason"), F.lit(4).alias("rank")
     )

@@ -310,11 +310,9 @@ def history_positions(tl: DataFrame, days: DataFrame) -> DataFrame:
 def weighted_rate_custom(tl: DataFrame, weights: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """(seq, weighted_rate) with caller weights ``(n, i, w)`` by position.
 
-    Each row of history size n is joined to the weights of n, and each
-    weight position to the wrestler's row at that position, so the work is
-    proportional to the number of weights used, not to the history length:
-    a weight table that covers only the last k positions costs k per row.
-    Empty history gives 0.5; missing or zero-sum weights give null.
+    Matches of one day share their history, so each (wrestler, day) is
+    evaluated once: its weights are joined to the wrestler's rows at their
+    positions.  Empty history gives 0.5; missing or zero-sum weights give null.
     """
     if days is None:
         days = day_features(day_summaries(tl))
@@ -322,23 +320,50 @@ def weighted_rate_custom(tl: DataFrame, weights: DataFrame, days: DataFrame | No
     positions = rows.select(WID, "i", "win")
     w = weights.select(F.col("n").cast("bigint"), F.col("i").cast("bigint"), F.col("w").cast("double"))
     terms = (
-        rows.select("seq", WID, "n")
+        days.select(WID, "day", F.col("n_hist").alias("n"))
         .where(F.col("n") > 0)
         .join(w, "n")
         .join(positions, [WID, "i"])
-        .groupBy("seq")
+        .groupBy(WID, "day")
         .agg(F.sum(F.col("w") * F.col("win")).alias("num"), F.sum("w").alias("den"))
     )
-    return rows.select("seq", "n").join(terms, "seq", "left").select(
+    return rows.select("seq", WID, "day", "n").join(terms, [WID, "day"], "left").select(
         "seq",
         F.when(F.col("n") == 0, F.lit(0.5)).when(F.col("den") > 0, F.col("num") / F.col("den")).alias("weighted_rate"),
     )
 
 
-def recent_weights(days: DataFrame, last: int = 10) -> DataFrame:
-    """A recency weight table for :func:`weighted_rate_custom`: for every
-    history size that occurs, the last ``last`` positions get linearly rising
-    weights 1..last (older positions have no entry, so weight 0)."""
-    sizes = days.select(F.col("n_hist").alias("n")).where(F.col("n") > 0).distinct()
-    k = F.explode(F.sequence(F.greatest(F.col("n") - last, F.lit(0)), F.col("n") - 1)).alias("i")
-    return sizes.select("n", k).select("n", "i", (F.col("i") - (F.col("n") - last) + 1).cast("double").alias("w"))
+def listed_weights(lists: DataFrame) -> DataFrame:
+    """The weight table ``(n, i, w)`` from one list of weights per history
+    size.  A list of another length, or with a missing weight, is left out as
+    a whole."""
+    w = F.col("weights")
+    whole = lists.where((F.size(w) == F.col("history_size")) & F.forall(w, lambda x: x.isNotNull()))
+    return whole.select(F.col("history_size").alias("n"), F.posexplode(w).alias("i", "w"))
+
+
+def recent_form(prepared: DataFrame, n: int) -> DataFrame:
+    """Win and bonus rates over the last ``n`` earlier-day matches, for any
+    ``n`` from 1: ``(seq, recent_count, recent_win_rate, recent_bonus_rate)``.
+
+    Running totals at a wrestler's position p and p - n differ by what lies
+    between, so a join on the position replaces a window of ``n`` rows.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    rows = prepared.select(
+        "seq", "wrestler_id", F.col("match_date").alias("day"), F.when(F.col("result") == "W", 1).otherwise(0).alias("w"),
+        F.when(F.col("result_type").isin("FALL", "TF5", "MD"), 1).otherwise(0).alias("b"))
+    key = ["wrestler_id", "day"]
+    earlier = Window.partitionBy("wrestler_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*key).agg(F.count("*").alias("n"), F.sum("w").alias("w"), F.sum("b").alias("b"))
+    days = days.select(*key, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}0") for c in ("n", "w", "b")])
+    in_day = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    at = rows.select("seq", *key, F.count("*").over(in_day).alias("n"), F.sum("w").over(in_day).alias("w"), F.sum("b").over(in_day).alias("b"))
+    at = at.join(days, key).select(
+        "wrestler_id", (F.col("n0") + F.col("n")).alias("place"), (F.col("w0") + F.col("w")).alias("w1"), (F.col("b0") + F.col("b")).alias("b1"))
+    form = days.withColumn("place", F.col("n0") - n).join(at, ["wrestler_id", "place"], "left")
+    count = F.least("n0", F.lit(n))
+    share = lambda total, before, empty: F.when(count == 0, F.lit(empty)).otherwise((F.col(total) - F.coalesce(before, F.lit(0))) / count)
+    form = form.select(*key, count.alias("recent_count"), share("w0", "w1", 0.5).alias("recent_win_rate"), share("b0", "b1", 0.0).alias("recent_bonus_rate"))
+    return rows.select("seq", *key).join(form, key).select("seq", "recent_count", "recent_win_rate", "recent_bonus_rate")

@@ -5,6 +5,7 @@ Tests compare each job with its statement."""
 from takedown.operators.brute_force_sql import (
     MATCH_COLS_SQL,
     PREPARED_COLS_SQL,
+    RECENT_FORM_SQL,
     COUNT_DUPLICATES_SQL,
     COVERAGE_COUNTS_SQL,
     DEDUP_MATCHES_SQL,
@@ -126,6 +127,18 @@ FROM h JOIN r USING (seq) GROUP BY h.wrestler_id
 """
 
 
+MATCH_CHANGES_SQL = f"""
+WITH newest AS (SELECT wrestler_id, season, max(fetched_at) AS fetched_at FROM match_updates GROUP BY ALL),
+both_tables AS (
+  SELECT {MATCH_COLS_SQL}, 1 AS b, 0 AS a FROM match_results
+  UNION ALL SELECT {MATCH_COLS_SQL}, 0, 1 FROM match_results m
+    WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.wrestler_id = m.wrestler_id AND n.season = m.season)
+  UNION ALL SELECT {MATCH_COLS_SQL}, 0, 1 FROM match_updates SEMI JOIN newest USING (wrestler_id, season, fetched_at))
+SELECT {MATCH_COLS_SQL}, sum(b)::bigint AS copies_before, sum(a)::bigint AS copies_after
+FROM both_tables GROUP BY ALL HAVING sum(a) <> sum(b)
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> DuckDB statement over the stored tables."""
     return {
@@ -161,6 +174,8 @@ def oracle_statements() -> dict[str, str]:
         "match_features": MATCH_FEATURES_TABLE_SQL,
         "form_report": FORM_REPORT_SQL,
         "form_as_of": FORM_AS_OF_SQL,
+        "recent_form_n": RECENT_FORM_SQL,
+        "match_changes": MATCH_CHANGES_SQL,
         "weighted_win_rate_custom": WEIGHTED_RATE_CUSTOM_SQL,
         "opponent_strength_summary": OPPONENT_STRENGTH_SUMMARY_SQL,
         "dedup_matches": DEDUP_MATCHES_SQL,

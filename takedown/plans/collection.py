@@ -42,14 +42,11 @@ def pages_in_use(site_pages: DataFrame) -> DataFrame:
     return pages.join(latest_fetch_ids(site_pages), "page_id", "left_semi").drop("html")
 
 
-def records_in_use(site_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pages in use, their parsed records).
-
-    Every stored fetch is parsed in place and the records of superseded
-    fetches are dropped by a join on ``page_id``: the bodies are never
-    shuffled, only the much smaller records are."""
-    records = extract_page_records(classify_pages(site_pages))
-    return pages_in_use(site_pages), records.join(latest_fetch_ids(site_pages), "page_id", "left_semi")
+def records_in_use(site_pages: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame]:
+    """(pages in use, their parsed records), of all kinds of pages unless
+    some are named.  Superseded fetches are dropped before parsing."""
+    latest = classify_pages(site_pages).join(latest_fetch_ids(site_pages), "page_id", "left_semi")
+    return pages_in_use(site_pages), extract_page_records(latest, *([kinds] if kinds else []))
 
 
 def active_from_records(records: DataFrame, former_teams: DataFrame, team_activity: DataFrame,

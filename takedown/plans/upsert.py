@@ -48,6 +48,18 @@ def merge_wrestler_seasons(matches: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.select("seq", *MATCH_COLUMNS))
 
 
+def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """What a merge changes: every row content whose number of copies differs,
+    with its copies before and after.  Only re-collected wrestler-seasons can
+    change, so all others are left out before counting."""
+    touched = updates.select(*KEY).distinct()
+    before = matches.join(touched, KEY, "left_semi").select(*MATCH_COLUMNS, F.lit(1).alias("b"), F.lit(0).alias("a"))
+    newest = updates.groupBy(*KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    after = updates.join(newest, [*KEY, "fetched_at"], "left_semi").select(*MATCH_COLUMNS, F.lit(0).alias("b"), F.lit(1).alias("a"))
+    counts = before.union(after).groupBy(*MATCH_COLUMNS).agg(F.sum("b").alias("copies_before"), F.sum("a").alias("copies_after"))
+    return counts.where("copies_before <> copies_after")
+
+
 def store_match_table(matches: DataFrame, path: str) -> None:
     """Write a match table in the stored layout (fetched_at null)."""
     stored = matches.select("seq", *MATCH_COLUMNS).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))

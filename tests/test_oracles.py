@@ -9,7 +9,7 @@ import pytest
 from takedown import jobs
 from takedown.plans.brute_force_sql import oracle_statements
 
-TABLES = ["match_results", "match_updates", "site_pages", "former_teams", "team_activity"]
+TABLES = ["match_results", "match_updates", "site_pages", "former_teams", "team_activity", "recency_weights"]
 STREAMS = {"stream_coverage_counts", "stream_match_upserts", "stream_match_features"}
 
 

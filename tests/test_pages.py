@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from takedown.operators import extract
-from takedown.plans.collection import build_match_table
-from takedown.schema import SITE_PAGE_SCHEMA, TEAM_ACTIVITY_SCHEMA, TEAM_SCHEMA
+from takedown.plans.collection import build_match_table, pages_in_use
+from takedown.schema import MATCH_COLUMNS, SITE_PAGE_SCHEMA, TEAM_ACTIVITY_SCHEMA, TEAM_SCHEMA
 from takedown.sources.html_extract import extract_page_records
 from takedown.sources.pages import classify_pages
 
@@ -135,3 +135,22 @@ def test_collection_and_rejects(spark, pages):
     assert rejects[(4, 5)] == "no_link"
     assert rejects[(4, 3)] == "blank_field"
     assert rejects[(1, 3)] == "bad_id"
+
+
+def test_rows_of_unrostered_seasons_are_no_rejects(records, pages):
+    moved = records.withColumn("heading", F.when(F.col("record") == "match_row", "2019 Season").otherwise(F.col("heading")))
+    assert extract.split_rejects(pages_in_use(pages), moved).where("page_id = 4").count() == 0
+
+
+def test_other_kinds_of_pages_are_not_parsed(pages):
+    plan = extract_page_records(classify_pages(pages), ["roster"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan and plan.index("MapInPandas") < plan.index("Repartition")
+    assert {r.kind for r in extract_page_records(classify_pages(pages), ["roster"]).select("kind").collect()} == {"roster"}
+
+
+def test_page_order_holds_across_teams(spark):
+    row = ("02/01", "Open", "174", "W", "DEC", "6-1", "Al Roe", 52, "South", "Sam Doe", 41)
+    rows = [(9, 4, 0, 2024, *row, "North"), (2, 4, 1, 2023, *row, "West")]
+    cols = ["team_id", "page_id", "row_pos", "season", *[c for c in MATCH_COLUMNS if c != "season"]]
+    found = extract.collect_matches(spark.createDataFrame(rows, cols)).orderBy("seq").collect()
+    assert [r.row_pos for r in found] == [0, 1]
