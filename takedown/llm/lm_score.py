@@ -48,6 +48,18 @@ def count_words(texts: DataFrame, text_col: str, keep: int = 500_000) -> DataFra
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest frequency that leaves at most ``most``.
+    Only how many words share a frequency is looked at to find it."""
+    cut, left = None, most
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).collect():
+        left -= r.words
+        if left < 0:
+            break
+        cut = r.n
+    return counts.where(F.col("n") >= cut if cut is not None else F.lit(False))
+
+
 def _ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % gru.ENDINGS
 
@@ -85,7 +97,7 @@ def score_documents(
     """
     counts = staged(count_words(training, text_col), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent - 1).collect()
+    top = sorted(_most_frequent(counts.where(F.col("word") != END), frequent - 1).collect(), key=lambda r: (-r.n, r.word))
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words, seen = [b"", *(r.word.encode() for r in top)], np.array([ends, *(r.n for r in top)], float)
     shortlist = min(shortlist, -(-len(words) // gru.CLASS_WORDS) * gru.CLASS_WORDS)
