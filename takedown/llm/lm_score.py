@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from itertools import repeat
+from itertools import islice, repeat
 from typing import Iterator
 
 import numpy as np
@@ -115,7 +115,7 @@ def score_documents(
     lookup = Lookup(*look)
     ids = [r[0] for r in training.where(F.col(text_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).collect()]
     sample = training.where(F.col(id_col).isin(ids)).select(F.col(text_col)).toLocalIterator()
-    texts = [lookup.read(r[0].encode())[0] for r in sample]
+    texts = [lookup.read(r[0].encode())[0] for r in islice(sample, sample_rows)]  # ids may repeat
     begin = np.zeros(shortlist + gru.ENDINGS)
     begin[: min(len(seen), shortlist)], begin[shortlist:] = seen[:shortlist], weight
     model = gru.train(gru.start_weights(begin), texts, 0)
