@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown.operators import catalog, cleaning, extract, prepare
+from takedown.operators import bouts, catalog, cleaning, extract, overviews, prepare
 from takedown.operators.history import (
     day_features,
     day_states,
@@ -82,8 +82,6 @@ def _states(tl: DataFrame) -> DataFrame:
     return day_states(_days(tl))
 
 
-
-
 def _own(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return own_history_features(_timeline(spark, tables_dir)).select("seq", *cols)
 
@@ -218,6 +216,10 @@ def season_form(spark, tables_dir):
     return _own(spark, tables_dir, "matches_this_season", "season_win_rate")
 
 
+def head_to_head_pairs(spark, tables_dir):
+    return bouts.head_to_head_pairs(_prepared(spark, tables_dir))
+
+
 def head_to_head(spark, tables_dir):
     return _own(spark, tables_dir, "h2h_matches", "h2h_win_rate", "h2h_last_result")
 
@@ -315,6 +317,14 @@ def dedup_matches(spark, tables_dir):
     return cleaning.dedup_matches(read_matches(spark, tables_dir))
 
 
+def team_season_trends(spark, tables_dir):
+    return overviews.team_season_trends(dedup_matches(spark, tables_dir))
+
+
+def wrestler_directory(spark, tables_dir):
+    return overviews.wrestler_directory(read_matches(spark, tables_dir))
+
+
 def drop_incomplete(spark, tables_dir):
     return cleaning.drop_incomplete(read_matches(spark, tables_dir))
 
@@ -463,15 +473,24 @@ def filter_season(spark, tables_dir, season: int = FILTER_SEASON):
     return extract.filter_season(project_match_record(spark, tables_dir), season)
 
 
+def _wanted_pages(spark, tables_dir, records, base_url):
+    """The fetch list from the records of rankings and roster pages."""
+    teams = catalog.add_former_teams(extract.extract_teams(records), read_former_teams(spark, tables_dir))
+    active = catalog.active_team_seasons(catalog.team_season_grid(teams), read_team_activity(spark, tables_dir))
+    return catalog.build_fetch_list(active, extract.extract_rosters(records), base_url)
+
+
 def build_fetch_list(spark, tables_dir, base_url: str = catalog.DEFAULT_BASE_URL):
     records = staged(_all_records(spark, tables_dir, "rankings", "roster"), "page-records")
-    active = catalog.active_team_seasons(
-        catalog.team_season_grid(
-            catalog.add_former_teams(extract.extract_teams(records), read_former_teams(spark, tables_dir))
-        ),
-        read_team_activity(spark, tables_dir),
-    )
-    return catalog.build_fetch_list(active, extract.extract_rosters(records), base_url)
+    return _wanted_pages(spark, tables_dir, records, base_url)
+
+
+def refetch_list(spark, tables_dir, base_url: str = catalog.DEFAULT_BASE_URL):
+    """The pages of the fetch list whose latest fetch is missing or of no use."""
+    records = staged(_all_records(spark, tables_dir, "rankings", "roster"), "page-records")
+    _, profiles = _in_use(spark, tables_dir, "profile")
+    wanted = _wanted_pages(spark, tables_dir, records, base_url)
+    return catalog.refetch_list(wanted, read_site_pages(spark, tables_dir), extract.pages_with_content(records.unionByName(profiles)))
 
 
 def roster_matches(spark, tables_dir):

@@ -60,3 +60,22 @@ def build_fetch_list(active: DataFrame, rosters: DataFrame, base_url: str = DEFA
         F.lit("profile").alias("kind"),
     )
     return roster_urls.unionByName(profile_urls).groupBy("url").agg(F.min("kind").alias("kind"))
+
+
+def refetch_list(wanted: DataFrame, pages: DataFrame, with_content: DataFrame) -> DataFrame:
+    """(url, kind, reason, fetches, last_fetched_at) of the wanted pages that
+    still have to be fetched.
+
+    The latest fetch of a URL decides; earlier ones do not help.
+    ``with_content`` lists the ``page_id`` of pages that hold what their kind
+    should hold, unlike a login page stored in their place.
+    """
+    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetched = pages.groupBy("url").agg(
+        F.count("*").alias("fetches"), F.max(F.struct("fetched_at", "page_id", F.coalesce(ok, F.lit(False)).alias("ok"))).alias("latest"))
+    latest = wanted.join(fetched, "url", "left").withColumn("page_id", F.col("latest.page_id"))
+    latest = latest.join(with_content.select("page_id", F.lit(True).alias("filled")).distinct(), "page_id", "left")
+    reason = F.when(F.col("latest").isNull(), "never_fetched").when(~F.col("latest.ok"), "fetch_failed").when(
+        F.col("filled").isNull(), "no_content")
+    return latest.withColumn("reason", reason).where("reason is not null").select(
+        "url", "kind", "reason", F.coalesce("fetches", F.lit(0)).alias("fetches"), F.col("latest.fetched_at").alias("last_fetched_at"))

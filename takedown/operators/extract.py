@@ -253,6 +253,13 @@ def collect_matches(per_team: DataFrame) -> DataFrame:
     return keyed.withColumn("dropped", incomplete(keyed))
 
 
+def pages_with_content(records: DataFrame) -> DataFrame:
+    """(page_id) of roster pages with a roster table and of profile pages
+    with a season block."""
+    found = F.col("record").isin("roster_table", "season_blocks") & (F.col("n_td") == 1)
+    return records.where(found).select("page_id")
+
+
 def split_rejects(pages_in_use: DataFrame, records: DataFrame, collected: DataFrame | None = None) -> DataFrame:
     """(page_id, row_pos, reason) for every page or row extraction could not
     use; one row per item with the first matching reason.

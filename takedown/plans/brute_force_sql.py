@@ -2,6 +2,7 @@
 reports, upserts), built on the statements of the operators they compose.
 Tests compare each job with its statement."""
 
+from takedown.operators.bouts import HEAD_TO_HEAD_PAIRS_SQL
 from takedown.operators.brute_force_sql import (
     MATCH_COLS_SQL,
     PREPARED_COLS_SQL,
@@ -26,6 +27,7 @@ from takedown.operators.brute_force_sql import (
     WEIGHTED_RATE_CUSTOM_SQL,
     feature_columns_sql,
 )
+from takedown.operators.overviews import TEAM_SEASON_TRENDS_SQL, WRESTLER_DIRECTORY_SQL
 
 UPSERT_WRESTLER_SEASONS_SQL = f"""
 WITH latest AS (
@@ -176,6 +178,9 @@ def oracle_statements() -> dict[str, str]:
         "form_as_of": FORM_AS_OF_SQL,
         "recent_form_n": RECENT_FORM_SQL,
         "match_changes": MATCH_CHANGES_SQL,
+        "head_to_head_pairs": HEAD_TO_HEAD_PAIRS_SQL,
+        "team_season_trends": TEAM_SEASON_TRENDS_SQL,
+        "wrestler_directory": WRESTLER_DIRECTORY_SQL,
         "weighted_win_rate_custom": WEIGHTED_RATE_CUSTOM_SQL,
         "opponent_strength_summary": OPPONENT_STRENGTH_SUMMARY_SQL,
         "dedup_matches": DEDUP_MATCHES_SQL,
