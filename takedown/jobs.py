@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from takedown.operators import bouts, catalog, cleaning, extract, overviews, prepare
 from takedown.operators.history import (
+    STATE_COLUMNS,
     day_features,
-    day_states,
     day_summaries,
     listed_weights,
     own_history_features,
@@ -28,9 +28,8 @@ from takedown.operators.history import (
 from takedown.operators.opponents import (
     opponent_avg_strength as _opponent_avg_strength,
     opponent_rate_at_cutoff as _opponent_rate_at_cutoff,
-    opponent_rate_at_match as _opponent_rate_at_match,
-    opponent_recent_form as _opponent_recent_form,
     performance_vs_strong as _performance_vs_strong,
+    with_opponent_form,
 )
 from takedown.operators.schedule import strength_of_schedule as _strength_of_schedule
 from takedown.plans import collection, model, reports, upsert
@@ -72,14 +71,15 @@ def _timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline(_prepared(spark, tables_dir))
 
 
-def _days(tl: DataFrame) -> DataFrame:
-    """The per-day table, written once and read back (it feeds several
-    branches of the opponent jobs)."""
-    return staged(day_features(day_summaries(tl)), "days")
+def _days(tl: DataFrame, *cols: str) -> DataFrame:
+    """The day states with ``cols`` of the per-day table, written once and
+    read back (they feed several branches of the opponent jobs)."""
+    return staged(day_features(day_summaries(tl)).select(*STATE_COLUMNS, *cols), "days")
 
 
-def _states(tl: DataFrame) -> DataFrame:
-    return day_states(_days(tl))
+def _with_day_values(tl: DataFrame, per_day: DataFrame, col: str) -> DataFrame:
+    """(seq, col) from a table of (wrestler_id, day, col)."""
+    return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select("seq", col)
 
 
 def _own(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -205,7 +205,7 @@ def weighted_win_rate_custom(spark, tables_dir, weights: DataFrame | None = None
     tl = _timeline(spark, tables_dir)
     if weights is None:
         weights = listed_weights(read_table(spark, tables_dir, "recency_weights"))
-    return weighted_rate_custom(tl, weights, _days(tl))
+    return weighted_rate_custom(tl, weights, _days(tl, "n_hist"))
 
 
 def rest_days(spark, tables_dir):
@@ -229,47 +229,43 @@ def head_to_head(spark, tables_dir):
 
 def opponent_rate_at_match(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    return _opponent_rate_at_match(tl, _states(tl))
+    return with_opponent_form(tl.select("seq", "opponent_id", "day"), _days(tl)).select("seq", "opponent_rate", "opponent_rows")
 
 
 def opponent_rate_at_cutoff(spark, tables_dir):
     prepared = _prepared(spark, tables_dir)
-    tl = timeline(prepared)
-    return _opponent_rate_at_cutoff(prepare.history_before(prepared), _states(tl))
+    return _opponent_rate_at_cutoff(prepare.history_before(prepared), _days(timeline(prepared)))
 
 
 def opponent_recent_form(spark, tables_dir):
+    """The opponent's last-five win rate and the wrestler's own minus it."""
     tl = _timeline(spark, tables_dir)
-    days = _days(tl)
-    own = own_history_features(tl, days).select("seq", "recent_win_rate_5")
-    return _opponent_recent_form(tl, day_states(days), own)
+    days = _days(tl, "recent_win_rate_5")
+    rated = with_opponent_form(tl.select("seq", "wrestler_id", "opponent_id", "day"), days)
+    own = days.select("wrestler_id", "day", "recent_win_rate_5")
+    return rated.join(own, ["wrestler_id", "day"]).select(
+        "seq", "opponent_recent_win_rate", (F.col("recent_win_rate_5") - F.col("opponent_recent_win_rate")).alias("form_differential"))
 
 
 def opponent_avg_strength(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    days = _days(tl)
-    per_day = _opponent_avg_strength(days, day_states(days))
-    return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select(
-        "seq", "opponent_avg_win_rate"
-    )
+    days = _days(tl, "last_opponents")
+    return _with_day_values(tl, _opponent_avg_strength(days, days), "opponent_avg_win_rate")
 
 
 def strength_of_schedule(spark, tables_dir):
     tl = _timeline(spark, tables_dir)
-    per_day = _strength_of_schedule(tl, _states(tl))
-    return tl.select("seq", "wrestler_id", "day").join(per_day, ["wrestler_id", "day"]).select(
-        "seq", "strength_of_schedule"
-    )
+    return _with_day_values(tl, _strength_of_schedule(tl, _days(tl)), "strength_of_schedule")
 
 
-def performance_vs_strong(spark, tables_dir, threshold: float = STRONG_THRESHOLD):
+def performance_vs_strong(spark, tables_dir, threshold: float = STRONG_THRESHOLD, compat: bool = False):
     tl = _timeline(spark, tables_dir)
-    return _performance_vs_strong(tl, _opponent_rate_at_match(tl, _states(tl)), threshold)
+    rated = with_opponent_form(tl.select("wrestler_id", "opponent_id", "day", "win"), _days(tl))
+    return _with_day_values(tl, _performance_vs_strong(rated, threshold, compat), "performance_vs_strong")
 
 
 def performance_vs_strong_compat(spark, tables_dir, threshold: float = STRONG_THRESHOLD):
-    tl = _timeline(spark, tables_dir)
-    return _performance_vs_strong(tl, _opponent_rate_at_match(tl, _states(tl)), threshold, compat=True)
+    return performance_vs_strong(spark, tables_dir, threshold, compat=True)
 
 
 # ------------------------------------------------------ composed features

@@ -38,8 +38,8 @@ WID, OID = "wrestler_id", "opponent_id"
 STABLE_DIGITS = 12
 
 # Terms of the exponential series used for the weighted win rate; the
-# truncation error is below e/21!, far under double precision.
-WEIGHT_SERIES_TERMS = 21
+# truncation error is below e/17!, far under the decimals that are kept.
+WEIGHT_SERIES_TERMS = 17
 
 # Rows kept from the end of every day: enough for the last-10 window.
 TAIL_ROWS = 10
@@ -61,8 +61,8 @@ def is_bonus(result_type: Column, bonus_types=BONUS_TYPES) -> Column:
 
 def timeline(prepared: DataFrame, bonus_types=BONUS_TYPES) -> DataFrame:
     """Prepared rows plus ``day`` (days since epoch), ``win``, ``loss`` and
-    ``bonus`` flags and ``p``, the 1-based position among the wrestler's
-    bouts of that day in seq order."""
+    ``bonus`` flags, ``p``, the 1-based position among the wrestler's bouts
+    of that day in seq order, and ``later``, how many of that day follow."""
     within_day = Window.partitionBy(WID, "day").orderBy("seq")
     return (
         prepared.withColumn("day", F.unix_date("match_date"))
@@ -70,6 +70,7 @@ def timeline(prepared: DataFrame, bonus_types=BONUS_TYPES) -> DataFrame:
         .withColumn("loss", is_loss(F.col("result")))
         .withColumn("bonus", is_bonus(F.col("result_type"), bonus_types))
         .withColumn("p", F.row_number().over(within_day))
+        .withColumn("later", F.count(F.lit(1)).over(Window.partitionBy(WID, "day")) - F.col("p"))
     )
 
 
@@ -97,9 +98,9 @@ def weighted_rate_expr(n: Column, power_sums: list[Column], wins: Column) -> Col
     weight 1, an empty history gives 0.5.
     """
     c = F.lit(1.0) / (n - 1)
-    numerator = power_sums[0]
-    for k in range(1, len(power_sums)):
-        numerator = numerator + power_sums[k] * F.pow(c, F.lit(float(k))) / F.lit(float(math.factorial(k)))
+    numerator = power_sums[-1]
+    for k in range(len(power_sums) - 1, 0, -1):  # Horner's scheme
+        numerator = power_sums[k - 1] + c / F.lit(float(k)) * numerator
     denominator = F.expm1(n * c) / F.expm1(c)
     return (
         F.when(n == 0, F.lit(0.5))
@@ -116,7 +117,8 @@ def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFra
     """
     terms = WEIGHT_SERIES_TERMS
     q = (F.col("p") - 1).cast("double")
-    tail = F.array_sort(F.collect_list(F.struct("p", "win", "bonus", F.col(OID).alias("opp"))))
+    # Only the day's last rows are collected, however many there are.
+    last_rows = F.when(F.col("later") < TAIL_ROWS, F.struct("p", "win", "bonus", F.col(OID).alias("opp")))
     days = tl.groupBy(WID, "day").agg(
         F.min("season").alias("season"),
         F.count(F.lit(1)).alias("n_day"),
@@ -125,7 +127,7 @@ def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFra
         F.sum(F.col("bonus") * F.col("win")).alias("bonus_wins_day"),
         (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("win") == 0, F.col("p"))), F.lit(0))).alias("trail_w"),
         (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("loss") == 0, F.col("p"))), F.lit(0))).alias("trail_l"),
-        _last(tail, TAIL_ROWS).alias("tail"),
+        F.array_sort(F.collect_list(last_rows)).alias("tail"),
         *[F.sum(F.col("win") * F.pow(q, F.lit(float(j)))).alias(f"m{j}") for j in range(terms)],
     )
     if extra_days is not None:
@@ -157,11 +159,12 @@ def day_features(days: DataFrame) -> DataFrame:
     # Win positions of the day, shifted by the rows before it:
     # sum over won rows of (N + q)^k = sum_j C(k, j) N^(k-j) m_j.
     n_before = F.col("n_hist").cast("double")
+    powers = [F.pow(n_before, F.lit(float(k))).alias(f"n{k}") for k in range(terms)]
     shifted = []
     for k in range(terms):
         s = F.lit(0.0)
         for j in range(k + 1):
-            s = s + F.lit(float(math.comb(k, j))) * F.pow(n_before, F.lit(float(k - j))) * F.col(f"m{j}")
+            s = s + F.lit(float(math.comb(k, j))) * F.col(f"n{k - j}") * F.col(f"m{j}")
         shifted.append(s.alias(f"s{k}"))
 
     step1 = days.select(
@@ -176,7 +179,7 @@ def day_features(days: DataFrame) -> DataFrame:
         F.flatten(F.collect_list("tail").over(d.rowsBetween(-TAIL_ROWS, -1))).alias("prev_rows"),
         F.flatten(F.collect_list("tail").over(d.rowsBetween(-4, 0))).alias("rows_upto"),
     )
-    step2 = step1.select("*", *shifted)
+    step2 = step1.select("*", *powers).select("*", *shifted)
 
     def streak_end(trail: str) -> Column:
         # The run at the end of the day: the day's own trailing run, plus the
@@ -294,9 +297,12 @@ def with_head_to_head(rows: DataFrame, tl: DataFrame) -> DataFrame:
     )
 
 
+STATE_COLUMNS = [WID, "day", "cum_n", "cum_w", "last5_rate"]
+
+
 def day_states(days: DataFrame) -> DataFrame:
     """(wrestler_id, day, cum_n, cum_w, last5_rate): state after each day."""
-    return days.select(WID, "day", "cum_n", "cum_w", "last5_rate")
+    return days.select(*STATE_COLUMNS)
 
 
 def history_positions(tl: DataFrame, days: DataFrame) -> DataFrame:

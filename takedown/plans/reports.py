@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from takedown.operators.asof import state_before
 from takedown.operators.history import STABLE_DIGITS, WID, day_features, day_states, day_summaries, timeline
-from takedown.operators.opponents import opponent_rate_at_match
+from takedown.operators.opponents import with_opponent_form
 from takedown.session import staged
 
 REPORT_COLUMNS = [
@@ -79,10 +79,8 @@ def summarize_at(tl: DataFrame, cutoffs: DataFrame, states: DataFrame, threshold
     sos = history.join(rated, ["opponent_id", "cut_day"], "left").groupBy(WID).agg(
         F.round(F.avg("r"), STABLE_DIGITS).alias("strength_of_schedule")
     )
-    at_match = opponent_rate_at_match(history, states)
     strong = (
-        history.select("seq", WID, "win")
-        .join(at_match, "seq")
+        with_opponent_form(history.select(WID, "opponent_id", "day", "win"), states)
         .groupBy(WID)
         .agg(F.avg(F.when(F.col("opponent_rate") >= F.lit(float(threshold)), F.col("win"))).alias("performance_vs_strong"))
     )
@@ -102,13 +100,19 @@ def _finish(summary: DataFrame) -> DataFrame:
 
 
 def _states(tl: DataFrame) -> DataFrame:
-    return day_states(staged(day_features(day_summaries(tl)), "day-states"))
+    return staged(day_states(day_features(day_summaries(tl))), "day-states")
+
+
+def _stored_timeline(prepared: DataFrame) -> DataFrame:
+    """The timeline's narrow columns, written once for all branches."""
+    cols = ["seq", WID, "opponent_id", "season", "match_date", "day", "win", "loss", "bonus", "p", "later"]
+    return staged(timeline(prepared).select(*cols), "timeline")
 
 
 def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Every wrestler's form and opponent strength going into their latest
     match day (history = rows strictly before it)."""
-    tl = timeline(prepared)
+    tl = _stored_timeline(prepared)
     wrestlers = tl.groupBy(WID).agg(F.max("day").alias("cut_day"), F.max("match_date").alias("cutoff_date"))
     summary = summarize_at(tl, wrestlers.select(WID, "cut_day"), _states(tl), threshold)
     return _finish(wrestlers.join(summary, WID, "left"))
@@ -116,7 +120,7 @@ def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 def form_as_of(prepared: DataFrame, as_of: dt.date, threshold: float = 0.4) -> DataFrame:
     """Form of every wrestler with at least one match before ``as_of``."""
-    tl = timeline(prepared)
+    tl = _stored_timeline(prepared)
     cut = F.unix_date(F.lit(as_of))
     cutoffs = tl.where(F.col("day") < cut).select(WID).distinct().withColumn("cut_day", cut)
     summary = summarize_at(tl, cutoffs, _states(tl), threshold)

@@ -63,7 +63,7 @@ def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
 def store_match_table(matches: DataFrame, path: str) -> None:
     """Write a match table in the stored layout (fetched_at null)."""
     stored = matches.select("seq", *MATCH_COLUMNS).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
-    stored = stored.withColumn("bucket", _bucket()).repartition("season", "bucket")
+    stored = stored.withColumn("bucket", _bucket()).repartitionByRange("season", "bucket", "wrestler_id", "seq")
     stored.write.mode("overwrite").partitionBy("season", "bucket").parquet(path)
 
 
@@ -79,7 +79,7 @@ def apply_updates(spark: SparkSession, path: str, updates: DataFrame) -> None:
     current = spark.read.parquet(path).join(touched, ["season", "bucket"], "left_semi")
     merged = newest_collections(current.select(*STORED_COLUMNS, "bucket").unionByName(upd))
     staging = new_work_path(spark, "upsert-staging")
-    merged.repartition("season", "bucket").write.mode("overwrite").partitionBy("season", "bucket").parquet(staging)
+    merged.repartitionByRange("season", "bucket", "wrestler_id", "seq").write.mode("overwrite").partitionBy("season", "bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .select(*STORED_COLUMNS, "bucket")

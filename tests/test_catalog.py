@@ -34,3 +34,16 @@ def test_selections(spark):
     people = spark.createDataFrame([(1, "Sam Doe", 41, dt.date(2024, 1, 1)), (2, "sam doe", 42, None)], "seq long, wrestler string, wrestler_id long, match_date date")
     assert [r.seq for r in prepare.filter_wrestler(people, name="Sam Doe").collect()] == [1]
     assert [r.seq for r in prepare.filter_wrestler(people, wrestler_id=42).collect()] == [2]
+
+
+def test_pages_to_fetch_again(spark):
+    day = lambda n: dt.datetime(2026, 1, n)
+    pages = spark.createDataFrame(
+        [(1, "good", "x", 200, day(2)), (2, "good", None, 500, day(1)), (3, "failed", "x", 200, day(1)), (4, "failed", None, 500, day(1)),
+         (5, "login", "x", 200, day(3)), (6, "unwanted", None, 500, day(1)), (7, "status", "x", 404, day(1))],
+        "page_id long, url string, html string, status int, fetched_at timestamp_ntz")
+    wanted = spark.createDataFrame([(u, "roster") for u in ("good", "failed", "login", "new", "status")], "url string, kind string")
+    content = spark.createDataFrame([(1,), (3,), (7,)], "page_id long")
+    assert rows(catalog.refetch_list(wanted, pages, content)) == [
+        ("failed", "roster", "fetch_failed", 2, day(1)), ("login", "roster", "no_content", 1, day(3)),
+        ("new", "roster", "never_fetched", 0, None), ("status", "roster", "fetch_failed", 1, day(1))]

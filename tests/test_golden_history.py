@@ -80,11 +80,12 @@ def test_feature_values(golden):
 
 def test_compat_strong_answer(golden):
     from takedown.operators.history import day_features, day_states, day_summaries, timeline
-    from takedown.operators.opponents import opponent_rate_at_match, performance_vs_strong
+    from takedown.operators.opponents import performance_vs_strong, with_opponent_form
 
     tl = timeline(resolve_dates(golden))
-    rates = opponent_rate_at_match(tl, day_states(day_features(day_summaries(tl))))
-    compat = {r["seq"]: r["performance_vs_strong"] for r in performance_vs_strong(tl, rates, 0.4, compat=True).collect()}
+    rates = with_opponent_form(tl, day_states(day_features(day_summaries(tl))))
+    per_day = performance_vs_strong(rates, 0.4, compat=True)
+    compat = {r["seq"]: r["performance_vs_strong"] for r in tl.join(per_day, ["wrestler_id", "day"]).collect()}
     assert compat[6] == 0.0
     assert compat[2] == 0.5
 
