@@ -11,6 +11,7 @@ Vectors that are null, of another length than the most common one, zero, or
 that hold null or non-finite components take no part, neither as queries nor
 as candidates.  Rows with equal vectors share a node; a node keeps the ids
 that can appear in an answer of ``max_k`` rows, which are the smallest ones.
+Repeated query rows ask once; of several vectors under one id the smallest asks.
 An empty table gives an empty index and no answers.
 """
 
@@ -200,7 +201,7 @@ def search(
     double precision, nearest first, ties to the smaller id.  ``k`` may not
     exceed the ``max_k`` and ``width`` must be that of the index.
     """
-    queries = usable_vectors(queries, id_col, vector_col)
+    queries = usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
     shards = index.agg(F.coalesce(F.max("shard"), F.lit(-1)).alias("m")).first().m + 1
     blocks = max(1, -(-queries.count() // block_rows))
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))

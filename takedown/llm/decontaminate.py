@@ -12,8 +12,7 @@ A number is a run of digits; a unit follows a number; a name is a capitalised
 word after a word in lower case.  Case and punctuation do not count, so text
 in capitals matches as well, by the item's words without names.  Null and
 empty texts match nothing, nor do items shorter than a window; repeated items
-count once.  Everything
-runs as DataFrame expressions.
+count once.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations

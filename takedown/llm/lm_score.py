@@ -87,13 +87,15 @@ class Lookup:
 def score_documents(
     docs: DataFrame, id_col: str, text_col: str, training: DataFrame,
     frequent: int = 65_536, shortlist: int = 1024, sample_rows: int = 1500,
+    sample_tokens: int = 4_000_000,
 ) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` for every
     row, learning from the rows of ``training``, which has the same columns.
 
     Scores are log10 probabilities: the base score of smoothed word
     frequencies, the score of the network.  The network is fitted on at most
-    ``sample_rows`` whole training documents.
+    ``sample_rows`` whole training documents; the one that brings them to
+    ``sample_tokens`` tokens is the last.
     """
     counts = staged(count_words(training, text_col), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -115,7 +117,12 @@ def score_documents(
     lookup = Lookup(*look)
     ids = [r[0] for r in training.where(F.col(text_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).collect()]
     sample = training.where(F.col(id_col).isin(ids)).select(F.col(text_col)).toLocalIterator()
-    texts = [lookup.read(r[0].encode())[0] for r in islice(sample, sample_rows)]  # ids may repeat
+    texts, room = [], sample_tokens
+    for r in islice(sample, sample_rows):  # ids may repeat
+        texts.append(lookup.read(r[0].encode())[0])
+        room -= len(texts[-1])
+        if room <= 0:
+            break
     begin = np.zeros(shortlist + gru.ENDINGS)
     begin[: min(len(seen), shortlist)], begin[shortlist:] = seen[:shortlist], weight
     model = gru.train(gru.start_weights(begin), texts, 0)
