@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown.operators import bouts, catalog, cleaning, extract, overviews, prepare
+from takedown.operators import bouts, catalog, cleaning, extract, overviews, prepare, ratings
 from takedown.operators.history import (
     STATE_COLUMNS,
     day_features,
@@ -220,6 +220,10 @@ def head_to_head_pairs(spark, tables_dir):
     return bouts.head_to_head_pairs(_prepared(spark, tables_dir))
 
 
+def wrestler_ratings(spark, tables_dir):
+    return ratings.wrestler_ratings(bouts.head_to_head_pairs(_prepared(spark, tables_dir)))
+
+
 def head_to_head(spark, tables_dir):
     return _own(spark, tables_dir, "h2h_matches", "h2h_win_rate", "h2h_last_result")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from takedown.functions.dates import parse_season_date, resolve_match_date, roll_season_year, season_label
 from takedown.schema import PREPARED_COLUMNS, ROLLOVER_MONTH
+from takedown.session import staged
 
 CHRONOLOGICAL = ["match_date", "wrestler_id", "seq"]
 
@@ -61,42 +62,18 @@ def sort_chronological(prepared: DataFrame) -> DataFrame:
 def row_index(prepared: DataFrame) -> DataFrame:
     """(seq, row_index): dense 0-based chronological position.
 
-    Avoids a single-partition global window: rows are counted per date, the
-    (small, one row per calendar day) per-date counts get running offsets, and
-    each row adds its rank within its date.  The per-date window is keyed by
-    (date, wrestler) buckets so one busy date does not land in one task.
+    Rows are dealt to ranges of similar size in chronological order, so a busy
+    date spreads over several tasks.  A row's position is its place within
+    its range plus the sizes of the ranges before, of which there are as many
+    as shuffle partitions.  The ranges are written once, because another run
+    could draw them elsewhere.
     """
-    per_day = prepared.groupBy("match_date").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_day.select(
-        "match_date",
-        (F.sum("n").over(Window.orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1))).alias(
-            "day_offset"
-        ),
-    ).fillna(0, ["day_offset"])
-    # Within a day: rows before this one = rows of smaller wrestler_id on that
-    # day + earlier seq of the same wrestler.
-    per_wrestler_day = prepared.groupBy("match_date", "wrestler_id").agg(F.count(F.lit(1)).alias("nw"))
-    wrestler_offsets = per_wrestler_day.select(
-        "match_date",
-        "wrestler_id",
-        F.coalesce(
-            F.sum("nw").over(
-                Window.partitionBy("match_date").orderBy("wrestler_id").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("wrestler_offset"),
-    )
-    within = prepared.select(
-        "seq",
-        "match_date",
-        "wrestler_id",
-        (F.row_number().over(Window.partitionBy("match_date", "wrestler_id").orderBy("seq")) - 1).alias("k"),
-    )
-    return (
-        within.join(wrestler_offsets, ["match_date", "wrestler_id"])
-        .join(offsets, "match_date")
-        .select("seq", (F.col("day_offset") + F.col("wrestler_offset") + F.col("k")).cast("bigint").alias("row_index"))
-    )
+    ranges = prepared.select(*CHRONOLOGICAL).repartitionByRange(*CHRONOLOGICAL)
+    rows = staged(ranges.withColumn("range", F.spark_partition_id()), "row-ranges")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("range").agg(F.count("*").alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*CHRONOLOGICAL)) - 1
+    return rows.withColumn("place", place).join(offsets, "range").select("seq", (F.col("offset") + F.col("place")).alias("row_index"))
 
 
 def filter_wrestler(prepared: DataFrame, name: str | None = None, wrestler_id: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown.schema import MATCH_COLUMNS
-from takedown.session import new_work_path
+from takedown.session import discard, new_work_path
 
 BUCKETS = 16
 KEY = ["wrestler_id", "season"]
@@ -88,3 +88,4 @@ def apply_updates(spark: SparkSession, path: str, updates: DataFrame) -> None:
         .partitionBy("season", "bucket")
         .parquet(path)
     )
+    discard(spark, staging)

@@ -47,9 +47,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_path` named in this process, once
+    nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"not a work folder of this process: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
