@@ -1,9 +1,10 @@
 """Scoring whole documents with a recurrent language model.
 
-Words are counted over all training documents.  A gated recurrent network is
-trained on a bounded sample of them and then reads every document from its
-first word to its end.  Frequent words are looked up in each task; the counts
-of all others come from a join, so the vocabulary may grow with the corpus.
+Words are counted over all training documents.  A gated recurrent network
+learns from all of them as well: each task trains a copy on its own texts, and
+the copies are averaged.  The network then reads every document from its first
+word to its end.  Frequent words are looked up in each task; the counts of all
+others come from a join, so the vocabulary may grow with the corpus.
 
 A word is a run of characters other than spaces, tabs and line ends, with A-Z
 in lower case; every text ends with one more token.  A null or blank text has
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from itertools import islice, repeat
+from itertools import repeat
 from typing import Iterator
 
 import numpy as np
@@ -84,25 +85,65 @@ class Lookup:
         return tokens, at, other
 
 
+def shortlist_size(vocabulary: int) -> int:
+    """How many words the network tells apart: twice the root of the number of
+    distinct words, so that its cost a token grows far slower than they do."""
+    return max(1024, 2 * math.isqrt(vocabulary))
+
+
+def fit_network(
+    training: DataFrame, id_col: str, text_col: str, look: tuple, model: gru.Weights, tokens: int,
+    rounds: int = 4, task_tokens: int = 250_000,
+) -> gru.Weights:
+    """Train ``model`` on every row of ``training``, which has ``tokens`` tokens.
+
+    The rows are dealt to ``rounds`` by their ids.  In each round every task
+    starts from the same weights and learns from its own rows, and the results
+    are averaged by their numbers of tokens in a tree.  Texts are read once, or
+    up to eight times where there are few.
+    """
+    context = training.sparkSession.sparkContext
+    shared, passes = context.broadcast(look), min(8, max(1, 4_000_000 // max(tokens, 1)))
+    rows = training.select(F.pmod(F.xxhash64(id_col), F.lit(rounds)).alias("round"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.coalesce(max(1, tokens // task_tokens))
+    add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+    for i in range(rounds):
+        given, rate = context.broadcast(tuple(model)), 0.01 * (1 - i / rounds)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lookup = Lookup(*shared.value)
+            texts = (lookup.read(t.as_py() or b"")[0] for batch in batches for t in batch.column(0).cast(pa.large_binary()))
+            learned, n = gru.train(gru.Weights(*given.value), texts, 0, passes, rate)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([b"".join(x.tobytes() for x in learned)])], ["n", "weights"])
+
+        learned = rows.where(F.col("round") == i).select("text").mapInArrow(run, "n long, weights binary").rdd
+        n, total = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, np.float32).astype(float))).treeAggregate((0, 0.0), add, add)
+        if n:
+            parts = np.split((total / n).astype(np.float32), np.cumsum([x.size for x in model])[:-1])
+            model = gru.Weights(*(part.reshape(x.shape) for part, x in zip(parts, model)))
+    return model
+
+
 def score_documents(
     docs: DataFrame, id_col: str, text_col: str, training: DataFrame,
-    frequent: int = 65_536, shortlist: int = 1024, sample_rows: int = 1500,
-    sample_tokens: int = 4_000_000,
+    frequent: int = 65_536, task_tokens: int = 250_000,
 ) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` for every
-    row, learning from the rows of ``training``, which has the same columns.
+    row, learning from all rows of ``training``, which has the same columns.
 
     Scores are log10 probabilities: the base score of smoothed word
-    frequencies, the score of the network.  The network is fitted on at most
-    ``sample_rows`` whole training documents; the one that brings them to
-    ``sample_tokens`` tokens is the last.
+    frequencies, the score of the network.  ``frequent`` words are looked up in
+    memory; a training task gets about ``task_tokens`` tokens or more.
     """
     counts = staged(count_words(training, text_col), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = sorted(_most_frequent(counts.where(F.col("word") != END), frequent - 1).collect(), key=lambda r: (-r.n, r.word))
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words, seen = [b"", *(r.word.encode() for r in top)], np.array([ends, *(r.n for r in top)], float)
-    shortlist = min(shortlist, -(-len(words) // gru.CLASS_WORDS) * gru.CLASS_WORDS)
+    shortlist = min(shortlist_size(total.v), len(words))
+    class_words = math.isqrt(shortlist - 1) + 1
+    shortlist = -(-shortlist // class_words) * class_words
 
     # What the words of each ending weigh together, with one place for a word never seen.
     raw = F.col("word").cast("binary")
@@ -114,18 +155,9 @@ def score_documents(
         weight[_ending(word)] -= n + 1 if n or word else 0
     look = (words, seen, shortlist)
 
-    lookup = Lookup(*look)
-    ids = [r[0] for r in training.where(F.col(text_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).collect()]
-    sample = training.where(F.col(id_col).isin(ids)).select(F.col(text_col)).toLocalIterator()
-    texts, room = [], sample_tokens
-    for r in islice(sample, sample_rows):  # ids may repeat
-        texts.append(lookup.read(r[0].encode())[0])
-        room -= len(texts[-1])
-        if room <= 0:
-            break
     begin = np.zeros(shortlist + gru.ENDINGS)
     begin[: min(len(seen), shortlist)], begin[shortlist:] = seen[:shortlist], weight
-    model = gru.train(gru.start_weights(begin), texts, 0)
+    model = fit_network(training, id_col, text_col, look, gru.start_weights(begin, class_words), total.n, task_tokens=task_tokens)
     shared = docs.sparkSession.sparkContext.broadcast((look, np.log10(weight), tuple(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
