@@ -3,10 +3,11 @@
 Numbers, names and units of a text are replaced by typed placeholders, so a
 question whose figures or people were exchanged keeps its template.  Windows
 of ``window`` template words are hashed and joined with those of the
-benchmark.  For each document and item the exchanged values are then checked:
-one benchmark value must always stand for the same document value, and
-windows that break this do not count.  An item is reported if at least
-``similarity`` of its windows remain.
+benchmark.  For each copy of an item in a document the exchanged values are
+then checked: one benchmark value must always stand for the same document
+value, and windows that break this do not count.  An item is reported if at
+least ``similarity`` of its windows remain in one copy, or in the whole document
+where its parts lie far from each other.
 
 A number is a run of digits; a unit follows a number; a name is a capitalised
 word after a word in lower case.  Case and punctuation do not count, so text
@@ -30,6 +31,7 @@ UNITS = (
 ).split()
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 NUMBER, NAME, UNIT = "0", "1", "2"
+ANYWHERE = 1 << 40  # stands for the whole document among the numbers of copies
 
 
 def template(text: Column, names: bool = True) -> Column:
@@ -68,6 +70,7 @@ def find_leaks(
     items = staged(items.select("item", "form", "item_at", "hash", part("raw", "item_at").alias("item_raw"),
                                 part("tokens", "item_at").alias("item_tokens")), "benchmark-windows")
     sizes = items.groupBy("item", "form").agg(F.countDistinct("item_at").alias("windows"))
+    items = items.join(F.broadcast(sizes), ["item", "form"])
 
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).cast("string").alias("text")).where("id is not null")
     # First the documents that share any window; only they are looked at closely.
@@ -77,22 +80,27 @@ def find_leaks(
     close = docs.join(near, "id", "left_semi")
     close = close.select("id", words(F.col("text")).alias("raw"), words(template(F.col("text"))).alias("tokens"))
     place = F.posexplode(window_hashes(F.col("tokens"), window)).alias("at", "hash")
-    close = close.select("id", "raw", place).select("id", "hash", part("raw", "at").alias("raw"))
-    hits = close.join(items, "hash").distinct()
+    close = close.select("id", "raw", place).select("id", "at", "hash", part("raw", "at").alias("raw"))
+    hits = close.join(items, "hash")
+    # Copies begin at least an item's length apart.  Ranges of that length, each half over the next, hold a
+    # copy with some words more or less, but never two copies.
+    half = F.floor(2 * (F.col("at") - F.col("item_at")) / (F.col("windows") + (window - 1)))
+    copies = F.explode(F.array(half, half + 1, F.lit(ANYWHERE))).alias("copy")
 
     # The document's values for every placeholder of a matched window.
     slot = F.filter(
         F.arrays_zip("item_tokens", "item_raw", "raw"), lambda s: s["item_tokens"].isin(NUMBER, NAME, UNIT))
     slots = F.transform(slot, lambda s: F.struct(F.lower(s["item_raw"]).alias("from"), F.lower(s["raw"]).alias("to")))
-    hits = staged(hits.select("id", "item", "form", "item_at", slots.alias("slots")).distinct(), "leak-windows")
-    seen = hits.select("id", "item", "form", F.explode("slots").alias("s")).groupBy("id", "item", "form", "s.from", "s.to").count()
-    usual = seen.groupBy("id", "item", "form", "from").agg(F.max_by("to", F.struct("count", "to")).alias("to"))
-    usual = usual.groupBy("id", "item", "form").agg(F.map_from_entries(F.collect_list(F.struct("from", "to"))).alias("usual"))
-    hits = hits.join(usual, ["id", "item", "form"], "left")
+    hits = staged(hits.select("id", "item", "form", "windows", "item_at", slots.alias("slots"), copies).distinct(), "leak-windows")
+    one = ["id", "item", "form", "copy"]
+    seen = hits.select(*one, F.explode("slots").alias("s")).groupBy(*one, "s.from", "s.to").count()
+    usual = seen.groupBy(*one, "from").agg(F.max_by("to", F.struct("count", "to")).alias("to"))
+    usual = usual.groupBy(*one).agg(F.map_from_entries(F.collect_list(F.struct("from", "to"))).alias("usual"))
+    hits = hits.join(usual, one, "left")
     steady = F.forall("slots", lambda s: F.element_at("usual", s["from"]) == s["to"])
     changed = F.exists("slots", lambda s: s["from"] != s["to"])
-    found = hits.where(steady).groupBy("id", "item", "form").agg(
+    found = hits.where(steady).groupBy(*one, "windows").agg(
         F.countDistinct("item_at").alias("found"), F.max(changed).alias("changed"))
-    found = found.join(sizes, ["item", "form"]).withColumn("similarity", F.col("found") / F.col("windows"))
+    found = found.withColumn("similarity", F.col("found") / F.col("windows"))
     found = found.where(F.col("similarity") >= similarity).groupBy("id", "item")
     return found.agg(F.max("similarity").alias("similarity"), F.min("changed").alias("changed"))
