@@ -9,9 +9,12 @@ value, and windows that break this do not count.  An item is reported if at
 least ``similarity`` of its windows remain in one copy, or in the whole document
 where its parts lie far from each other.
 
-A number is a run of digits; a unit follows a number; a name is a capitalised
-word after a word in lower case.  Case and punctuation do not count, so text
-in capitals matches as well, by the item's words without names.  Null and
+A number is a run of digits, also with separators inside; a unit follows a
+number; a name is a capitalised word after a word in lower case.  As names also
+begin sentences, a second template takes every capitalised word for a name;
+there, windows without any other word do not count.  Case and punctuation do
+not count, so text in capitals matches as well, by the item's words without
+names.  Null and
 empty texts match nothing, nor do items shorter than a window; repeated items
 count once.  Everything runs as DataFrame expressions.
 """
@@ -30,15 +33,18 @@ UNITS = (
     "dollar euros euro usd eur gbp percent degrees kmh mph watts volts amps hz kb mb gb"
 ).split()
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+IN_NUMBER = r"(?<=\p{N})[.,'’](?=\p{N})"
+# Capitalised words after a word in lower case, and all but those after a word in capitals.
+NAMES, ALL_NAMES = r"\p{Lu}(?<=[\p{Ll}0][,;]? \p{Lu})\p{Ll}+", r"\p{Lu}(?<![\p{L}\p{N}]\p{Lu})(?<!\p{Lu} \p{Lu})\p{Ll}+"
 NUMBER, NAME, UNIT = "0", "1", "2"
 ANYWHERE = 1 << 40  # stands for the whole document among the numbers of copies
 
 
-def template(text: Column, names: bool = True) -> Column:
+def template(text: Column, names: str | None = NAMES) -> Column:
     """The text with placeholders; words stay at their places."""
-    text = F.regexp_replace(text, r"\p{N}+", NUMBER)
+    text = F.regexp_replace(text, r"\p{N}+(?:[.,'’]\p{N}+)*", NUMBER)
     if names:
-        text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}0][,;]? \p{Lu})\p{Ll}+", NAME)
+        text = F.regexp_replace(text, names, NAME)
     return F.regexp_replace(F.lower(text), rf"(?<=\b0 ?)(?:{'|'.join(UNITS)})\b", UNIT)
 
 
@@ -47,6 +53,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, BETWEEN_WORDS), lambda w: w != "")
 
 
+def raw_words(text: Column) -> Column:
+    """The words of a text without placeholders, each number as one word."""
+    return F.filter(F.split(text, rf"(?:(?!{IN_NUMBER})[^\p{{L}}\p{{N}}])+"), lambda w: w != "")
+
+
 def window_hashes(tokens: Column, window: int) -> Column:
     """A hash for every run of ``window`` words."""
     starts = F.when(F.size(tokens) >= window, F.sequence(F.lit(1), F.size(tokens) - (window - 1)))
@@ -62,23 +73,26 @@ def find_leaks(
     items = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("string").alias("text")).where(
         "item is not null and text is not null")
     forms = F.array_distinct(F.array(
-        F.struct(template("text"), F.lit(1)), F.struct(template("text", names=False), F.lit(0))))
-    items = items.select("item", words(F.col("text")).alias("raw"), F.explode(forms).alias("form"))
+        F.struct(template("text"), F.lit(1)), F.struct(template("text", None), F.lit(0)), F.struct(template("text", ALL_NAMES), F.lit(2))))
+    items = items.select("item", raw_words(F.col("text")).alias("raw"), F.explode(forms).alias("form"))
     items = items.select("item", "raw", F.col("form.col2").alias("form"), words(F.col("form.col1")).alias("tokens"))
     items = items.select("item", "form", "raw", "tokens", F.posexplode(window_hashes(F.col("tokens"), window)).alias("item_at", "hash"))
     part = lambda c, at: F.slice(c, F.col(at) + 1, window)
-    items = staged(items.select("item", "form", "item_at", "hash", part("raw", "item_at").alias("item_raw"),
-                                part("tokens", "item_at").alias("item_tokens")), "benchmark-windows")
+    items = items.select("item", "form", "item_at", "hash", part("raw", "item_at").alias("item_raw"), part("tokens", "item_at").alias("item_tokens"))
+    telling = (F.col("form") < 2) | F.exists("item_tokens", lambda w: ~w.isin(NUMBER, NAME, UNIT))
+    items = staged(items.withColumn("hash", F.when(telling, F.col("hash"))), "benchmark-windows")
     sizes = items.groupBy("item", "form").agg(F.countDistinct("item_at").alias("windows"))
     items = items.join(F.broadcast(sizes), ["item", "form"])
 
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).cast("string").alias("text")).where("id is not null")
     # First the documents that share any window; only they are looked at closely.
-    hashes = docs.select("id", words(template(F.col("text"))).alias("tokens"))
+    # One template is enough for that: it differs from the other only where a sentence begins.
+    hashes = docs.select("id", words(template(F.col("text"), ALL_NAMES)).alias("tokens"))
     hashes = hashes.select("id", F.explode(window_hashes(F.col("tokens"), window)).alias("hash"))
     near = staged(hashes.join(items.select("hash").distinct(), "hash", "left_semi").select("id").distinct(), "leak-candidates")
     close = docs.join(near, "id", "left_semi")
-    close = close.select("id", words(F.col("text")).alias("raw"), words(template(F.col("text"))).alias("tokens"))
+    forms = F.explode(F.array_distinct(F.array(template("text"), template("text", ALL_NAMES)))).alias("form")
+    close = close.select("id", raw_words(F.col("text")).alias("raw"), forms).select("id", "raw", words(F.col("form")).alias("tokens"))
     place = F.posexplode(window_hashes(F.col("tokens"), window)).alias("at", "hash")
     close = close.select("id", "raw", place).select("id", "at", "hash", part("raw", "at").alias("raw"))
     hits = close.join(items, "hash")
