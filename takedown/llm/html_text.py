@@ -38,7 +38,8 @@ LAYOUT_WORDS = frozenset("has layout no page with without wrapper".split())
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|title|iframe|object|svg|math|video|audio|canvas)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?:svg|math)(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+    |<(?P<raw>script|style|noscript|template|textarea|title|iframe|object|svg|math|video|audio|canvas)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/][^>]*+>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
