@@ -57,7 +57,8 @@ class Block(NamedTuple):
 
 
 def _hint(tag: str, attributes: str, outer: int) -> int:
-    """1 inside content, -1 inside boilerplate, 0 unknown; boilerplate lasts."""
+    """2 inside article or main, 1 inside other content, -1 inside boilerplate,
+    0 unknown; boilerplate lasts."""
     if outer < 0 or tag in BOILERPLATE_TAGS:
         return -1
     names = {w.lower() for value in NAMES.findall(attributes) for w in WORDS.findall(value)} if "=" in attributes else ()
@@ -67,7 +68,7 @@ def _hint(tag: str, attributes: str, outer: int) -> int:
             return -1
     if (tag == "header" or "header" in names) and not content and outer <= 0:
         return -1
-    return 1 if content else outer
+    return 2 if tag in CONTENT_TAGS else max(outer, int(content))
 
 
 def blocks(html: str) -> list[Block]:
@@ -129,7 +130,8 @@ def evidence(block: Block) -> float:
     if block.hint < 0:
         return -6.0
     size, links = len(block.text), block.linked / len(block.text)
-    score = 4.0 * block.hint + min(size, 200) / 80 - 4 * links - 0.8
+    # Articles list sources and further titles as links.
+    score = 4.0 * min(block.hint, 1) + min(size, 200) / 80 - (2.5 if block.hint > 1 else 4) * links - 0.8
     score += 0.5 * (block.tag in ("p", "pre", "blockquote")) + 0.6 * (block.tag in HEADINGS) - 0.5 * (block.tag == "li")
     return score + 0.4 * (block.text[-1] in ".!?:;\"'")
 
