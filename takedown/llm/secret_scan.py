@@ -1,6 +1,7 @@
 """Secret scans with a random forest that removes false findings.
 
-Long runs of key characters that hold a digit are candidates.  Each is
+Long runs of key characters are candidates, and so is whatever is assigned to a
+word such as ``password``, of any length and with any signs.  Each is
 described by its length, its characters and how often they change kind, the
 share of it that dictionary words cover, signs of a path, and the words beside
 it.  A random forest trained on labelled findings decides which of them are
@@ -20,7 +21,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,64}[0-9])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
 # Words that show up inside identifiers, addresses and placeholders, but hardly in keys.
 DICTIONARY = (
     "about admin api app archive article assets backup blog build cache cdn change changeme client code com commit config "
@@ -33,9 +33,14 @@ DICTIONARY = (
 # Words before a value that speak for a secret, and for something else.
 SECRET_WORDS = "token secret password passwd pwd apikey api_key access_key private_key auth authorization bearer credential credentials client_secret key"
 OTHER_WORDS = "sha sha1 sha256 md5 checksum digest hash commit revision version build id uuid isbn card account phone order invoice file image href src url see"
+# A value in quotes, or up to a space, a quote or the next assignment, after a secret word and a sign between them.
+ASSIGNED = (
+    rf"""(?<=[=:>]["' ]{{0,3}})(?<=(?<![A-Za-z0-9])(?i:{'|'.join(SECRET_WORDS.split())})["']? {{0,3}}[=:]{{1,2}}>? {{0,2}}["']?)"""
+    r"""(?:(?<=")[^"\n]{4,128}(?=")|(?<=')[^'\n]{4,128}(?=')|(?![=:> ])(?:(?![&,;]\w+=)[^\s"'<>]){3,}(?![&,;]\w+=)[^\s"'<>.,;:)\]}])""")
+CANDIDATE = ASSIGNED + r"|(?<![A-Za-z0-9+/_.\-])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
 MASK = "[secret]"
 
-FEATURES = ["size", "changes", "digits", "capitals", "marks", "variety", "covered", "path", "dots", "assigned", "secret_word", "other_word"]
+FEATURES = ["size", "changes", "digits", "capitals", "marks", "spaces", "variety", "covered", "path", "dots", "assigned", "secret_word", "other_word"]
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -64,12 +69,12 @@ def describe(found: DataFrame) -> DataFrame:
     value, before = F.col("value"), F.col("before")
     size = F.length(value).cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
-    kinds = F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0"), "+/_=.-", "------")
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[^A-Za-z0-9]", "-"), "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0")
     near = F.right(before, F.lit(32))
     return found.withColumns({
         "size": size,
         "changes": F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) / size,
-        "digits": share("[0-9]"), "capitals": share("[A-Z]"), "marks": share(r"[+/_=.\-]"),
+        "digits": share("[0-9]"), "capitals": share("[A-Z]"), "marks": share("[^A-Za-z0-9]"), "spaces": share(" "),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(size, F.lit(32.0)),
         "covered": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / size,
         "path": (F.regexp_count(value, F.lit("/")) + 2 * before.rlike(r"(?:://|[/@\\])\S*$").cast("int")).cast("double"),
@@ -79,7 +84,7 @@ def describe(found: DataFrame) -> DataFrame:
     })
 
 
-def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     """Generated findings, half of them secrets: ``value, before, after,
     is_secret``.  The values are hashes of row numbers, not real credentials."""
     n, digest = F.col("id"), F.sha2(F.col("id").cast("string"), 512)
@@ -100,7 +105,24 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     plain = pick(11, "the ", "of and ", "in ", "| ", "that is. ")
     other_before = F.when(other.rlike("^[0-9a-f]{40,}$"), F.concat(plain, pick(12, *OTHER_WORDS.split()), pick(13, " ", ": ", "="))).otherwise(
         F.concat(plain, pick(14, "", "", "see ", "https://", "id ", "a@", "file: ", "token = ", "key: ")))
-    is_secret = n % 2 == 0
+    # Keys without digits, and passwords: short, with signs, or made of a word and a number.
+    letters, part = F.regexp_replace(F.translate(coded, "0123456789", "QwErTyUiOp"), "[+/=]", "z"), lambda at, size: F.substring(coded, at, size)
+    sign = lambda salt: pick(salt, *"!@#$%^&*?-_+")
+    bare = F.left(letters, pick(15, 20, 24, 32, 40))
+    password = pick(16, F.concat(part(1, 4), sign(17), part(9, 5)), F.concat(part(1, 3), sign(18), part(9, 4), sign(19), part(20, 3)), F.left(coded, F.lit(10)),
+                    F.concat(word, F.left(digits, F.lit(4)), sign(20)), F.concat(F.initcap(word), sign(21), F.left(digits, F.lit(3))), F.left(digest, F.lit(12)), F.left(letters, F.lit(12)))
+    # Long names and paths without digits, and what else is assigned to such words: plain words, calls and placeholders.
+    second, third = pick(22, *DICTIONARY[::3], "river", "number", "window", "garden"), pick(23, *DICTIONARY[::4], "manager", "against", "mountain", "history")
+    name = pick(24, F.concat(word, F.initcap(second), F.initcap(third), F.lit("Handler")), F.concat_ws("_", word, second, third, F.lit("name")), F.concat_ws("/", word, second, third, F.lit("index")),
+                F.concat_ws("-", word, second, third, F.lit("of")), F.concat(F.lit("get"), F.initcap(word), F.initcap(second), F.lit("By"), F.initcap(third)), F.concat(F.lower(second), F.initcap(word), F.lit("ToNewList")),
+                F.concat(F.upper(F.left(letters, F.lit(16))), pick(30, ".", "", "-")), F.lit("internationalization"), F.lit("misunderstandings"), F.lit("----------------------"), F.lit("...................."), F.concat_ws(".", F.lit("www"), second, third, F.lit("com")))
+    value = pick(25, word, second, third, F.lit("required"), F.lit("string"), F.lit("none"), F.lit("null"), F.lit("true"), F.lit("Bearer"), F.lit("********"), F.concat(F.lit("${"), F.upper(word), F.lit("}")),
+                 F.concat(F.lit("get_"), word, F.lit("()")), F.concat(F.lit("your_"), word), F.concat_ws(" ", F.lit("the"), second, F.lit("of"), third), F.concat_ws(".", word, second))
+    assigned = F.concat(pick(26, "and then ", "", "the of "), pick(27, keys, F.initcap(keys)), pick(28, ' = "', "=", ": ", "='"))
+    kind, is_secret = F.floor(n / 2) % 4, n % 2 == 0
+    secret, secret_before = F.when(kind == 0, bare).when(kind == 1, password).otherwise(secret), F.when(kind == 1, assigned).when(
+        (kind == 0) & (F.floor(n / 8) % 2 == 0), pick(29, "the ", "and ", "", "| ")).otherwise(secret_before)
+    other, other_before = F.when(kind == 0, name).when(kind == 1, value).otherwise(other), F.when(kind == 1, assigned).otherwise(other_before)
     rows = spark.range(0, rows, 1, 1)
     return rows.select(F.when(is_secret, secret).otherwise(other).alias("value"), F.when(is_secret, secret_before).otherwise(other_before).alias("before"),
                        F.lit(" ").alias("after"), is_secret.cast("double").alias("is_secret"))
