@@ -117,4 +117,6 @@ def find_leaks(
         F.countDistinct("item_at").alias("found"), F.max(changed).alias("changed"))
     found = found.withColumn("similarity", F.col("found") / F.col("windows"))
     found = found.where(F.col("similarity") >= similarity).groupBy("id", "item")
-    return found.agg(F.max("similarity").alias("similarity"), F.min("changed").alias("changed"))
+    # The closest copy tells whether values were exchanged; among equals, one without changes.
+    best = found.agg(F.max(F.struct("similarity", (~F.col("changed")).alias("same"))).alias("best"))
+    return best.select("id", "item", "best.similarity", (~F.col("best.same")).alias("changed"))
