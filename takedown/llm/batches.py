@@ -7,6 +7,7 @@ from typing import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def groups(column: pa.Array, chars: int = 1_000_000) -> Iterator[list]:
@@ -39,3 +40,27 @@ def append_column(df: DataFrame, source: str, name: str, kind: str, make: Callab
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(convert(group), to)], [*part.schema.names, name])
 
     return df.mapInArrow(run, T.StructType([*df.schema, T.StructField(name, T.StringType() if kind == "string" else T.BinaryType())]))
+
+
+def append_columns(df: DataFrame, inputs: list[str], added: str, convert: Callable[..., dict]) -> DataFrame:
+    """Append the columns of the schema ``added``, which ``convert`` makes from
+    a row's ``inputs``; the first input is the long one.  Columns of those names
+    are replaced."""
+    fields = T.StructType.fromDDL(added)
+    df = df.drop(*(set(fields.names) - set(inputs)))
+    kept = [f for f in df.schema if f.name not in fields.names]
+    schema, arrow = T.StructType([*kept, *fields]), to_arrow_schema(fields)
+    at = [df.columns.index(name) for name in inputs]
+    kept = [df.columns.index(f.name) for f in kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in groups(batch.column(at[0])):
+                part = batch.slice(start, len(texts))
+                start += len(texts)
+                rows = zip(texts, *(part.column(i).to_pylist() for i in at[1:]))
+                new = pa.RecordBatch.from_pylist([convert(*row) for row in rows], arrow)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), *new.columns], schema.names)
+
+    return df.mapInArrow(run, schema)

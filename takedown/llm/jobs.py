@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown.llm import ann, bpe, decontaminate, html_text, langid, lm_score, secret_scan, simhash, warc
+from takedown.llm import ann, bpe, decontaminate, fill_in_middle, html_text, langid, license_scan, lm_score, secret_scan, simhash, warc
 from takedown.session import new_work_path
 from takedown.sources.tables import read_table
 
@@ -89,3 +89,25 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scores = lm_score.score_documents(docs, "doc_id", "text", docs.where(~_held_out(7, 2)))
     return scores.withColumnRenamed("id", "doc_id").withColumn("held_out", _held_out(7, 2))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle example, with checksums of the
+    example and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    examples = fill_in_middle.make_examples(docs, "doc_id", "text").drop("text")
+    return fill_in_middle.restore(examples).drop("output", "restored")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that documents name or quote; ``score`` is 1 where one is
+    named, else the largest share of a license notice found in a text block."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = license_scan.scan(docs, "text")
+    named, quoted = F.col("named.label"), F.transform(F.filter("blocks", lambda b: b["best"]), lambda b: b["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.at").alias("first_word"), F.array_max("named.at").alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, quoted)).alias("labels"),
+        F.when(F.size("named") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.share"), F.lit(0.0))).alias("score"))
