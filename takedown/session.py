@@ -67,12 +67,6 @@ def discard(spark: SparkSession, path: str) -> None:
     _made.remove(path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the shared folder with the SparkContext for ``checkpoint()``."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def staged(df, name: str):
     """Write ``df`` once to a fresh folder below the shared folder and return
     the table read back: later branches reuse it instead of recomputing it,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown.schema import CSV_HEADERS, CSV_SCHEMA, MATCH_COLUMNS
-from takedown.session import ensure_checkpoint_dir
+from takedown.sources.csv_ranges import read_quoted_csv
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -29,17 +29,14 @@ WRITE_OPTIONS = {
 # a marker no real field holds; with the default '' both would become null.
 NULL_MARKER = "\u0000null\u0000"
 
-READ_OPTIONS = {
-    "header": "true",
+FIELD_OPTIONS = {
     "nullValue": NULL_MARKER,
     "emptyValue": "",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
-    "enforceSchema": "false",
     "encoding": "UTF-8",
 }
 
@@ -110,18 +107,11 @@ def write_team_season_csv(matches: DataFrame, path: str) -> DataFrame:
     return matches.groupBy("wrestler_school", "season").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The 13 match columns from headered CSV files, with declared types."""
-    df = spark.read.schema(CSV_SCHEMA).options(**READ_OPTIONS).csv(path)
-    return df.select(*[F.col(f"`{h}`").alias(c) for c, h in zip(MATCH_COLUMNS, CSV_HEADERS)])
-
-
 def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered match CSV -> 14-column match table with a unique ``seq``.
 
-    ``seq`` is assigned once and the result is checkpointed to the shared
-    folder, so every later use (including self-joins) sees the same keys.
+    ``seq`` is assigned once and stored below the shared folder with the rows, so
+    every later use (including self-joins) sees the same keys.
     """
-    ensure_checkpoint_dir(spark)
-    rows = read_csv_rows(spark, path).withColumn("seq", F.monotonically_increasing_id())
-    return rows.select("seq", *MATCH_COLUMNS).checkpoint(eager=True)
+    rows = read_quoted_csv(spark, path, CSV_SCHEMA, FIELD_OPTIONS)
+    return rows.select("seq", *[F.col(f"`{h}`").alias(c) for c, h in zip(MATCH_COLUMNS, CSV_HEADERS)])

@@ -42,7 +42,7 @@ def test_season_csv_replaces_only_written_seasons(spark):
     got = {r["season"]: r["rows"] for r in csv_io.write_season_csv(df, path).collect()}
     assert got == {2024: 2, 2025: 1}
     csv_io.write_season_csv(df.where("season = 2025"), path)
-    assert _multiset(csv_io.read_csv_rows(spark, path)) == _multiset(df)
+    assert _multiset(csv_io.read_matches_csv(spark, path)) == _multiset(df)
 
 
 def test_team_season_csv(spark):
@@ -50,7 +50,7 @@ def test_team_season_csv(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "team")
     got = {(r["wrestler_school"], r["season"]): r["rows"] for r in csv_io.write_team_season_csv(df, path).collect()}
     assert got == {("Nc State", 2024): 2, ("South State", 2025): 1}
-    assert _multiset(csv_io.read_csv_rows(spark, path)) == _multiset(df)
+    assert _multiset(csv_io.read_matches_csv(spark, path)) == _multiset(df)
 
 
 def test_empty_input_writes_nothing(spark):

@@ -124,7 +124,7 @@ def test_exports_read_back(spark, sf001, tmp_path):
         path = str(tmp_path / writer.__name__)
         counts = writer(m, path)
         assert counts.agg(F.sum("rows")).first()[0] == m.count()
-        back = csv_io.read_csv_rows(spark, path)
+        back = csv_io.read_matches_csv(spark, path).select(*MATCH_COLUMNS)
         assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
