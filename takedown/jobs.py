@@ -512,18 +512,19 @@ def _collection_tables(spark, tables_dir):
     result = collection.collect_from_records(
         pages, stored, read_former_teams(spark, tables_dir), read_team_activity(spark, tables_dir)
     )
-    result.matches.write.parquet(f"{base}/matches")
+    csv_io.in_unit_order(result.matches).write.parquet(f"{base}/matches")
     result.rejects.write.parquet(f"{base}/rejects")
     return spark.read.parquet(f"{base}/matches"), spark.read.parquet(f"{base}/rejects"), base
 
 
 def build_match_table(spark, tables_dir):
     """The full collection run; also writes the reject table and the three
-    CSV layouts beside the match table."""
+    CSV layouts beside the match table.  The match table is stored in the order
+    of the layouts, so writing them moves no rows."""
     matches, _, base = _collection_tables(spark, tables_dir)
     csv_io.write_all_csv(matches, f"{base}/csv/all")
-    csv_io.write_season_csv(matches, f"{base}/csv/by_season")
-    csv_io.write_team_season_csv(matches, f"{base}/csv/by_team_season")
+    csv_io.write_season_csv(matches, f"{base}/csv/by_season", ordered=True)
+    csv_io.write_team_season_csv(matches, f"{base}/csv/by_team_season", ordered=True)
     return matches.select("seq", *MATCH_COLUMNS)
 
 

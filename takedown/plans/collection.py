@@ -23,8 +23,9 @@ from takedown.operators.extract import (
     split_rejects,
 )
 from takedown.schema import FIRST_SEASON, LAST_SEASON, MATCH_COLUMNS
+from takedown.session import staged
 from takedown.sources.html_extract import extract_page_records
-from takedown.sources.pages import classify_pages, latest_fetch_ids
+from takedown.sources.pages import classify_pages, latest_fetch_ids, superseded_ids
 
 
 @dataclass
@@ -44,9 +45,9 @@ def pages_in_use(site_pages: DataFrame) -> DataFrame:
 
 def records_in_use(site_pages: DataFrame, *kinds: str) -> tuple[DataFrame, DataFrame]:
     """(pages in use, their parsed records), of all kinds of pages unless
-    some are named.  Superseded fetches are dropped before parsing."""
-    latest = classify_pages(site_pages).join(latest_fetch_ids(site_pages), "page_id", "left_semi")
-    return pages_in_use(site_pages), extract_page_records(latest, *([kinds] if kinds else []))
+    some are named."""
+    superseded = staged(superseded_ids(site_pages), "superseded")
+    return pages_in_use(site_pages), extract_page_records(classify_pages(site_pages), *([kinds] if kinds else []), superseded=superseded)
 
 
 def active_from_records(records: DataFrame, former_teams: DataFrame, team_activity: DataFrame,

@@ -43,14 +43,14 @@ FIELD_OPTIONS = {
 # Partition folders use copies of the keys, so the files keep all 13 columns.
 PART_SEASON = "part_season"
 PART_SCHOOL = "part_school"
-PART_SEASON_SRC = "season"
 
 
-def _by_unit(matches: DataFrame, *keys: str) -> DataFrame:
-    """Range-partition rows by the unit keys and then ``seq``: small units
-    stay whole in one writer task (one file each), while a unit holding a
-    large share of the rows is split across several tasks."""
-    return matches.repartitionByRange(*keys, "seq")
+def in_unit_order(matches: DataFrame) -> DataFrame:
+    """Rows in ranges of season, school and ``seq``: one order that keeps the
+    units of both partitioned layouts together.  Small units stay whole in one
+    writer task (one file each), while a unit holding a large share of the rows
+    is split across several tasks."""
+    return matches.repartitionByRange("season", "wrestler_school", "seq")
 
 
 def _headed(df: DataFrame) -> DataFrame:
@@ -68,10 +68,12 @@ def write_all_csv(matches: DataFrame, path: str) -> DataFrame:
     return counts
 
 
-def write_season_csv(matches: DataFrame, path: str) -> DataFrame:
-    """One folder per season; returns (season, rows) per written season."""
+def write_season_csv(matches: DataFrame, path: str, ordered: bool = False) -> DataFrame:
+    """One folder per season; returns (season, rows) per written season.
+
+    ``ordered`` rows already lie in unit order and are written as they are."""
     out = (
-        _by_unit(matches, PART_SEASON_SRC)
+        (matches if ordered else in_unit_order(matches))
         .select(*MATCH_COLUMNS)
         .transform(_headed)
         .withColumn(PART_SEASON, F.col("Season"))
@@ -87,10 +89,10 @@ def write_season_csv(matches: DataFrame, path: str) -> DataFrame:
     return matches.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_team_season_csv(matches: DataFrame, path: str) -> DataFrame:
+def write_team_season_csv(matches: DataFrame, path: str, ordered: bool = False) -> DataFrame:
     """One folder per (wrestler_school, season); returns the row counts."""
     out = (
-        _by_unit(matches, "wrestler_school", PART_SEASON_SRC)
+        (matches if ordered else in_unit_order(matches))
         .select(*MATCH_COLUMNS)
         .transform(_headed)
         .withColumn(PART_SCHOOL, F.col("Wrestler School"))

@@ -16,23 +16,12 @@ def latest_fetch_ids(pages: DataFrame) -> DataFrame:
     """(page_id) of the latest fetch of every URL, found from the narrow key
     columns only, so page bodies never cross the network to pick them."""
     keys = pages.select("url", "fetched_at", "page_id")
-    return keys.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")).select(
-        "page_id"
-    )
-
+    return keys.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")).select("page_id")
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Keep one row per URL: the fetch with the largest ``fetched_at``, then
-    the largest ``page_id``.
 
-    ``max_by`` is combined map-side, so a URL fetched many times is reduced
-    before the shuffle.
-    """
-    cols = pages.columns
-    picked = pages.groupBy("url").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("p")
-    )
-    return picked.select("p.*")
+def superseded_ids(pages: DataFrame) -> DataFrame:
+    """(page_id) of all fetches but the latest of every URL."""
+    return pages.select("page_id").join(latest_fetch_ids(pages), "page_id", "left_anti")
 
 
 def url_path(url: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from takedown.schema import TABLE_SCHEMAS
 
@@ -13,19 +12,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table.
-
-    Known tables are projected onto their declared schema (names, order and
-    types), so a file written with slightly different physical types still
-    yields the same columns.  The projection is a plain ``select`` that
-    Catalyst folds into the scan, so filters and column pruning still reach
-    the Parquet reader.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Read one stored table, with its declared schema if it has one."""
     schema = TABLE_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from takedown.operators import extract
-from takedown.plans.collection import build_match_table, pages_in_use
+from takedown.plans.collection import build_match_table, pages_in_use, records_in_use
 from takedown.schema import MATCH_COLUMNS, SITE_PAGE_SCHEMA, TEAM_ACTIVITY_SCHEMA, TEAM_SCHEMA
+from takedown.sources import html_extract
 from takedown.sources.html_extract import extract_page_records
 from takedown.sources.pages import classify_pages
 
@@ -144,10 +145,28 @@ def test_rows_of_unrostered_seasons_are_no_rejects(records, pages):
 
 def test_other_kinds_of_pages_are_not_parsed(pages):
     plan = extract_page_records(classify_pages(pages), ["roster"])._jdf.queryExecution().optimizedPlan().toString()
-    assert "MapInPandas" in plan and plan.index("MapInPandas") < plan.index("Repartition")
+    assert "MapInPandas" in plan and plan.index("MapInPandas") < plan.index("Filter")
     assert {r.kind for r in extract_page_records(classify_pages(pages), ["roster"]).select("kind").collect()} == {"roster"}
 
 
+def test_pages_are_parsed_where_they_lie(spark, pages, records, tmp_path, monkeypatch):
+    """Page bodies reach the parser without an exchange, whether superseded
+    fetches are left out before parsing or after it."""
+    copies = pages.crossJoin(spark.range(5)).withColumn("page_id", F.col("page_id") + 100 * F.col("id"))
+    copies = copies.withColumn("url", F.concat("url", F.lit("?copy="), F.col("id").cast("string"))).drop("id")
+    copies.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "pages"))
+    stored = spark.read.schema(SITE_PAGE_SCHEMA).parquet(str(tmp_path / "pages"))
+    monkeypatch.setattr(html_extract, "RECORDS_HELD", 2)
+    want = sorted(str(r[1:]) for r in records.where("page_id <> 6").collect() for _ in range(5))
+    for most in (1_000_000, 0):
+        monkeypatch.setattr(html_extract, "MOST_IDS_SENT", most)
+        _, found = records_in_use(stored)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        below = plan[plan.index("MapInPandas") :]
+        assert "Exchange" not in below[: below.index("FileScan")]
+        assert sorted(str(r[1:]) for r in found.select(records.columns).collect()) == want
+
+
 def test_page_order_holds_across_teams(spark):
     row = ("02/01", "Open", "174", "W", "DEC", "6-1", "Al Roe", 52, "South", "Sam Doe", 41)
     rows = [(9, 4, 0, 2024, *row, "North"), (2, 4, 1, 2023, *row, "West")]
