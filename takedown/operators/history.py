@@ -9,7 +9,9 @@ Work is split so that no task ever holds a whole career of rows:
 
 * rows -> one summary row per (wrestler, day): counts, the trailing win and
   loss runs at the end of the day, the day's last ten rows, and moments of
-  the win positions within the day (aggregations, combined map-side);
+  the win positions within the day.  A day is first summarised in parts by
+  ranges of ``seq``, so even a day that holds a third of all rows is spread
+  over many tasks, and its parts are then combined in order;
 * windows over the summaries, partitioned by wrestler and ordered by day.
   Their partitions hold one row per match day, bounded by the calendar,
   however many rows a wrestler has;
@@ -59,18 +61,39 @@ def is_bonus(result_type: Column, bonus_types=BONUS_TYPES) -> Column:
     return F.coalesce(result_type.isin(*bonus_types).cast("int"), F.lit(0))
 
 
+# A day's rows are split at so many evenly spread values of seq.
+SEQ_RANGES = 128
+
+
+def seq_range(rows: DataFrame) -> Column:
+    """The number of the range that ``seq`` lies in, of ranges that hold about
+    as many rows each."""
+    cuts = [i / SEQ_RANGES for i in range(1, SEQ_RANGES)]
+    bounds = sorted(set(rows.agg(F.percentile_approx("seq", cuts, 10 * SEQ_RANGES)).first()[0] or []))
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        mid = (low + high) // 2
+        return F.when(F.col("seq") < bounds[mid], search(low, mid)).otherwise(search(mid + 1, high))
+
+    return search(0, len(bounds))
+
+
 def timeline(prepared: DataFrame, bonus_types=BONUS_TYPES) -> DataFrame:
     """Prepared rows plus ``day`` (days since epoch), ``win``, ``loss`` and
-    ``bonus`` flags, ``p``, the 1-based position among the wrestler's bouts
-    of that day in seq order, and ``later``, how many of that day follow."""
-    within_day = Window.partitionBy(WID, "day").orderBy("seq")
+    ``bonus`` flags, ``part``, the range of ``seq`` within the day, ``p``, the
+    1-based position among the wrestler's bouts of that part in seq order, and
+    ``later``, how many of that part follow."""
+    part = [WID, "day", "part"]
     return (
         prepared.withColumn("day", F.unix_date("match_date"))
+        .withColumn("part", seq_range(prepared))
         .withColumn("win", is_win(F.col("result")))
         .withColumn("loss", is_loss(F.col("result")))
         .withColumn("bonus", is_bonus(F.col("result_type"), bonus_types))
-        .withColumn("p", F.row_number().over(within_day))
-        .withColumn("later", F.count(F.lit(1)).over(Window.partitionBy(WID, "day")) - F.col("p"))
+        .withColumn("p", F.row_number().over(Window.partitionBy(*part).orderBy("seq")))
+        .withColumn("later", F.count(F.lit(1)).over(Window.partitionBy(*part)) - F.col("p"))
     )
 
 
@@ -109,31 +132,78 @@ def weighted_rate_expr(n: Column, power_sums: list[Column], wins: Column) -> Col
     )
 
 
-def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFrame:
-    """One row per (wrestler, day) with the day's own aggregates.
+def shifted_moments(n: str, m: str, terms: int = WEIGHT_SERIES_TERMS) -> list[Column]:
+    """Power sums of positions that move up by N rows:
+    sum of (N + q)^k = sum_j C(k, j) N^(k-j) m_j, from the columns ``n0``,
+    ``n1``... with the powers of N and ``m0``, ``m1``... with the sums."""
+    return [
+        sum((F.lit(float(math.comb(k, j))) * F.col(f"{n}{k - j}") * F.col(f"{m}{j}") for j in range(k + 1)), F.lit(0.0))
+        for k in range(terms)
+    ]
 
-    ``extra_days`` (wrestler_id, day) adds empty days, so that values going
-    into a day without bouts (a cut-off date) can be read off them.
-    """
-    terms = WEIGHT_SERIES_TERMS
+
+def _powers(of: str, name: str) -> list[Column]:
+    return [F.pow(F.col(of).cast("double"), F.lit(float(k))).alias(f"{name}{k}") for k in range(WEIGHT_SERIES_TERMS)]
+
+
+def part_summaries(tl: DataFrame) -> DataFrame:
+    """One row per (wrestler, day, part) with the part's own aggregates."""
     q = (F.col("p") - 1).cast("double")
-    # Only the day's last rows are collected, however many there are.
+    # Only the last rows are collected, however many there are.
     last_rows = F.when(F.col("later") < TAIL_ROWS, F.struct("p", "win", "bonus", F.col(OID).alias("opp")))
-    days = tl.groupBy(WID, "day").agg(
+    run = lambda kind: F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col(kind) == 0, F.col("p"))), F.lit(0))
+    return tl.groupBy(WID, "day", "part").agg(
         F.min("season").alias("season"),
-        F.count(F.lit(1)).alias("n_day"),
-        F.sum("win").alias("wins_day"),
-        F.sum("bonus").alias("bonus_day"),
-        F.sum(F.col("bonus") * F.col("win")).alias("bonus_wins_day"),
-        (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("win") == 0, F.col("p"))), F.lit(0))).alias("trail_w"),
-        (F.count(F.lit(1)) - F.coalesce(F.max(F.when(F.col("loss") == 0, F.col("p"))), F.lit(0))).alias("trail_l"),
+        F.count(F.lit(1)).alias("n_part"),
+        F.sum("win").alias("wins"),
+        F.sum("bonus").alias("bonus"),
+        F.sum(F.col("bonus") * F.col("win")).alias("bonus_wins"),
+        run("win").alias("run_w"),
+        run("loss").alias("run_l"),
         F.array_sort(F.collect_list(last_rows)).alias("tail"),
-        *[F.sum(F.col("win") * F.pow(q, F.lit(float(j)))).alias(f"m{j}") for j in range(terms)],
+        *[F.sum(F.col("win") * F.pow(q, F.lit(float(j)))).alias(f"m{j}") for j in range(WEIGHT_SERIES_TERMS)],
+    )
+
+
+def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFrame:
+    """One row per (wrestler, day) with the day's own aggregates, combined
+    from its parts in order.
+
+    ``extra_days`` (wrestler_id, day) adds at most one empty day per wrestler,
+    so that values going into a day without bouts (a cut-off date) can be read
+    off it.
+    """
+    terms = range(WEIGHT_SERIES_TERMS)
+    in_day = Window.partitionBy(WID, "day").orderBy("part")
+    # Dealt out by wrestler once, for this window and those over days.
+    parts = part_summaries(tl).repartition(WID).select(
+        "*",
+        F.coalesce(F.sum("n_part").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("n_part").over(in_day.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("after"),
+    ).select("*", *_powers("before", "n"))
+    moved = shifted_moments("n", "m")
+
+    def run(kind: str) -> Column:
+        # The latest part that is not all of one kind ends the run.
+        broken = F.when(F.col(kind) < F.col("n_part"), F.col("part"))
+        return F.coalesce(F.max_by(F.col(kind) + F.col("after"), broken), F.sum("n_part"))
+
+    tails = F.array_sort(F.collect_list(F.when(F.col("after") < TAIL_ROWS, F.struct("part", "tail"))))
+    days = parts.groupBy(WID, "day").agg(
+        F.min("season").alias("season"),
+        F.sum("n_part").alias("n_day"),
+        F.sum("wins").alias("wins_day"),
+        F.sum("bonus").alias("bonus_day"),
+        F.sum("bonus_wins").alias("bonus_wins_day"),
+        run("run_w").alias("trail_w"),
+        run("run_l").alias("trail_l"),
+        _last(F.flatten(F.transform(tails, lambda t: t["tail"])), TAIL_ROWS).alias("tail"),
+        *[F.sum(F.when(F.col("before") == 0, F.col(f"m{k}")).otherwise(moved[k])).alias(f"m{k}") for k in terms],
     )
     if extra_days is not None:
         empty = extra_days.select(WID, "day").join(days.select(WID, "day"), [WID, "day"], "left_anti")
         days = days.unionByName(empty, allowMissingColumns=True).fillna(
-            0, ["n_day", "wins_day", "bonus_day", "bonus_wins_day", "trail_w", "trail_l"] + [f"m{j}" for j in range(terms)]
+            0, ["n_day", "wins_day", "bonus_day", "bonus_wins_day", "trail_w", "trail_l"] + [f"m{j}" for j in terms]
         ).withColumn("tail", F.coalesce("tail", F.array().cast(days.schema["tail"].dataType)))
     return days
 
@@ -156,16 +226,8 @@ def day_features(days: DataFrame) -> DataFrame:
     def hist(col: str) -> Column:
         return F.coalesce(F.sum(col).over(before), F.lit(0))
 
-    # Win positions of the day, shifted by the rows before it:
-    # sum over won rows of (N + q)^k = sum_j C(k, j) N^(k-j) m_j.
-    n_before = F.col("n_hist").cast("double")
-    powers = [F.pow(n_before, F.lit(float(k))).alias(f"n{k}") for k in range(terms)]
-    shifted = []
-    for k in range(terms):
-        s = F.lit(0.0)
-        for j in range(k + 1):
-            s = s + F.lit(float(math.comb(k, j))) * F.col(f"n{k - j}") * F.col(f"m{j}")
-        shifted.append(s.alias(f"s{k}"))
+    # Win positions of the day, shifted by the rows before it.
+    shifted = [s.alias(f"s{k}") for k, s in enumerate(shifted_moments("n", "m"))]
 
     step1 = days.select(
         "*",
@@ -176,10 +238,11 @@ def day_features(days: DataFrame) -> DataFrame:
         F.sum("n_day").over(upto).alias("cum_n"),
         F.sum("wins_day").over(upto).alias("cum_w"),
         F.lag("day").over(d).alias("last_day"),
-        F.flatten(F.collect_list("tail").over(d.rowsBetween(-TAIL_ROWS, -1))).alias("prev_rows"),
-        F.flatten(F.collect_list("tail").over(d.rowsBetween(-4, 0))).alias("rows_upto"),
+        # One day more than needed, as one of them can be an added empty day.
+        F.flatten(F.collect_list("tail").over(d.rowsBetween(-TAIL_ROWS - 1, -1))).alias("prev_rows"),
+        F.flatten(F.collect_list("tail").over(d.rowsBetween(-5, 0))).alias("rows_upto"),
     )
-    step2 = step1.select("*", *powers).select("*", *shifted)
+    step2 = step1.select("*", *_powers("n_hist", "n")).select("*", *shifted)
 
     def streak_end(trail: str) -> Column:
         # The run at the end of the day: the day's own trailing run, plus the
@@ -242,7 +305,7 @@ def head_to_head_features(tl: DataFrame) -> DataFrame:
     pair_days = tl.groupBy(WID, OID, "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("win").alias("w"),
-        F.max_by("win", "p").alias("last_win"),
+        F.max_by("win", "seq").alias("last_win"),
     )
     w = Window.partitionBy(WID, OID).orderBy("day")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -305,38 +368,46 @@ def day_states(days: DataFrame) -> DataFrame:
     return days.select(*STATE_COLUMNS)
 
 
+# Positions of a history that one row of the weighted sums covers.
+BLOCK = 256
+
+
 def history_positions(tl: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows with ``n`` (history size going into the row's day) and ``i``
-    (0-based position of the row in its wrestler's whole history)."""
-    return tl.join(days.select(WID, "day", F.col("n_hist").alias("n")), [WID, "day"]).withColumn(
-        "i", F.col("n") + F.col("p") - 1
-    )
+    """Rows with ``i``, their 0-based position in their wrestler's history."""
+    parts = tl.groupBy(WID, "day", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(WID, "day").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(WID, "day", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    starts = starts.join(days.select(WID, "day", "n_hist"), [WID, "day"])
+    return tl.join(starts, [WID, "day", "part"]).withColumn("i", F.col("n_hist") + F.col("before") + F.col("p") - 1)
 
 
 def weighted_rate_custom(tl: DataFrame, weights: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """(seq, weighted_rate) with caller weights ``(n, i, w)`` by position.
 
     Matches of one day share their history, so each (wrestler, day) is
-    evaluated once: its weights are joined to the wrestler's rows at their
-    positions.  Empty history gives 0.5; missing or zero-sum weights give null.
+    evaluated once.  Both the won positions of a wrestler and the weights of a
+    history size are packed in blocks, so a history of n rows takes n / BLOCK
+    rows.  Empty history gives 0.5; missing or zero-sum weights give null.
     """
     if days is None:
         days = day_features(day_summaries(tl))
-    rows = history_positions(tl, days)
-    positions = rows.select(WID, "i", "win")
-    w = weights.select(F.col("n").cast("bigint"), F.col("i").cast("bigint"), F.col("w").cast("double"))
-    terms = (
+    block, place = lambda i: F.floor(F.col(i) / BLOCK).alias("block"), lambda i: (F.col(i) % BLOCK).cast("int")
+    won = history_positions(tl, days).where("win = 1").groupBy(WID, block("i")).agg(F.collect_list(place("i")).alias("won"))
+    one_each = weights.where("i >= 0 and i < n").groupBy(F.col("n").cast("bigint").alias("n"), F.col("i").cast("bigint").alias("i")).agg(F.sum("w").cast("double").alias("w"))
+    packed = one_each.groupBy("n", block("i")).agg(
+        F.sum("w").alias("total"), F.map_from_entries(F.collect_list(F.struct(place("i"), "w"))).alias("by_place"))
+    packed = packed.select("n", "block", "total", F.transform(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda j: F.col("by_place")[j]).alias("w"))
+    won_weight = F.aggregate("won", F.lit(0.0), lambda total, at: total + F.coalesce(F.get("w", at), F.lit(0.0)))
+    sums = (
         days.select(WID, "day", F.col("n_hist").alias("n"))
-        .where(F.col("n") > 0)
-        .join(w, "n")
-        .join(positions, [WID, "i"])
+        .join(packed, "n")
+        .join(won, [WID, "block"], "left")
         .groupBy(WID, "day")
-        .agg(F.sum(F.col("w") * F.col("win")).alias("num"), F.sum("w").alias("den"))
-    )
-    return rows.select("seq", WID, "day", "n").join(terms, [WID, "day"], "left").select(
-        "seq",
-        F.when(F.col("n") == 0, F.lit(0.5)).when(F.col("den") > 0, F.col("num") / F.col("den")).alias("weighted_rate"),
+        .agg(F.sum(F.coalesce(won_weight, F.lit(0.0))).alias("num"), F.sum("total").alias("den"))
     )
+    by_day = days.select(WID, "day", "n_hist").join(sums, [WID, "day"], "left").select(
+        WID, "day", F.when(F.col("n_hist") == 0, F.lit(0.5)).when(F.col("den") > 0, F.col("num") / F.col("den")).alias("weighted_rate"))
+    return tl.select("seq", WID, "day").join(by_day, [WID, "day"]).select("seq", "weighted_rate")
 
 
 def listed_weights(lists: DataFrame) -> DataFrame:
@@ -357,19 +428,17 @@ def recent_form(prepared: DataFrame, n: int) -> DataFrame:
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    rows = prepared.select(
-        "seq", "wrestler_id", F.col("match_date").alias("day"), F.when(F.col("result") == "W", 1).otherwise(0).alias("w"),
-        F.when(F.col("result_type").isin("FALL", "TF5", "MD"), 1).otherwise(0).alias("b"))
-    key = ["wrestler_id", "day"]
-    earlier = Window.partitionBy("wrestler_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(*key).agg(F.count("*").alias("n"), F.sum("w").alias("w"), F.sum("b").alias("b"))
-    days = days.select(*key, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}0") for c in ("n", "w", "b")])
-    in_day = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    at = rows.select("seq", *key, F.count("*").over(in_day).alias("n"), F.sum("w").over(in_day).alias("w"), F.sum("b").over(in_day).alias("b"))
-    at = at.join(days, key).select(
-        "wrestler_id", (F.col("n0") + F.col("n")).alias("place"), (F.col("w0") + F.col("w")).alias("w1"), (F.col("b0") + F.col("b")).alias("b1"))
-    form = days.withColumn("place", F.col("n0") - n).join(at, ["wrestler_id", "place"], "left")
+    rows = timeline(prepared).select("seq", WID, "day", "part", "win", "bonus")
+    part, totals = [WID, "day", "part"], {"n": F.lit(1), "w": F.col("win"), "b": F.col("bonus")}
+    earlier = Window.partitionBy(WID).orderBy("day", "part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*part).agg(*[F.sum(c).alias(name) for name, c in totals.items()])
+    parts = parts.select(*part, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}0") for name in totals])
+    days = parts.groupBy(WID, "day").agg(*[F.min(f"{name}0").alias(f"{name}0") for name in totals])
+    in_part = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    at = rows.select(*part, *[F.sum(c).over(in_part).alias(name) for name, c in totals.items()]).join(parts, part).select(
+        WID, (F.col("n0") + F.col("n")).alias("place"), (F.col("w0") + F.col("w")).alias("w1"), (F.col("b0") + F.col("b")).alias("b1"))
+    form = days.withColumn("place", F.col("n0") - n).join(at, [WID, "place"], "left")
     count = F.least("n0", F.lit(n))
     share = lambda total, before, empty: F.when(count == 0, F.lit(empty)).otherwise((F.col(total) - F.coalesce(before, F.lit(0))) / count)
-    form = form.select(*key, count.alias("recent_count"), share("w0", "w1", 0.5).alias("recent_win_rate"), share("b0", "b1", 0.0).alias("recent_bonus_rate"))
-    return rows.select("seq", *key).join(form, key).select("seq", "recent_count", "recent_win_rate", "recent_bonus_rate")
+    form = form.select(WID, "day", count.alias("recent_count"), share("w0", "w1", 0.5).alias("recent_win_rate"), share("b0", "b1", 0.0).alias("recent_bonus_rate"))
+    return rows.select("seq", WID, "day").join(form, [WID, "day"]).select("seq", "recent_count", "recent_win_rate", "recent_bonus_rate")

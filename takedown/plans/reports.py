@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takedown.operators.asof import state_before
-from takedown.operators.history import STABLE_DIGITS, WID, day_features, day_states, day_summaries, timeline
+from takedown.operators.history import STABLE_DIGITS, STATE_COLUMNS, WID, day_features, day_summaries, timeline
 from takedown.operators.opponents import with_opponent_form
 from takedown.session import staged
 
@@ -29,6 +29,19 @@ REPORT_COLUMNS = [
     "performance_vs_strong",
 ]
 
+# Columns of the per-day table that make up a wrestler's own form.
+OWN_FORM = {
+    "n_hist": "n_history",
+    "win_streak": "win_streak",
+    "loss_streak": "loss_streak",
+    "career_win_rate": "career_win_rate",
+    "recent_win_rate_5": "recent_win_rate",
+    "recent_bonus_rate": "recent_bonus_rate",
+    "recent_count": "recent_count",
+    "bonus_rate": "bonus_rate",
+    "weighted_recent_performance": "weighted_win_rate",
+}
+
 EMPTY_VALUES = {
     "n_history": 0,
     "win_streak": 0,
@@ -44,31 +57,20 @@ EMPTY_VALUES = {
 }
 
 
-def summarize_at(tl: DataFrame, cutoffs: DataFrame, states: DataFrame, threshold: float = 0.4) -> DataFrame:
+def summarize_at(tl: DataFrame, cutoffs: DataFrame, threshold: float = 0.4) -> DataFrame:
     """One summary row per wrestler with at least one row before its cut-off.
 
-    ``cutoffs`` holds (wrestler_id, cut_day).  Own-form values are read off
-    an empty day added at the cut-off in the per-day table (so they cover
-    exactly the rows before it); the schedule strength rates every history
-    opponent as of the cut-off; the strong-opponent rate uses each
-    opponent's rating before that history row's own day.  Everything is
-    per-day windows or aggregations keyed by wrestler; opponent ratings
-    come from ``states`` of the whole table.
+    ``cutoffs`` holds (wrestler_id, cut_day).  The per-day table is computed
+    once, with an empty day at cut-offs without bouts: values going into the
+    cut-off are a wrestler's own form, states after each day rate opponents.
+    The schedule strength rates every history opponent as of the cut-off; the
+    strong-opponent rate uses each opponent's rating before that history row's
+    own day.
     """
+    at_cutoff = cutoffs.select(WID, F.col("cut_day").alias("day"))
+    states = staged(day_features(day_summaries(tl, at_cutoff)).select(*STATE_COLUMNS, *OWN_FORM), "days")
+    own = states.join(at_cutoff, [WID, "day"]).where("n_hist > 0").select(WID, *[F.col(c).alias(name) for c, name in OWN_FORM.items()])
     history = tl.join(cutoffs, WID).where(F.col("day") < F.col("cut_day"))
-    days = day_features(day_summaries(history, cutoffs.select(WID, F.col("cut_day").alias("day"))))
-    own = days.join(cutoffs.select(WID, F.col("cut_day").alias("day")), [WID, "day"]).select(
-        WID,
-        F.col("n_hist").alias("n_history"),
-        "win_streak",
-        "loss_streak",
-        "career_win_rate",
-        F.col("recent_win_rate_5").alias("recent_win_rate"),
-        "recent_bonus_rate",
-        "recent_count",
-        "bonus_rate",
-        F.col("weighted_recent_performance").alias("weighted_win_rate"),
-    ).where(F.col("n_history") > 0)
 
     probes = history.select(F.col("opponent_id").alias("id"), F.col("cut_day").alias("day"))
     rated = state_before(probes, states, ("cum_n", "cum_w")).select(
@@ -99,13 +101,9 @@ def _finish(summary: DataFrame) -> DataFrame:
     return summary.select(*cols)
 
 
-def _states(tl: DataFrame) -> DataFrame:
-    return staged(day_states(day_features(day_summaries(tl))), "day-states")
-
-
 def _stored_timeline(prepared: DataFrame) -> DataFrame:
     """The timeline's narrow columns, written once for all branches."""
-    cols = ["seq", WID, "opponent_id", "season", "match_date", "day", "win", "loss", "bonus", "p", "later"]
+    cols = ["seq", WID, "opponent_id", "season", "match_date", "day", "win", "loss", "bonus", "part", "p", "later"]
     return staged(timeline(prepared).select(*cols), "timeline")
 
 
@@ -114,7 +112,7 @@ def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
     match day (history = rows strictly before it)."""
     tl = _stored_timeline(prepared)
     wrestlers = tl.groupBy(WID).agg(F.max("day").alias("cut_day"), F.max("match_date").alias("cutoff_date"))
-    summary = summarize_at(tl, wrestlers.select(WID, "cut_day"), _states(tl), threshold)
+    summary = summarize_at(tl, wrestlers.select(WID, "cut_day"), threshold)
     return _finish(wrestlers.join(summary, WID, "left"))
 
 
@@ -123,7 +121,7 @@ def form_as_of(prepared: DataFrame, as_of: dt.date, threshold: float = 0.4) -> D
     tl = _stored_timeline(prepared)
     cut = F.unix_date(F.lit(as_of))
     cutoffs = tl.where(F.col("day") < cut).select(WID).distinct().withColumn("cut_day", cut)
-    summary = summarize_at(tl, cutoffs, _states(tl), threshold)
+    summary = summarize_at(tl, cutoffs, threshold)
     return _finish(summary.withColumn("cutoff_date", F.lit(as_of)))
 
 
