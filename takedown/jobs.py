@@ -278,10 +278,7 @@ def performance_vs_strong_compat(spark, tables_dir, threshold: float = STRONG_TH
 def match_features(spark, tables_dir):
     """Computes the feature table, writes it below the shared folder and
     returns the written table."""
-    path = new_work_path(spark, "match-features")
-    features = _match_features(_prepared(spark, tables_dir), STRONG_THRESHOLD, f"{path}/own-history")
-    features.write.parquet(f"{path}/features")
-    return spark.read.parquet(f"{path}/features")
+    return staged(_match_features(_prepared(spark, tables_dir), STRONG_THRESHOLD), "match-features")
 
 
 def form_report(spark, tables_dir):

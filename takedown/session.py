@@ -67,11 +67,28 @@ def discard(spark: SparkSession, path: str) -> None:
     _made.remove(path)
 
 
-def staged(df, name: str):
-    """Write ``df`` once to a fresh folder below the shared folder and return
-    the table read back: later branches reuse it instead of recomputing it,
-    and its lineage is cut."""
+def staged(df, name: str, under: str | None = None):
+    """Write ``df`` once to a fresh folder below the shared folder (or to a
+    folder ``name`` below ``under``) and return the table read back: later
+    branches reuse it instead of recomputing it, and its lineage is cut."""
     spark = df.sparkSession
-    path = new_work_path(spark, name)
+    path = f"{under}/{name}" if under else new_work_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def staged_by(df, name: str, *keys: str, under: str | None = None):
+    """As :func:`staged`, dealt out and bucketed by ``keys``, so that later joins
+    and aggregations on exactly these keys need no exchange of the table.
+
+    The catalog entry that Spark needs to write buckets is dropped at once; the
+    files stay below the shared folder.
+    """
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex[:12]}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    dealt.format("parquet").option("path", f"{under}/{name}" if under else new_work_path(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    stored.schema  # resolves the table before its entry goes
+    spark.sql(f"DROP TABLE {table}")
+    return stored

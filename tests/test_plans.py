@@ -25,6 +25,24 @@ def test_feature_plan_is_jvm_only(spark, sf001):
         assert spec.strip(), "a window without partition keys"
 
 
+def test_features_reuse_buckets_and_move_wide_rows_once(spark, sf001):
+    """Stored tables are joined by wrestler and day in their buckets, and only
+    the last join reads the descriptive columns."""
+    from takedown.operators.prepare import resolve_dates
+    from takedown.plans.features import match_features
+    from takedown.sources.tables import read_matches
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = match_features(resolve_dates(read_matches(spark, sf001)))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("opponent_school" in line for line in scans) == 1
+    assert sum("Bucketed: true" in line for line in scans) >= 4
+
+
 def test_scan_prunes_columns(spark, sf001):
     plan = _plan(jobs.win_rate(spark, sf001))
     schema = re.search(r"ReadSchema: struct<(.*?)>", plan).group(1)
