@@ -11,11 +11,11 @@ where its parts lie far from each other.
 
 A number is a run of digits, also with separators inside; a unit follows a
 number; a name is a capitalised word after a word in lower case.  As names also
-begin sentences, a second template takes every capitalised word for a name;
-there, windows without any other word do not count.  Case and punctuation do
-not count, so text in capitals matches as well, by the item's words without
-names.  Null and
-empty texts match nothing, nor do items shorter than a window; repeated items
+begin sentences, a second template takes every capitalised word for a name.
+Windows without any other word do not count, so a table of numbers matches no
+item.  Case and punctuation do not count either, so text in capitals matches as
+well, by the item's words without names.  Null and empty texts match nothing, nor
+do items shorter than a window or without any window that counts; repeated items
 count once.  Everything runs as DataFrame expressions.
 """
 
@@ -79,10 +79,11 @@ def find_leaks(
     items = items.select("item", "form", "raw", "tokens", F.posexplode(window_hashes(F.col("tokens"), window)).alias("item_at", "hash"))
     part = lambda c, at: F.slice(c, F.col(at) + 1, window)
     items = items.select("item", "form", "item_at", "hash", part("raw", "item_at").alias("item_raw"), part("tokens", "item_at").alias("item_tokens"))
-    telling = (F.col("form") < 2) | F.exists("item_tokens", lambda w: ~w.isin(NUMBER, NAME, UNIT))
-    items = staged(items.withColumn("hash", F.when(telling, F.col("hash"))), "benchmark-windows")
-    sizes = items.groupBy("item", "form").agg(F.countDistinct("item_at").alias("windows"))
-    items = items.join(F.broadcast(sizes), ["item", "form"])
+    telling = F.exists("item_tokens", lambda w: ~w.isin(NUMBER, NAME, UNIT))
+    items = staged(items.withColumn("telling", telling), "benchmark-windows")
+    sizes = items.groupBy("item", "form").agg(
+        F.countDistinct(F.when(F.col("telling"), F.col("item_at"))).alias("windows"), (F.max("item_at") + window).alias("length"))
+    items = items.where("telling").drop("telling").join(sizes, ["item", "form"])
 
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).cast("string").alias("text")).where("id is not null")
     # First the documents that share any window; only they are looked at closely.
@@ -98,7 +99,7 @@ def find_leaks(
     hits = close.join(items, "hash")
     # Copies begin at least an item's length apart.  Ranges of that length, each half over the next, hold a
     # copy with some words more or less, but never two copies.
-    half = F.floor(2 * (F.col("at") - F.col("item_at")) / (F.col("windows") + (window - 1)))
+    half = F.floor(2 * (F.col("at") - F.col("item_at")) / F.col("length"))
     copies = F.explode(F.array(half, half + 1, F.lit(ANYWHERE))).alias("copy")
 
     # The document's values for every placeholder of a matched window.

@@ -36,14 +36,16 @@ CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 LAYOUT_WORDS = frozenset("has layout no page with without wrapper".split())
 
+# Quotes count only around values, so a stray one does not hide the end of its tag.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?:svg|math)(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+    |<(?:svg|math)(?=[\s/])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+(?<=/)>
     |<(?P<raw>script|style|noscript|template|textarea|title|iframe|object|svg|math|video|audio|canvas)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
-    |<[!?/][^>]*+>""", re.S | re.I | re.X)
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>
+    |<[!?/a-z][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+COPYRIGHT = re.compile(r"(?:(?:©|\(c\)|copyright)\s*){1,2}\d{4}.{0,150}|.{0,150}\ball rights reserved\.?", re.I)
 
 
 class Block(NamedTuple):
@@ -56,19 +58,31 @@ class Block(NamedTuple):
     hint: int
 
 
+def _names_content(value: str) -> bool:
+    """Whether a class such as ``entry-content`` names the text of an article."""
+    parts = ([w.lower() for w in WORDS.findall(name)] for name in value.strip("\"'").split())
+    return any(len(words) > 1 and CONTENT_WORDS.issuperset(words) for words in parts)
+
+
 def _hint(tag: str, attributes: str, outer: int) -> int:
-    """2 inside article or main, 1 inside other content, -1 inside boilerplate,
-    0 unknown; boilerplate lasts."""
-    if outer < 0 or tag in BOILERPLATE_TAGS:
-        return -1
-    names = {w.lower() for value in NAMES.findall(attributes) for w in WORDS.findall(value)} if "=" in attributes else ()
+    """2 inside article or main, 1 inside other content, -1 inside a form, -2
+    inside other boilerplate, 0 unknown.  Boilerplate lasts, but a form can
+    span a whole page and hold its article."""
+    if outer == -2 or tag in BOILERPLATE_TAGS - {"form"}:
+        return -2
+    values = NAMES.findall(attributes) if "=" in attributes else []
+    names = {w.lower() for value in values for w in WORDS.findall(value)}
     content = tag in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(names)
-    if names and tag not in ("html", "body", "main", "article") and not BOILERPLATE_WORDS.isdisjoint(names):
-        if LAYOUT_WORDS.isdisjoint(names):
-            return -1
+    if names and tag not in ("html", "body", "main", "article") and not BOILERPLATE_WORDS.isdisjoint(names - {"form"} if tag == "form" else names):
+        if LAYOUT_WORDS.isdisjoint(names) and not any(map(_names_content, values)):
+            return -2
     if (tag == "header" or "header" in names) and not content and outer <= 0:
+        return -2
+    if tag == "form":
         return -1
-    return 2 if tag in CONTENT_TAGS else max(outer, int(content))
+    if tag in CONTENT_TAGS:
+        return 2
+    return max(outer, 1) if content else outer
 
 
 def blocks(html: str) -> list[Block]:
@@ -127,11 +141,11 @@ def blocks(html: str) -> list[Block]:
 
 def evidence(block: Block) -> float:
     """Positive for content, negative for boilerplate."""
-    if block.hint < 0:
+    if block.hint == -2 or block.hint < 1 and COPYRIGHT.fullmatch(block.text):
         return -6.0
     size, links = len(block.text), block.linked / len(block.text)
     # Articles list sources and further titles as links.
-    score = 4.0 * min(block.hint, 1) + min(size, 200) / 80 - (2.5 if block.hint > 1 else 4) * links - 0.8
+    score = (4.0 if block.hint > 0 else 0.8) * min(block.hint, 1) + min(size, 200) / 80 - (2.5 if block.hint > 1 else 4) * links - 0.8
     score += 0.5 * (block.tag in ("p", "pre", "blockquote")) + 0.6 * (block.tag in HEADINGS) - 0.5 * (block.tag == "li")
     return score + 0.4 * (block.text[-1] in ".!?:;\"'")
 

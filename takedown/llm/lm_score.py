@@ -93,19 +93,20 @@ def shortlist_size(vocabulary: int) -> int:
 
 def fit_network(
     training: DataFrame, id_col: str, text_col: str, look: tuple, model: gru.Weights, tokens: int,
-    rounds: int = 4, task_tokens: int = 250_000,
+    rounds: int = 4, passes: int = 1, task_tokens: int = 250_000,
 ) -> gru.Weights:
     """Train ``model`` on every row of ``training``, which has ``tokens`` tokens.
 
     The rows are dealt to ``rounds`` by their ids.  In each round every task
     starts from the same weights and learns from its own rows, and the results
-    are averaged by their numbers of tokens in a tree.  Texts are read once, or
-    up to eight times where there are few.
+    are averaged by their numbers of tokens in a tree, of which at most 16 reach
+    the driver at once.  Every text is read ``passes`` times, however many there
+    are.
     """
     context = training.sparkSession.sparkContext
-    shared, passes = context.broadcast(look), min(8, max(1, 4_000_000 // max(tokens, 1)))
+    shared, tasks = context.broadcast(look), max(1, tokens // task_tokens)
     rows = training.select(F.pmod(F.xxhash64(id_col), F.lit(rounds)).alias("round"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.coalesce(max(1, tokens // task_tokens))
+    rows, levels = rows.coalesce(tasks), max(2, math.ceil(math.log(tasks, 16)))
     add = lambda a, b: (a[0] + b[0], a[1] + b[1])
     for i in range(rounds):
         given, rate = context.broadcast(tuple(model)), 0.01 * (1 - i / rounds)
@@ -118,7 +119,7 @@ def fit_network(
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([b"".join(x.tobytes() for x in learned)])], ["n", "weights"])
 
         learned = rows.where(F.col("round") == i).select("text").mapInArrow(run, "n long, weights binary").rdd
-        n, total = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, np.float32).astype(float))).treeAggregate((0, 0.0), add, add)
+        n, total = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, np.float32).astype(float))).treeAggregate((0, 0.0), add, add, levels)
         if n:
             parts = np.split((total / n).astype(np.float32), np.cumsum([x.size for x in model])[:-1])
             model = gru.Weights(*(part.reshape(x.shape) for part, x in zip(parts, model)))
@@ -127,14 +128,15 @@ def fit_network(
 
 def score_documents(
     docs: DataFrame, id_col: str, text_col: str, training: DataFrame,
-    frequent: int = 65_536, task_tokens: int = 250_000,
+    frequent: int = 65_536, passes: int = 1, task_tokens: int = 250_000,
 ) -> DataFrame:
     """``(id, n_tokens, n_known, train_tokens, base_score, score)`` for every
     row, learning from all rows of ``training``, which has the same columns.
 
     Scores are log10 probabilities: the base score of smoothed word
     frequencies, the score of the network.  ``frequent`` words are looked up in
-    memory; a training task gets about ``task_tokens`` tokens or more.
+    memory; the network reads every training text ``passes`` times; a training
+    task gets about ``task_tokens`` tokens or more.
     """
     counts = staged(count_words(training, text_col), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -157,7 +159,7 @@ def score_documents(
 
     begin = np.zeros(shortlist + gru.ENDINGS)
     begin[: min(len(seen), shortlist)], begin[shortlist:] = seen[:shortlist], weight
-    model = fit_network(training, id_col, text_col, look, gru.start_weights(begin, class_words), total.n, task_tokens=task_tokens)
+    model = fit_network(training, id_col, text_col, look, gru.start_weights(begin, class_words), total.n, passes=passes, task_tokens=task_tokens)
     shared = docs.sparkSession.sparkContext.broadcast((look, np.log10(weight), tuple(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

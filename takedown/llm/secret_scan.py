@@ -14,6 +14,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -43,21 +45,42 @@ MASK = "[secret]"
 FEATURES = ["size", "changes", "digits", "capitals", "marks", "spaces", "variety", "covered", "path", "dots", "assigned", "secret_word", "other_word"]
 
 
+# Candidates whose places are summed one by one; blocks of them are summed first.
+BLOCK = 128
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums_before(sizes: Column) -> Column:
+    """For every element the sum of those before it."""
+    add = lambda part: F.aggregate(part, F.lit(0), lambda total, n: total + n)
+    of_blocks = lambda s: F.transform(F.sequence(F.lit(0), F.floor(F.size(s) / BLOCK).cast("int")), lambda k: add(F.slice(s, k * BLOCK + 1, F.lit(BLOCK))))
+    starts = lambda sums: F.transform(sums, lambda _, k: add(F.slice(sums, F.lit(1), k)))
+    return _let(sizes, lambda s: _let(_let(of_blocks(s), starts), lambda start: F.transform(
+        s, lambda _, i: F.get(start, F.floor(i / BLOCK).cast("int")) + add(F.slice(s, i - i % BLOCK + 1, i % BLOCK)))))
+
+
+def _split(text: Column) -> list[Column]:
+    """The candidates of a text as ``found``, and what lies around them as ``rest``."""
+    return [F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(text, CANDIDATE).alias("rest")]
+
+
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, at, value, before, after)`` for every candidate of every text;
-    ``at`` is its place, counted in characters from 0."""
+    """``(id, n, at, value, before, after)`` for every candidate of every text;
+    ``n`` is its number in the text and ``at`` its place in characters, both
+    from 0."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.where(F.col("text").rlike(CANDIDATE))
-    rows = rows.select("id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split("text", CANDIDATE).alias("rest"))
+    rows = rows.where(F.col("text").rlike(CANDIDATE)).select("id", *_split(F.col("text")))
     around = F.transform("found", lambda v, i: F.struct(
         F.length(F.get("rest", i)).alias("gap"), v.alias("value"), F.right(F.get("rest", i), F.lit(48)).alias("before"),
         F.left(F.get("rest", i + 1), F.lit(24)).alias("after")))
-    # A running sum of lengths gives the places in one pass.
-    placed = F.aggregate(around, F.struct(F.lit(0).alias("end"), F.array().cast(
-        "array<struct<at:int,value:string,before:string,after:string>>").alias("out")), lambda acc, c: F.struct(
-            (acc["end"] + c["gap"] + F.length(c["value"])).alias("end"),
-            F.concat(acc["out"], F.array(F.struct((acc["end"] + c["gap"]).alias("at"), c["value"], c["before"], c["after"]))).alias("out")))
-    return rows.select("id", F.explode(placed["out"]).alias("c")).select("id", "c.*")
+    sizes = F.transform("found", lambda v, i: F.length(F.get("rest", i)) + F.length(v))
+    placed = rows.select("id", F.posexplode(F.zip_with(
+        _sums_before(sizes), around, lambda start, c: F.struct(start.alias("start"), c.alias("c")))).alias("n", "p"))
+    return placed.select("id", "n", (F.col("p.start") + F.col("p.c.gap")).alias("at"), "p.c.value", "p.c.before", "p.c.after")
 
 
 def _has_word(text: Column, words: str) -> Column:
@@ -137,16 +160,22 @@ def train(findings: DataFrame, trees: int = 24, depth: int = 7, seed: int = 5) -
 
 
 def find_secrets(docs: DataFrame, id_col: str, text_col: str, model: PipelineModel, least: float = 0.5) -> DataFrame:
-    """``(id, at, value, probability)`` of the candidates judged to be secrets."""
+    """``(id, n, at, value, probability)`` of the candidates judged to be secrets."""
     judged = model.transform(describe(candidates(docs, id_col, text_col)))
     judged = judged.withColumn("probability", vector_to_array("probability")[1])
-    return judged.where(F.col("probability") >= least).select("id", "at", "value", "probability")
+    return judged.where(F.col("probability") >= least).select("id", "n", "at", "value", "probability")
 
 
 def mask(docs: DataFrame, id_col: str, text_col: str, found: DataFrame) -> DataFrame:
-    """The documents with ``[secret]`` in place of every secret found in them."""
-    values = found.groupBy("id").agg(F.array_sort(F.collect_set("value")).alias("_values"))
-    values = values.select(F.col("id").alias("_id"), F.reverse("_values").alias("_values"))
-    rows = docs.join(values, docs[id_col].cast("long") == F.col("_id"), "left")
-    masked = F.aggregate("_values", F.col(text_col), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    return rows.withColumn(text_col, F.when(F.col("_values").isNull(), F.col(text_col)).otherwise(masked)).drop("_id", "_values")
+    """The documents with ``[secret]`` in place of every secret found in them.
+
+    The same characters elsewhere in a text stay, and so does a row that shares
+    its id with another but not the secret.
+    """
+    secrets = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("n", "value")).alias("_secrets"))
+    rows = docs.join(secrets, docs[id_col].cast("long") == F.col("_id"), "left")
+    text = F.col(text_col).cast("string")
+    values, rest = _split(text)
+    kept = F.transform(values, lambda v, n: F.when(F.array_contains("_secrets", F.struct(n.alias("n"), v.alias("value"))), F.lit(MASK)).otherwise(v))
+    masked = F.array_join(F.flatten(F.zip_with(rest, kept, lambda r, v: F.array(r, F.coalesce(v, F.lit(""))))), "")
+    return rows.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked)).drop("_id", "_secrets")
