@@ -6,12 +6,13 @@ newest collection: original rows carry no ``fetched_at`` and lose to any
 update, an older re-collection never replaces a newer one, and rows of the
 same collection arriving separately are combined.
 
-The stored table is Parquet partitioned by ``season`` and a hash bucket of
-``wrestler_id``.  A merge reads only the partitions that hold an affected
-wrestler-season, rewrites them through a staging copy (a job may not
-overwrite a path it is reading), and replaces them with dynamic partition
-overwrite; all other partitions are untouched.  Replaying the same updates
-gives the same table, because rows are keyed by ``seq``.
+The stored table is Parquet partitioned by ``season``.  A merge adds the rows of
+the updates to it and touches no stored file, so it writes as much as was
+collected again, however large the table is.  Reading the table leaves out the
+rows that a newer collection replaced.  Rows that are stored already are not
+added again, so a repeated or interrupted merge gives the same table.
+To drop replaced rows for good, store what :func:`read_match_table` returns in a
+new folder.
 """
 
 from __future__ import annotations
@@ -19,33 +20,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takedown.schema import MATCH_COLUMNS
-from takedown.session import discard, new_work_path
+from takedown.schema import MATCH_COLUMNS, MATCH_UPDATE_SCHEMA
 
-BUCKETS = 16
 KEY = ["wrestler_id", "season"]
 STORED_COLUMNS = ["seq"] + MATCH_COLUMNS + ["fetched_at"]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("wrestler_id"), F.lit(BUCKETS)).cast("int")
-
-
 def newest_collections(rows: DataFrame) -> DataFrame:
     """Per wrestler-season, only the rows of the newest ``fetched_at`` (null
-    is older than any time); repeated ``seq`` values are kept once."""
-    newest = rows.groupBy(*KEY).agg(F.max("fetched_at").alias("_newest"))
-    kept = rows.join(newest, KEY).where(F.col("_newest").isNull() | (F.col("fetched_at") == F.col("_newest")))
-    return kept.drop("_newest").dropDuplicates(["seq"])
-
-
-def merge_wrestler_seasons(matches: DataFrame, updates: DataFrame) -> DataFrame:
-    """Match rows outside the updated wrestler-seasons, plus the rows of each
-    updated wrestler-season's latest collection (``fetched_at`` dropped)."""
-    base = matches.select("seq", *MATCH_COLUMNS)
-    latest = newest_collections(updates.select(*STORED_COLUMNS))
-    untouched = base.join(updates.select(*KEY).distinct(), KEY, "left_anti")
-    return untouched.unionByName(latest.select("seq", *MATCH_COLUMNS))
+    is older than any time).  Wrestler-seasons without updates stay as they are."""
+    newest = rows.where("fetched_at is not null").groupBy(*KEY).agg(F.max("fetched_at").alias("_newest"))
+    kept = rows.join(newest, KEY, "left").where(F.col("_newest").isNull() | (F.col("fetched_at") == F.col("_newest")))
+    return kept.drop("_newest")
 
 
 def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
@@ -63,29 +49,21 @@ def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
 def store_match_table(matches: DataFrame, path: str) -> None:
     """Write a match table in the stored layout (fetched_at null)."""
     stored = matches.select("seq", *MATCH_COLUMNS).withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
-    stored = stored.withColumn("bucket", _bucket()).repartitionByRange("season", "bucket", "wrestler_id", "seq")
-    stored.write.mode("overwrite").partitionBy("season", "bucket").parquet(path)
+    stored.repartitionByRange("season", "wrestler_id", "seq").write.mode("overwrite").partitionBy("season").parquet(path)
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MATCH_UPDATE_SCHEMA).parquet(path).select(*STORED_COLUMNS)
 
 
 def read_match_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("seq", *MATCH_COLUMNS)
+    return newest_collections(_stored_rows(spark, path)).select("seq", *MATCH_COLUMNS)
 
 
 def apply_updates(spark: SparkSession, path: str, updates: DataFrame) -> None:
-    """Merge ``updates`` into the stored table at ``path`` in place,
-    rewriting only the partitions of affected wrestler-seasons."""
-    upd = updates.select(*STORED_COLUMNS).withColumn("bucket", _bucket())
-    touched = upd.select("season", "bucket").distinct()
-    current = spark.read.parquet(path).join(touched, ["season", "bucket"], "left_semi")
-    merged = newest_collections(current.select(*STORED_COLUMNS, "bucket").unionByName(upd))
-    staging = new_work_path(spark, "upsert-staging")
-    merged.repartitionByRange("season", "bucket", "wrestler_id", "seq").write.mode("overwrite").partitionBy("season", "bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*STORED_COLUMNS, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season", "bucket")
-        .parquet(path)
-    )
-    discard(spark, staging)
+    """Merge ``updates`` into the stored table at ``path`` in place, writing
+    only rows of re-collected wrestler-seasons."""
+    collected = [*KEY, "fetched_at", "seq"]
+    stored = _stored_rows(spark, path).where("fetched_at is not null").select(*collected)
+    added = updates.select(*STORED_COLUMNS).join(stored, collected, "left_anti")
+    added.repartitionByRange("season", "wrestler_id", "seq").write.mode("append").partitionBy("season").parquet(path)

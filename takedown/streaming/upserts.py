@@ -2,10 +2,9 @@
 arrive as a stream.
 
 Each micro-batch is merged with :func:`takedown.plans.upsert.apply_updates`,
-which keeps only the newest collection of every wrestler-season (an older
-re-collection arriving late loses) and rewrites only the partitions that
-hold an affected wrestler-season.  Rows are keyed by ``seq``, so replaying
-a batch gives the same table.
+which adds its rows to the table.  Readers see only the newest collection of
+every wrestler-season, so an older re-collection that arrives late loses, and a
+replayed batch adds nothing.
 """
 
 from __future__ import annotations
