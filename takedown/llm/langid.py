@@ -2,9 +2,10 @@
 
 ``train`` counts letter trigrams per language in labelled rows.  ``identify``
 lets expectation-maximisation estimate in which proportions the languages
-explain a document's trigrams, for one language, then two and so on, and
-stops where a further language does not raise the penalised likelihood.  The
-prediction is the largest share.
+explain a document's trigrams, for one language, then two and so on.  The
+language that joins a set is the one that explains most beside it; the search
+ends where it does not raise the penalised likelihood.  The prediction is the
+largest share.
 
 Case, digits and punctuation do not count.  A text that is null or has no
 letter is ``und`` with the score 0, and so is every text if no labelled row
@@ -108,20 +109,23 @@ def mixtures(model: Model, texts: list[str], rounds: int = 6) -> np.ndarray:
     single = np.add.reduceat(np.log(likelihood) * count[:, None], first)
     shares[known, single.argmax(1)] = 1
     best = single.max(1)
-    # One round of responsibilities for all languages ranks them for the larger sets.
-    prior = np.exp((single - best[:, None]) / np.maximum(size, 1)[:, None])
-    order = np.argsort(-prior, axis=1, kind="stable")
-    live = np.arange(len(known))
+    live, chosen, mix = np.arange(len(known)), single.argmax(1)[:, None], np.ones((len(known), 1), np.float32)
     for members in range(2, len(model.languages) + 1):
         place = np.full(len(known), -1)
         place[live] = np.arange(len(live))
         use = np.flatnonzero(place[row] >= 0)
         if not len(use):
             break
-        at, weight = place[row[use]], count[use]
+        at, weight, every = place[row[use]], count[use], likelihood[use]
         starts = np.flatnonzero(np.diff(at, prepend=-1))
-        part = np.take_along_axis(likelihood[use], order[live][at, :members], 1)
-        mix = np.full((len(live), members), 1 / members, np.float32)
+        part = np.take_along_axis(every, chosen[at], 1)
+        # Each language not yet in the set is tried beside it with an equal share; the best one joins.
+        trial = np.log(every + (members - 1) * (part * mix[at]).sum(1)[:, None])
+        gain = np.add.reduceat(trial * weight[:, None], starts)
+        np.put_along_axis(gain, chosen, -np.inf, 1)
+        chosen = np.concatenate([chosen, gain.argmax(1)[:, None]], 1)
+        part = np.take_along_axis(every, chosen[at], 1)
+        mix = np.concatenate([mix * (1 - 1 / members), np.full((len(live), 1), 1 / members)], 1, dtype=np.float32)
         for _ in range(rounds):
             joint = part * mix[at]
             joint *= (weight / joint.sum(1))[:, None]
@@ -129,10 +133,10 @@ def mixtures(model: Model, texts: list[str], rounds: int = 6) -> np.ndarray:
         fit = np.add.reduceat(np.log((part * mix[at]).sum(1)) * weight, starts)
         # Every letter is in three trigrams, so a third of them counts as independent evidence.
         better = (fit - best[live]) / 3 > np.log(np.maximum(size[live], 2)) / 2 + 1
-        live, mix = live[better], mix[better]
+        live, chosen, mix = live[better], chosen[better], mix[better]
         best[live] = fit[better]
-        shares[known[live]] = 0
-        np.put_along_axis(rows := shares[known[live]], order[live][:, :members], mix, 1)
+        rows = np.zeros((len(live), len(model.languages)))
+        np.put_along_axis(rows, chosen, mix, 1)
         shares[known[live]] = rows
     return shares
 
