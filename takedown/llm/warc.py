@@ -6,7 +6,8 @@ writer, so tasks that are lost or repeated leave no partial archive.
 magic in its range, takes a place for a record only if the data there decodes
 to a WARC header, and reads the records that start inside its range to their
 end, also beyond it.  A damaged member is skipped and the search goes on
-behind its first bytes.  A null payload is empty; null URLs have no header.
+behind its first bytes.  A null payload is empty; null URLs have no header, and a
+record without an id is read back without one.
 """
 
 from __future__ import annotations
@@ -33,29 +34,32 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def mark_revisits(records: DataFrame, order_col: str, min_bytes: int = 0) -> DataFrame:
-    """Add ``refers_to``: the first of the records with an equal payload of at
-    least ``min_bytes``, null for that record itself and for smaller ones.
+    """Add ``refers_to``: the smallest ``order_col`` among the records with an
+    equal payload of at least ``min_bytes``, null for that record itself and for
+    smaller ones.  A column of that name is replaced.
 
+    Every row stays one row.  Rows that repeat the first record's id and payload
+    are no revisits; a row without an id can be one, but is never referred to.
     Only keys and digests are grouped; payloads join the few revisits.
     """
-    size = F.coalesce(F.length("payload"), F.lit(0))
-    keys = records.where(size >= min_bytes)
-    keys = keys.select(order_col, F.sha2(F.coalesce("payload", F.lit(b"")), 256).alias("digest"))
-    keys = staged(keys, "payload-digests")
-    first = keys.groupBy("digest").agg(F.min(order_col).alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = keys.join(first, "digest").where(F.col(order_col) != F.col("refers_to"))
-    revisits = staged(revisits.select(order_col, "refers_to"), "revisits")
-    return records.join(revisits, order_col, "left")
+    records = records.drop("refers_to").withColumn("_digest", F.sha2(F.coalesce("payload", F.lit(b"")), 256))
+    keys = records.where(F.coalesce(F.length("payload"), F.lit(0)) >= min_bytes)
+    keys = staged(keys.select(F.col(order_col).alias("_id"), F.col("_digest").alias("_same")), "payload-digests")
+    first = keys.groupBy("_same").agg(F.min("_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null")
+    revisits = keys.join(first, "_same").where(~F.col("_id").eqNullSafe(F.col("refers_to")))
+    revisits = staged(revisits.select("_id", "_same", "refers_to").distinct(), "revisits")
+    same = F.col(order_col).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_same"))
+    return records.join(revisits, same, "left").drop("_id", "_same", "_digest")
 
 
-def _member(record_id: str, url: str | None, refers_to: str | None, payload: bytes, date: str) -> bytes:
+def _member(record_id: str | None, url: str | None, refers_to: str | None, payload: bytes, date: str) -> bytes:
     """One record as a gzip member that ends with a zero byte."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     head = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}",
+        f"WARC-Record-ID: <urn:record:{record_id or ''}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}",
     ]
     if url is not None:
@@ -147,7 +151,7 @@ def parse_record(record: bytes) -> tuple:
     fields = lambda lines: {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     warc = fields(head.decode("utf-8", "replace").split("\r\n")[1:])
     http, _, payload = block[: int(warc["content-length"])].partition(b"\r\n\r\n")
-    name = lambda key: warc[key][len("<urn:record:") : -1] if key in warc else None
+    name = lambda key: warc.get(key, "")[len("<urn:record:") : -1] or None
     if warc["warc-type"] == "revisit":
         size = int(fields(http.decode("latin-1").split("\r\n")[1:])["content-length"])
         digest, payload = warc["warc-payload-digest"].removeprefix("sha1:"), None
@@ -162,7 +166,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 << 20, p
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
     ranges = files.select("path", starts.alias("start"))
-    ranges = ranges.repartition(max(1, ranges.count()))
+    # Tasks get several ranges each once there are far more ranges than cores.
+    ranges = ranges.repartition(max(1, min(ranges.count(), 32 * spark.sparkContext.defaultParallelism)))
     names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
 
