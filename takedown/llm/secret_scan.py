@@ -1,10 +1,10 @@
 """Secret scans with a random forest that removes false findings.
 
-Long runs of key characters are candidates, and so is whatever is assigned to a
-word such as ``password``, of any length and with any signs.  Each is
-described by its length, its characters and how often they change kind, the
-share of it that dictionary words cover, signs of a path, and the words beside
-it.  A random forest trained on labelled findings decides which of them are
+Long runs of key characters are candidates, and so are passwords in addresses and
+whatever is assigned to a word such as ``password``, of any length and with any
+signs.  Each is described by its length, its characters and how often they change
+kind, the share of it that dictionary words cover, signs of a path, the words
+beside it, and whether it begins like the keys of a known service.  A random forest trained on labelled findings decides which of them are
 secrets.  ``example_findings`` makes a training set of the usual formats for
 callers who have no reviewed findings of their own.
 
@@ -39,10 +39,14 @@ OTHER_WORDS = "sha sha1 sha256 md5 checksum digest hash commit revision version
 ASSIGNED = (
     rf"""(?<=[=:>]["' ]{{0,3}})(?<=(?<![A-Za-z0-9])(?i:{'|'.join(SECRET_WORDS.split())})["']? {{0,3}}[=:]{{1,2}}>? {{0,2}}["']?)"""
     r"""(?:(?<=")[^"\n]{4,128}(?=")|(?<=')[^'\n]{4,128}(?=')|(?![=:> ])(?:(?![&,;]\w+=)[^\s"'<>]){3,}(?![&,;]\w+=)[^\s"'<>.,;:)\]}])""")
-CANDIDATE = ASSIGNED + r"|(?<![A-Za-z0-9+/_.\-])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
+# The password of an address such as scheme://user:password@host.
+LOGIN = r"""(?<=:)(?<=://[^\s/:@"'<>]{0,64}:)[^\s/@"'<>]{3,256}(?=@)"""
+CANDIDATE = LOGIN + "|" + ASSIGNED + r"|(?<![A-Za-z0-9+/_.\-])[A-Za-z0-9+/_.\-]{16,}+={0,2}"
+# How the keys of widely used services begin.
+PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ rk_live_ sk_live_ sk- SG. xoxb- xoxp-".split()
 MASK = "[secret]"
 
-FEATURES = ["size", "changes", "digits", "capitals", "marks", "spaces", "variety", "covered", "path", "dots", "assigned", "secret_word", "other_word"]
+FEATURES = ["size", "changes", "digits", "capitals", "marks", "spaces", "variety", "covered", "path", "dots", "assigned", "secret_word", "other_word", "prefix", "login"]
 
 
 # Candidates whose places are summed one by one; blocks of them are summed first.
@@ -104,6 +108,8 @@ def describe(found: DataFrame) -> DataFrame:
         "dots": F.regexp_count(value, F.lit(r"\.")).cast("double"),
         "assigned": before.rlike(r"""[=:]\s*["']?$""").cast("double"),
         "secret_word": _has_word(near, SECRET_WORDS), "other_word": _has_word(near, OTHER_WORDS),
+        "prefix": value.rlike("^(?:" + "|".join(PREFIXES).replace(".", r"\.") + ")[A-Za-z0-9_-]{12}").cast("double"),
+        "login": (before.rlike(r"://[^\s/:@]*:$") & F.col("after").startswith("@")).cast("double"),
     })
 
 
@@ -146,9 +152,17 @@ def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     secret, secret_before = F.when(kind == 0, bare).when(kind == 1, password).otherwise(secret), F.when(kind == 1, assigned).when(
         (kind == 0) & (F.floor(n / 8) % 2 == 0), pick(29, "the ", "and ", "", "| ")).otherwise(secret_before)
     other, other_before = F.when(kind == 0, name).when(kind == 1, value).otherwise(other), F.when(kind == 1, assigned).otherwise(other_before)
+    # Keys of known services without a word before them, and passwords and placeholders in addresses.
+    part_of = F.when(kind == 3, F.floor(n / 8) % 4)
+    service = F.concat(pick(31, *PREFIXES), F.when(n % 3 == 0, F.upper(F.left(letters, F.lit(16)))).otherwise(F.left(F.regexp_replace(coded, "[+/=]", "x"), pick(32, 16, 20, 36))))
+    login = F.concat(pick(33, "see ", "", "url="), pick(34, "postgres", "mysql", "https", "redis", "amqp"), F.lit("://"), pick(35, "", "admin", "root", word), F.lit(":"))
+    blank = pick(36, F.lit("password"), F.lit("pass"), F.lit("secret"), F.lit("changeme"), F.concat(F.lit("${"), F.upper(word), F.lit("}")), F.concat(F.lit("your_"), word))
+    secret, secret_before = F.when(part_of == 0, service).when(part_of == 1, password).otherwise(secret), F.when(
+        part_of == 0, pick(37, "the ", "and ", "", "| ", "id ", "is ")).when(part_of == 1, login).otherwise(secret_before)
+    other, other_before = F.when(part_of == 1, blank).otherwise(other), F.when(part_of == 1, login).otherwise(other_before)
     rows = spark.range(0, rows, 1, 1)
     return rows.select(F.when(is_secret, secret).otherwise(other).alias("value"), F.when(is_secret, secret_before).otherwise(other_before).alias("before"),
-                       F.lit(" ").alias("after"), is_secret.cast("double").alias("is_secret"))
+                       F.when(part_of == 1, "@").otherwise(" ").alias("after"), is_secret.cast("double").alias("is_secret"))
 
 
 def train(findings: DataFrame, trees: int = 24, depth: int = 7, seed: int = 5) -> PipelineModel:
