@@ -4,8 +4,8 @@
 hierarchical navigable small-world graph in each.  The index is a plain
 table: one row per graph node with its vector and its neighbour lists, laid
 out flat (``width`` slots for every layer, -1 where a slot is free).
-``search`` sends every block of queries to every shard, walks the graphs for
-all queries of a block at once and merges the shards' results.
+``search`` loads each shard once, walks its graph for the queries in blocks and
+merges the shards' results.
 
 Vectors that are null, of another length than the most common one, zero, or
 that hold null or non-finite components take no part, neither as queries nor
@@ -17,7 +17,7 @@ An empty table gives an empty index and no answers.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -200,33 +200,45 @@ def search(
     Returns ``query_id, rank, vec_id, score``: the Euclidean distance in
     double precision, nearest first, ties to the smaller id.  ``k`` may not
     exceed the ``max_k`` and ``width`` must be that of the index.
+
+    The index moves once.  A task holds one shard's graph at a time and reads
+    the queries past it, ``block_rows`` at once.
     """
     queries = usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-    shards = index.agg(F.coalesce(F.max("shard"), F.lit(-1)).alias("m")).first().m + 1
-    blocks = max(1, -(-queries.count() // block_rows))
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = queries.withColumn("shard", spread(shards)).groupBy("shard", "block")
-    nodes = index.withColumn("block", spread(blocks)).groupBy("shard", "block")
-
-    def look(asked: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(nodes):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        nodes = nodes.sort_values("node")
-        vectors = np.stack(nodes["vector"].to_numpy())
+    shards = max(1, index.agg(F.coalesce(F.max("shard"), F.lit(-1)).alias("m")).first().m + 1)
+    nodes = index.select("shard", F.lit(False).alias("asks"), F.col("node").cast("long").alias("id"), "vector", "ids", "links")
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "vector")
+    rows = nodes.unionByName(asked, allowMissingColumns=True).repartitionById(shards, F.col("shard"))
+
+    def load(nodes: pd.DataFrame) -> tuple:
         links = np.stack(nodes["links"].to_numpy()).reshape(len(nodes), -1, width).transpose(1, 0, 2)
+        return np.stack(nodes["vector"].to_numpy()), links, nodes["ids"].to_numpy()
+
+    def find(asked: pd.DataFrame, vectors: np.ndarray, links: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
         points, low = np.stack(asked["vector"].to_numpy()), vectors.astype(np.float32)
-        start = np.zeros((len(points), 1), int)
+        near = np.zeros((len(points), 1), int)
         for layer in range(len(links) - 1, -1, -1):
-            near, _ = walk(low, links[layer], points.astype(np.float32), start, ef if layer == 0 else 8)
-            start = near
-        exact = np.where(near < 0, np.inf, np.sqrt(_distances(vectors, points, near)))
-        ids, out = nodes["ids"].to_numpy(), []
+            near, _ = walk(low, links[layer], points.astype(np.float32), near, ef if layer == 0 else 8)
+        exact, out = np.where(near < 0, np.inf, np.sqrt(_distances(vectors, points, near))), []
         for own, found, dist in zip(asked["id"].to_numpy(), near, exact):
             pairs = sorted((d, i) for d, at in zip(dist, found) if at >= 0 for i in ids[at] if i != own)[:k]
             out += [(own, i, d) for d, i in pairs]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    found = asked.cogroup(nodes).applyInPandas(look, FOUND_SCHEMA)
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, nodes, graph = None, [], None
+        for batch in batches:
+            for (at, asks), part in batch.groupby(["shard", "asks"]):
+                if at != shard:
+                    shard, nodes, graph = at, [], None
+                if not asks:
+                    nodes.append(part)
+                elif graph or nodes:
+                    graph = graph or load(pd.concat(nodes))
+                    nodes = []
+                    for i in range(0, len(part), block_rows):
+                        yield find(part[i : i + block_rows], *graph)
+
+    found = rows.sortWithinPartitions("shard", "asks", "id").mapInPandas(look, FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
