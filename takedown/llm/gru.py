@@ -46,9 +46,14 @@ def start_weights(counts: np.ndarray, class_words: int, seed: int = 3) -> Weight
         draw(len(inner), class_words, HIDDEN), log(inner / inner.sum(1, keepdims=True)))
 
 
+def _pick(x: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``x[:, columns]`` in row order; without bounds checks it takes half the time."""
+    return np.take(x, columns, 1, mode="clip")
+
+
 def advance(w: Weights, state: np.ndarray, tokens: np.ndarray) -> tuple:
     """The state after one more token in every column, and the gates."""
-    inner, given = w.loop @ state, np.take(w.units, tokens, 1)
+    inner, given = w.loop @ state, _pick(w.units, tokens)
     gates = 1 / (1 + np.exp(-(given[: 2 * HIDDEN] + inner[: 2 * HIDDEN])))
     reset, update = gates[:HIDDEN], gates[HIDDEN:]
     new = np.tanh(given[2 * HIDDEN :] + reset * inner[2 * HIDDEN :])
@@ -68,31 +73,42 @@ def _by_class(w: Weights, kind: np.ndarray) -> tuple[np.ndarray, list[tuple[int,
     return order, [(c, a, b) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
-def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of each column, and the log of what they were divided by."""
-    most = x.max(0)
-    x = np.exp(x - most)
-    total = x.sum(0)
-    x /= total
-    return x, most + np.log(total)
+def _small(weights: np.ndarray, bias: np.ndarray) -> bool:
+    """Whether all outputs can be raised to powers of e as they are.  States lie
+    between -1 and 1, which bounds them."""
+    return float((np.abs(weights).sum(-1, keepdims=True) + np.abs(bias)).max(initial=0)) < 80
+
+
+def _powers(x: np.ndarray, small: bool) -> tuple[np.ndarray, np.ndarray | float]:
+    """e to the power of ``x``, less the largest of each column unless they are small."""
+    most = 0.0 if small else x.max(0)
+    return np.exp(x if small else x - most), most
+
+
+def _softmax(x: np.ndarray, small: bool) -> np.ndarray:
+    """Shares of each column."""
+    x, _ = _powers(x, small)
+    x /= x.sum(0)
+    return x
 
 
-def _log_total(x: np.ndarray) -> np.ndarray:
-    most = x.max(0)
-    return most + np.log(np.exp(x - most).sum(0))
+def _log_total(x: np.ndarray, small: bool) -> np.ndarray:
+    x, most = _powers(x, small)
+    return most + np.log(x.sum(0))
 
 
 def log_likelihood(w: Weights, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Natural log of each token's probability; for words outside the
     shortlist, of their class."""
-    kind = class_of(w, tokens)
+    kind, small = class_of(w, tokens), _small(w.classes, w.class_bias)
     x = w.classes @ states + w.class_bias
-    out = x[kind, np.arange(len(tokens))] - _log_total(x)
+    out = x[kind, np.arange(len(tokens))] - _log_total(x, small)
     order, found = _by_class(w, kind)
-    states, place = np.take(states, order, 1), tokens[order] % w.words.shape[1]
+    small = _small(w.words, w.word_bias)
+    states, place = _pick(states, order), tokens[order] % w.words.shape[1]
     for c, a, b in found:
         x = w.words[c] @ states[:, a:b] + w.word_bias[c]
-        out[order[a:b]] += x[place[a:b], np.arange(b - a)] - _log_total(x)
+        out[order[a:b]] += x[place[a:b], np.arange(b - a)] - _log_total(x, small)
     return out
 
 
@@ -138,20 +154,23 @@ def _gradients(w: Weights, state: np.ndarray, given: np.ndarray, wanted: np.ndar
         states.append(state)
     flat, target = np.concatenate(states, 1), wanted.ravel()
     kind, n = class_of(w, target), len(target)
-    slope, _ = _softmax(w.classes @ flat + w.class_bias)
+    slope = _softmax(w.classes @ flat + w.class_bias, _small(w.classes, w.class_bias))
     slope[kind, np.arange(n)] -= 1
     g = Weights(*(np.zeros_like(x) for x in w))
     g.classes[:], g.class_bias[:] = slope @ flat.T, slope.sum(1, keepdims=True)
     back = w.classes.T @ slope
     order, found = _by_class(w, kind)
-    sorted_states, place, more = np.take(flat, order, 1), target[order] % w.words.shape[1], np.zeros_like(flat)
+    small = _small(w.words, w.word_bias)
+    sorted_states, place, more = _pick(flat, order), target[order] % w.words.shape[1], np.zeros_like(flat)
     for c, a, b in found:
         part = sorted_states[:, a:b]
-        inner, _ = _softmax(w.words[c] @ part + w.word_bias[c])
+        inner = _softmax(w.words[c] @ part + w.word_bias[c], small)
         inner[place[a:b], np.arange(b - a)] -= 1
         g.words[c], g.word_bias[c] = inner @ part.T, inner.sum(1, keepdims=True)
         more[:, a:b] = w.words[c].T @ inner
-    back[:, order] += more
+    unsorted = np.empty_like(order)
+    unsorted[order] = np.arange(n)
+    back += _pick(more, unsorted)
     carried, inputs = np.zeros_like(state), np.empty((3 * HIDDEN, n), np.float32)
     for t in range(len(given) - 1, -1, -1):
         before, reset, update, new, inner = steps[t]
@@ -165,9 +184,8 @@ def _gradients(w: Weights, state: np.ndarray, given: np.ndarray, wanted: np.ndar
         carried = np.where(fresh[t], np.float32(0), up * update + w.loop.T @ through)
         inputs[: 2 * HIDDEN, here], inputs[2 * HIDDEN :, here] = through[: 2 * HIDDEN], d_new
     tokens = given.ravel()
-    order = np.argsort(tokens, kind="stable")
-    units, first = np.unique(tokens[order], return_index=True)
-    g.units[:, units] = np.add.reduceat(np.take(inputs, order, 1), first, 1)
+    for row, x in zip(g.units, inputs):
+        row[:] = np.bincount(tokens, x, len(row))
     for x in g:
         x /= n
     return g, state
