@@ -6,17 +6,24 @@ that follow each other or stand side by side in the page's tree are joined by
 edges that are stronger the closer they are.  The minimum cut then labels all
 blocks at once, so that a doubtful block goes with its surroundings.
 
+The evidence has two parts: what the page's elements and their names say, and
+what a classifier says of the block's form.  The classifier learns from pages
+that mark their article (``learn_forms``) and then also judges those that do not.
+
 A null or empty page, and one without content, has an empty text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
-from typing import NamedTuple
+from math import log
+from typing import Iterator, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from takedown.llm.batches import append_column
 
@@ -34,6 +41,7 @@ BOILERPLATE_WORDS = frozenset((
     "sidebar signup skip social sponsor sponsored subscribe subscription teaser toolbar widget widgets").split())
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+SENTENCE_ENDS = ".!?:;\"'"
 LAYOUT_WORDS = frozenset("has layout no page with without wrapper".split())
 
 # Quotes count only around values, so a stray one does not hide the end of its tag.
@@ -139,15 +147,53 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
-def evidence(block: Block) -> float:
-    """Positive for content, negative for boilerplate."""
+def _traits(block: Block) -> tuple[str, ...]:
+    """The form of a block: its length, share of links, element and last character.
+    Elements that mark a part of the page count as plain ones, as others use them."""
+    size, element = len(block.text), "div" if block.tag in BOILERPLATE_TAGS | CONTENT_TAGS else block.tag
+    return (f"length {min(size.bit_length(), 9)}", f"links {4 * block.linked // size}", f"element {element}",
+            f"sentence {block.text[-1] in SENTENCE_ENDS}")
+
+
+def learn_forms(pages: DataFrame, html_col: str) -> dict[str, float]:
+    """What each trait of a block says for content (above 0) or boilerplate.
+
+    A naive Bayes classifier: traits are counted over all blocks of all pages
+    that lie in a marked article or in marked boilerplate.  Empty if either kind
+    is missing.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for html in batch.column(0):
+                for block in blocks(html.as_py() or ""):
+                    if abs(block.hint) == 2:
+                        counts.update((trait, block.hint > 0) for trait in ("", *_traits(block)))
+        rows = [{"trait": trait, "content": content, "n": n} for (trait, content), n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("trait", pa.string()), ("content", pa.bool_()), ("n", pa.int64())]))
+
+    counted = pages.select(F.col(html_col).cast("string")).mapInArrow(run, "trait string, content boolean, n long")
+    seen = {(r.trait, r.content): r.n for r in counted.groupBy("trait", "content").agg(F.sum("n").alias("n")).collect()}
+    if ("", True) not in seen or ("", False) not in seen:
+        return {}
+    share = lambda trait, content: (seen.get((trait, content), 0) + 1) / (seen["", content] + 2)
+    return {trait: log(share(trait, True) / share(trait, False)) for trait, _ in seen if trait}
+
+
+def evidence(block: Block, forms: dict[str, float] | None = None) -> float:
+    """Positive for content, negative for boilerplate.  Without learned
+    ``forms``, fixed weights judge the form of a block."""
     if block.hint == -2 or block.hint < 1 and COPYRIGHT.fullmatch(block.text):
         return -6.0
+    marked = (4.0 if block.hint > 0 else 0.8) * min(block.hint, 1)
+    if forms:  # never enough to lose a part of a marked article
+        return marked + max(-2.0, min(2.0, sum(forms.get(trait, 0.0) for trait in _traits(block))))
     size, links = len(block.text), block.linked / len(block.text)
     # Articles list sources and further titles as links.
-    score = (4.0 if block.hint > 0 else 0.8) * min(block.hint, 1) + min(size, 200) / 80 - (2.5 if block.hint > 1 else 4) * links - 0.8
+    score = marked + min(size, 200) / 80 - (2.5 if block.hint > 1 else 4) * links - 0.8
     score += 0.5 * (block.tag in ("p", "pre", "blockquote")) + 0.6 * (block.tag in HEADINGS) - 0.5 * (block.tag == "li")
-    return score + 0.4 * (block.text[-1] in ".!?:;\"'")
+    return score + 0.4 * (block.text[-1] in SENTENCE_ENDS)
 
 
 def _edges(found: list[Block]) -> list[tuple[int, int, float]]:
@@ -225,13 +271,13 @@ def _saturate(room: dict[int, dict[int, float]], source: int, sink: int, least:
                 path.append(step)
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, forms: dict[str, float] | None = None) -> str:
     """The content blocks of a page, one per line."""
     found = blocks(html or "")
-    kept = minimum_cut([evidence(b) for b in found], _edges(found))
+    kept = minimum_cut([evidence(b, forms) for b in found], _edges(found))
     return "\n".join(b.text for b, keep in zip(found, kept) if keep)
 
 
-def extract_text(pages: DataFrame, html_col: str, text_col: str = "text") -> DataFrame:
-    """Append the main text of every page."""
-    return append_column(pages, html_col, text_col, "string", lambda: lambda group: [main_text(html) for html in group])
+def extract_text(pages: DataFrame, html_col: str, text_col: str = "text", forms: dict[str, float] | None = None) -> DataFrame:
+    """Append the main text of every page; ``forms`` comes from ``learn_forms``."""
+    return append_column(pages, html_col, text_col, "string", lambda: lambda group: [main_text(html, forms) for html in group])

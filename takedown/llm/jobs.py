@@ -72,8 +72,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main text of every page."""
-    pages = html_text.extract_text(read_table(spark, tables_dir, "pages"), "html")
+    """The main text of every page, with blocks judged as the pages that mark
+    their article suggest."""
+    pages = read_table(spark, tables_dir, "pages")
+    pages = html_text.extract_text(pages, "html", forms=html_text.learn_forms(pages, "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
