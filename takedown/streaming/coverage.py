@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takedown.schema import MATCH_SCHEMA
-from takedown.streaming.common import latest_version, run_until_caught_up, version_dir
+from takedown.streaming.common import arriving_rows, latest_version, run_until_caught_up, version_dir
 
 KEY = ["season", "wrestler_school", "wrestler_id"]
 
@@ -48,9 +48,9 @@ def _apply_batch(spark: SparkSession, base: str):
     return apply
 
 
-def run_coverage_stream(spark: SparkSession, source: str, base: str, files_per_batch: int = 1) -> None:
+def run_coverage_stream(spark: SparkSession, source: str, base: str, files_per_batch: int | None = None) -> None:
     """Consume every file now in ``source``; progress is kept below ``base``."""
-    rows = spark.readStream.schema(MATCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    rows = arriving_rows(spark, MATCH_SCHEMA, source, files_per_batch)
     counts = rows.groupBy(*KEY).count()
     writer = (
         counts.writeStream.outputMode("update")

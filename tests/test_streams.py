@@ -9,6 +9,8 @@ from takedown.operators.prepare import resolve_dates
 from takedown.plans.features import match_features
 from takedown.plans.upsert import read_match_table, store_match_table
 from takedown.schema import MATCH_SCHEMA, MATCH_UPDATE_SCHEMA
+from takedown.streaming.common import child_names
+from takedown.streaming.coverage import current_coverage, run_coverage_stream
 from takedown.streaming.features import current_features, current_rejects, run_feature_stream
 from takedown.streaming.upserts import run_upsert_stream
 
@@ -46,3 +48,12 @@ def test_upsert_stream_keeps_the_newest_collection(spark, tmp_path):
         spark.createDataFrame(chunk, MATCH_UPDATE_SCHEMA).coalesce(1).write.parquet(f"{base}/incoming/chunk-{part}")
         run_upsert_stream(spark, f"{base}/incoming/*", table, base)
     assert sorted((r.seq, r.score) for r in read_match_table(spark, table).collect()) == [(3, "6-1"), (11, "7-1")]
+
+
+def test_coverage_takes_files_that_arrived_together_as_one_batch(spark, tmp_path):
+    base = str(tmp_path)
+    matches = spark.createDataFrame([match(i, i % 3, 9, "11/05") for i in range(8)], MATCH_SCHEMA)
+    matches.repartition(4).write.parquet(f"{base}/incoming/chunk-0")
+    run_coverage_stream(spark, f"{base}/incoming/*", base)
+    assert len(child_names(spark, f"{base}/coverage")) == 1
+    assert [(r.matches, r.wrestlers) for r in current_coverage(spark, base).where("level = 'all'").collect()] == [(8, 3)]
