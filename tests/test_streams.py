@@ -57,3 +57,12 @@ def test_coverage_takes_files_that_arrived_together_as_one_batch(spark, tmp_path
     run_coverage_stream(spark, f"{base}/incoming/*", base)
     assert len(child_names(spark, f"{base}/coverage")) == 1
     assert [(r.matches, r.wrestlers) for r in current_coverage(spark, base).where("level = 'all'").collect()] == [(8, 3)]
+
+
+def test_features_take_files_that_arrived_together_as_one_batch(spark, tmp_path):
+    base = str(tmp_path)
+    matches = spark.createDataFrame([match(i, i, 9, "11/05") for i in range(4)], MATCH_SCHEMA)
+    matches.repartition(2).write.parquet(f"{base}/incoming/chunk-0")
+    run_feature_stream(spark, f"{base}/incoming/*", base)
+    assert spark.read.parquet(f"{base}/features").select("batch").distinct().count() == 1
+    assert current_features(spark, base).count() == 4
