@@ -18,7 +18,7 @@ from takedown.plans.collection import collect_from_records
 from takedown.schema import SITE_PAGE_SCHEMA
 from takedown.sources.html_extract import extract_page_records
 from takedown.sources.pages import classify_pages, latest_fetch_ids
-from takedown.streaming.common import latest_version, run_until_caught_up, version_dir
+from takedown.streaming.common import arriving_rows, latest_version, run_until_caught_up, version_dir
 
 PAGE_KEYS = ["page_id", "url", "kind", "season", "team_id", "team_slug", "wrestler_id", "wrestler_slug",
              "fetched_ok", "status", "fetched_at"]
@@ -47,8 +47,8 @@ def _apply_batch(spark: SparkSession, base: str, former_teams: DataFrame, team_a
 
 
 def run_page_stream(spark: SparkSession, source: str, base: str, former_teams: DataFrame, team_activity: DataFrame,
-                    files_per_batch: int = 1) -> None:
-    pages = spark.readStream.schema(SITE_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+                    files_per_batch: int | None = None) -> None:
+    pages = arriving_rows(spark, SITE_PAGE_SCHEMA, source, files_per_batch)
     writer = pages.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(
         _apply_batch(spark, base, former_teams, team_activity)
     )

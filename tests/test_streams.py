@@ -8,10 +8,11 @@ import datetime as dt
 from takedown.operators.prepare import resolve_dates
 from takedown.plans.features import match_features
 from takedown.plans.upsert import read_match_table, store_match_table
-from takedown.schema import MATCH_SCHEMA, MATCH_UPDATE_SCHEMA
+from takedown.schema import MATCH_SCHEMA, MATCH_UPDATE_SCHEMA, SITE_PAGE_SCHEMA, TEAM_ACTIVITY_SCHEMA, TEAM_SCHEMA
 from takedown.streaming.common import child_names
 from takedown.streaming.coverage import current_coverage, run_coverage_stream
 from takedown.streaming.features import current_features, current_rejects, run_feature_stream
+from takedown.streaming.pages import current_tables, run_page_stream
 from takedown.streaming.upserts import run_upsert_stream
 
 
@@ -66,3 +67,12 @@ def test_features_take_files_that_arrived_together_as_one_batch(spark, tmp_path)
     run_feature_stream(spark, f"{base}/incoming/*", base)
     assert spark.read.parquet(f"{base}/features").select("batch").distinct().count() == 1
     assert current_features(spark, base).count() == 4
+
+
+def test_pages_that_arrived_together_are_one_batch(spark, tmp_path):
+    base, at = str(tmp_path), dt.datetime(2024, 1, 1)
+    pages = spark.createDataFrame([(i, f"https://site.test/season/2024/team/{i}/north/profile", "<p>No roster</p>", 200, at) for i in range(4)], SITE_PAGE_SCHEMA)
+    pages.repartition(2).write.parquet(f"{base}/incoming/chunk-0")
+    run_page_stream(spark, f"{base}/incoming/*", base, spark.createDataFrame([], TEAM_SCHEMA), spark.createDataFrame([], TEAM_ACTIVITY_SCHEMA))
+    assert len(child_names(spark, f"{base}/out")) == 1
+    assert current_tables(spark, base)[1].count() == 4
