@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from takedown.plans.upsert import apply_updates
 from takedown.schema import MATCH_UPDATE_SCHEMA
-from takedown.streaming.common import run_until_caught_up
+from takedown.streaming.common import arriving_rows, run_until_caught_up
 
 
-def run_upsert_stream(spark: SparkSession, source: str, table_path: str, base: str, files_per_batch: int = 1) -> None:
-    updates = spark.readStream.schema(MATCH_UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def run_upsert_stream(spark: SparkSession, source: str, table_path: str, base: str, files_per_batch: int | None = None) -> None:
+    updates = arriving_rows(spark, MATCH_UPDATE_SCHEMA, source, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_updates(spark, table_path, batch)

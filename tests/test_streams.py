@@ -76,3 +76,13 @@ def test_pages_that_arrived_together_are_one_batch(spark, tmp_path):
     run_page_stream(spark, f"{base}/incoming/*", base, spark.createDataFrame([], TEAM_SCHEMA), spark.createDataFrame([], TEAM_ACTIVITY_SCHEMA))
     assert len(child_names(spark, f"{base}/out")) == 1
     assert current_tables(spark, base)[1].count() == 4
+
+
+def test_updates_that_arrived_together_are_one_batch(spark, tmp_path):
+    base, table = str(tmp_path), str(tmp_path / "table")
+    store_match_table(spark.createDataFrame([match(1, 1, 2, "11/05")], MATCH_SCHEMA), table)
+    updates = [match(i, i, 9, "11/05") + (dt.datetime(2024, 1, 1),) for i in range(1, 5)]
+    spark.createDataFrame(updates, MATCH_UPDATE_SCHEMA).repartition(2).write.parquet(f"{base}/incoming/chunk-0")
+    run_upsert_stream(spark, f"{base}/incoming/*", table, base)
+    assert [n for n in child_names(spark, f"{base}/checkpoint/commits") if n.isdigit()] == ["0"]
+    assert read_match_table(spark, table).count() == 4
