@@ -8,9 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takedown.operators.asof import state_before
+from takedown.operators.asof import with_states_before
 from takedown.operators.history import STABLE_DIGITS, STATE_COLUMNS, WID, day_features, day_summaries, timeline
-from takedown.operators.opponents import with_opponent_form
+from takedown.operators.opponents import rate_of
 from takedown.session import staged
 
 REPORT_COLUMNS = [
@@ -72,21 +72,15 @@ def summarize_at(tl: DataFrame, cutoffs: DataFrame, threshold: float = 0.4) -> D
     own = states.join(at_cutoff, [WID, "day"]).where("n_hist > 0").select(WID, *[F.col(c).alias(name) for c, name in OWN_FORM.items()])
     history = tl.join(cutoffs, WID).where(F.col("day") < F.col("cut_day"))
 
-    probes = history.select(F.col("opponent_id").alias("id"), F.col("cut_day").alias("day"))
-    rated = state_before(probes, states, ("cum_n", "cum_w")).select(
-        F.col("id").alias("opponent_id"),
-        F.col("day").alias("cut_day"),
-        F.when(F.col("cum_n") > 0, F.col("cum_w") / F.col("cum_n")).alias("r"),
+    # Each history row meets its opponent's career once, for both ratings.
+    rated = with_states_before(
+        history.select(WID, "opponent_id", "day", "cut_day", "win"), states, ("cum_n", "cum_w"), then="day", now="cut_day")
+    strong = rate_of("then.") >= F.lit(float(threshold))
+    opponents = rated.groupBy(WID).agg(
+        F.round(F.avg(rate_of("now.")), STABLE_DIGITS).alias("strength_of_schedule"),
+        F.avg(F.when(strong, F.col("win"))).alias("performance_vs_strong"),
     )
-    sos = history.join(rated, ["opponent_id", "cut_day"], "left").groupBy(WID).agg(
-        F.round(F.avg("r"), STABLE_DIGITS).alias("strength_of_schedule")
-    )
-    strong = (
-        with_opponent_form(history.select(WID, "opponent_id", "day", "win"), states)
-        .groupBy(WID)
-        .agg(F.avg(F.when(F.col("opponent_rate") >= F.lit(float(threshold)), F.col("win"))).alias("performance_vs_strong"))
-    )
-    return own.join(sos, WID, "left").join(strong, WID, "left")
+    return own.join(opponents, WID, "left")
 
 
 def _finish(summary: DataFrame) -> DataFrame:
