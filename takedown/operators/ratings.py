@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from takedown.session import discard, new_work_path, staged
+from takedown.session import discard, new_work_path, staged_by
 
 KEY = ["season", "wrestler_id"]
 
@@ -34,12 +34,13 @@ def wrestler_ratings(pairs: DataFrame, within: float = 2e-6) -> DataFrame:
     The equations of all seasons are solved together by conjugate gradients
     for the distance from 0.5.  A step is one join and one aggregation over
     the pairs of wrestlers who met; its result is written to the shared folder,
-    and three sums reach the driver.  Opponents' weights in an equation are two
+    and three sums reach the driver.  Pairs and results are stored in buckets of the
+    keys they are joined by, so only the summed ratings of opponents are shuffled.  Opponents' weights in an equation are two
     short of the rating's own, so no rating is further from the solution than
     half the largest remainder, whatever the number of wrestlers.
     """
     spark = pairs.sparkSession
-    met = staged(meetings(pairs), "meetings")
+    met = staged_by(meetings(pairs), "meetings", "season", "other")
     people = met.groupBy(*KEY).agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     weight = 2 + F.col("wins") + F.col("losses")
     edges = met.select(*KEY, "other", (F.col("wins") + F.col("losses")).alias("bouts"))
@@ -49,8 +50,8 @@ def wrestler_ratings(pairs: DataFrame, within: float = 2e-6) -> DataFrame:
         scaled = rows.select("season", F.col("wrestler_id").alias("other"), (F.col("rest") / weight).alias("scaled"))
         pull = edges.join(scaled, ["season", "other"]).groupBy(*KEY).agg(F.sum(F.col("bouts") * F.col("scaled")).alias("pull"))
         path = new_work_path(spark, "ratings")
-        rows.join(pull, KEY).withColumn("turn", F.col("rest") - F.col("pull")).drop("pull").write.parquet(path)
-        return spark.read.parquet(path), path
+        turned = rows.join(pull, KEY).withColumn("turn", F.col("rest") - F.col("pull")).drop("pull")
+        return staged_by(turned, "step", *KEY, under=path), path
 
     zero = F.lit(0.0)
     start = people.withColumns({"rating": zero, "rest": (F.col("wins") - F.col("losses")) / 2, "way": zero, "slope": zero})
