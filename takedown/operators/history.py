@@ -111,24 +111,32 @@ def _rate(num: Column, den: Column, empty: float) -> Column:
     return F.when(den > 0, num / den).otherwise(F.lit(empty))
 
 
-def weighted_rate_expr(n: Column, power_sums: list[Column], wins: Column) -> Column:
+def exponential_sum(c: Column, power_sums: list[Column]) -> Column:
+    """The sum of exp(i c) over some positions i, as sum_k c^k / k! * P_k with
+    the power sums P_k = sum of i^k."""
+    total = power_sums[-1]
+    for k in range(len(power_sums) - 1, 0, -1):  # Horner's scheme
+        total = power_sums[k - 1] + c / F.lit(float(k)) * total
+    return total
+
+
+def position_weight(n: Column) -> Column:
+    """The c of the weights exp(i c) in a history of ``n`` rows, from 2."""
+    return F.lit(1.0) / (n - 1)
+
+
+def weighted_rate_expr(n: Column, won: Column, wins: Column) -> Column:
     """Exponentially weighted win rate of a history of ``n`` rows.
 
-    Weight of position i (0 oldest) is exp(i / (n - 1)).  The numerator
-    sum over won positions of exp(i c), c = 1/(n-1), is evaluated as
-    sum_k c^k / k! * P_k with P_k = sum over won positions of i^k; the
-    denominator has the closed form expm1(n c) / expm1(c).  One row has
-    weight 1, an empty history gives 0.5.
+    Weight of position i (0 oldest) is exp(i / (n - 1)).  ``won`` is the sum over
+    won positions; that over all has the closed form expm1(n c) / expm1(c).
+    One row has weight 1, an empty history gives 0.5.
     """
-    c = F.lit(1.0) / (n - 1)
-    numerator = power_sums[-1]
-    for k in range(len(power_sums) - 1, 0, -1):  # Horner's scheme
-        numerator = power_sums[k - 1] + c / F.lit(float(k)) * numerator
-    denominator = F.expm1(n * c) / F.expm1(c)
+    c = position_weight(n)
     return (
         F.when(n == 0, F.lit(0.5))
         .when(n == 1, wins.cast("double"))
-        .otherwise(F.round(numerator / denominator, STABLE_DIGITS))
+        .otherwise(F.round(won / (F.expm1(n * c) / F.expm1(c)), STABLE_DIGITS))
     )
 
 
@@ -165,31 +173,54 @@ def part_summaries(tl: DataFrame) -> DataFrame:
     )
 
 
+def _empty_parts(days: DataFrame, parts: DataFrame) -> DataFrame:
+    """A part without rows for each of ``days``, marked as ``asked``."""
+    known = {WID: F.col(WID), "day": F.col("day"), "part": F.lit(-1), "season": F.lit(None), "tail": F.array()}
+    return days.select(
+        *[known.get(f.name, F.lit(0)).cast(f.dataType).alias(f.name) for f in parts.schema], F.lit(True).alias("asked"))
+
+
 def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFrame:
     """One row per (wrestler, day) with the day's own aggregates, combined
-    from its parts in order.
+    from its parts in order, and the power sums ``m0``, ``m1``... of the
+    positions that its wins have in the wrestler's career.
 
     ``extra_days`` (wrestler_id, day) adds at most one empty day per wrestler,
     so that values going into a day without bouts (a cut-off date) can be read
-    off it.
+    off it.  These days, with bouts or without, are marked as ``asked``, and
+    ``weighted`` is what a day adds to the weighted sum of wins going into the
+    wrestler's asked day: with one length of history for each wrestler, a part
+    is weighted at once.  Last rows are then kept only where that day needs them.
     """
     terms = range(WEIGHT_SERIES_TERMS)
+    parts = part_summaries(tl)
+    if extra_days is not None:
+        parts = parts.withColumn("asked", F.lit(False)).unionByName(_empty_parts(extra_days, parts))
+    career = Window.partitionBy(WID).orderBy("day", "part")
     in_day = Window.partitionBy(WID, "day").orderBy("part")
-    # Dealt out by wrestler once, for this window and those over days.
-    parts = part_summaries(tl).repartition(WID).select(
+    # Dealt out by wrestler once, for these windows and those over days.
+    parts = parts.repartition(WID).select(
         "*",
-        F.coalesce(F.sum("n_part").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("n_part").over(career.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
         F.coalesce(F.sum("n_part").over(in_day.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("after"),
     ).select("*", *_powers("before", "n"))
     moved = shifted_moments("n", "m")
+    asked, in_tail = [], F.col("after") < TAIL_ROWS
+    if extra_days is not None:
+        parts = parts.withColumn("n_asked", F.max(F.when(F.col("asked"), F.col("before"))).over(Window.partitionBy(WID)).cast("double"))
+        c = position_weight(F.col("n_asked"))
+        weighted = F.exp(F.col("before") * c) * exponential_sum(c, [F.col(f"m{k}") for k in terms])
+        earlier = (F.col("n_asked") > 1) & (F.col("before") < F.col("n_asked"))
+        in_tail &= F.col("n_asked") - F.col("before") - F.col("n_part") < TAIL_ROWS
+        asked = [F.max("asked").alias("asked"), F.sum(F.when(earlier, weighted).otherwise(F.lit(0.0))).alias("weighted")]
 
     def run(kind: str) -> Column:
         # The latest part that is not all of one kind ends the run.
         broken = F.when(F.col(kind) < F.col("n_part"), F.col("part"))
         return F.coalesce(F.max_by(F.col(kind) + F.col("after"), broken), F.sum("n_part"))
 
-    tails = F.array_sort(F.collect_list(F.when(F.col("after") < TAIL_ROWS, F.struct("part", "tail"))))
-    days = parts.groupBy(WID, "day").agg(
+    tails = F.array_sort(F.collect_list(F.when(in_tail, F.struct("part", "tail"))))
+    return parts.groupBy(WID, "day").agg(
         F.min("season").alias("season"),
         F.sum("n_part").alias("n_day"),
         F.sum("wins").alias("wins_day"),
@@ -198,14 +229,10 @@ def day_summaries(tl: DataFrame, extra_days: DataFrame | None = None) -> DataFra
         run("run_w").alias("trail_w"),
         run("run_l").alias("trail_l"),
         _last(F.flatten(F.transform(tails, lambda t: t["tail"])), TAIL_ROWS).alias("tail"),
+        # Shifted within the sums: as columns of one projection this took longer.
         *[F.sum(F.when(F.col("before") == 0, F.col(f"m{k}")).otherwise(moved[k])).alias(f"m{k}") for k in terms],
+        *asked,
     )
-    if extra_days is not None:
-        empty = extra_days.select(WID, "day").join(days.select(WID, "day"), [WID, "day"], "left_anti")
-        days = days.unionByName(empty, allowMissingColumns=True).fillna(
-            0, ["n_day", "wins_day", "bonus_day", "bonus_wins_day", "trail_w", "trail_l"] + [f"m{j}" for j in terms]
-        ).withColumn("tail", F.coalesce("tail", F.array().cast(days.schema["tail"].dataType)))
-    return days
 
 
 def day_features(days: DataFrame) -> DataFrame:
@@ -217,18 +244,19 @@ def day_features(days: DataFrame) -> DataFrame:
     weighted_recent_performance, days_since_last_match, matches_this_season,
     season_win_rate, last_opponents (the last five history opponents).
     After the day: cum_n, cum_w, last5_rate.
+
+    If some days are marked as ``asked``, the mark is kept, and values over last
+    rows and the weighted rate hold for these days only; last5_rate is null.
     """
     d = Window.partitionBy(WID).orderBy("day")
     before = d.rowsBetween(Window.unboundedPreceding, -1)
     upto = d.rowsBetween(Window.unboundedPreceding, 0)
-    terms = WEIGHT_SERIES_TERMS
+    asked = "asked" in days.columns
+    sums = ["weighted"] if asked else [f"m{k}" for k in range(WEIGHT_SERIES_TERMS)]
 
     def hist(col: str) -> Column:
         return F.coalesce(F.sum(col).over(before), F.lit(0))
 
-    # Win positions of the day, shifted by the rows before it.
-    shifted = [s.alias(f"s{k}") for k, s in enumerate(shifted_moments("n", "m"))]
-
     step1 = days.select(
         "*",
         hist("n_day").alias("n_hist"),
@@ -242,7 +270,6 @@ def day_features(days: DataFrame) -> DataFrame:
         F.flatten(F.collect_list("tail").over(d.rowsBetween(-TAIL_ROWS - 1, -1))).alias("prev_rows"),
         F.flatten(F.collect_list("tail").over(d.rowsBetween(-5, 0))).alias("rows_upto"),
     )
-    step2 = step1.select("*", *_powers("n_hist", "n")).select("*", *shifted)
 
     def streak_end(trail: str) -> Column:
         # The run at the end of the day: the day's own trailing run, plus the
@@ -256,19 +283,22 @@ def day_features(days: DataFrame) -> DataFrame:
             last_break_run + F.col("cum_n") - last_break_cum
         )
 
-    step3 = step2.select(
+    step2 = step1.select(
         "*",
         streak_end("trail_w").alias("_ws_end"),
         streak_end("trail_l").alias("_ls_end"),
-        *[F.coalesce(F.sum(f"s{k}").over(before), F.lit(0.0)).alias(f"P{k}") for k in range(terms)],
+        *[F.coalesce(F.sum(s).over(before), F.lit(0.0)).alias(f"{s}_hist") for s in sums],
     )
+    n = F.col("n_hist").cast("double")
+    won = F.col("weighted_hist") if asked else exponential_sum(position_weight(n), [F.col(f"{s}_hist") for s in sums])
+    weighted = weighted_rate_expr(n, won, F.col("wins_hist"))
     season_before = Window.partitionBy(WID, "season").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     season_n = F.coalesce(F.sum("n_day").over(season_before), F.lit(0))
     season_w = F.coalesce(F.sum("wins_day").over(season_before), F.lit(0))
     last5, last10 = _last(F.col("prev_rows"), 5), _last(F.col("prev_rows"), 10)
     r5 = _share(last5, "win", 0.5)
     r10 = _share(last10, "win", 0.5)
-    out = step3.select(
+    out = step2.select(
         WID,
         "day",
         "season",
@@ -284,16 +314,15 @@ def day_features(days: DataFrame) -> DataFrame:
         _share(last5, "bonus", 0.0).alias("recent_bonus_rate"),
         F.least(F.col("n_hist"), F.lit(5)).cast("bigint").alias("recent_count"),
         (r5 - r10).alias("recent_momentum"),
-        weighted_rate_expr(
-            F.col("n_hist").cast("double"), [F.col(f"P{k}") for k in range(terms)], F.col("wins_hist")
-        ).alias("weighted_recent_performance"),
+        (F.when(F.col("asked"), weighted) if asked else weighted).alias("weighted_recent_performance"),
         F.coalesce(F.col("day") - F.col("last_day"), F.lit(0)).cast("bigint").alias("days_since_last_match"),
         season_n.cast("bigint").alias("matches_this_season"),
         _rate(season_w, season_n, 0.5).alias("season_win_rate"),
         F.transform(_last(F.col("prev_rows"), 5), lambda s: s["opp"]).alias("last_opponents"),
         F.col("cum_n").cast("bigint").alias("cum_n"),
         F.col("cum_w").cast("bigint").alias("cum_w"),
-        _share(_last(F.col("rows_upto"), 5), "win", 0.5).alias("last5_rate"),
+        (F.lit(None).cast("double") if asked else _share(_last(F.col("rows_upto"), 5), "win", 0.5)).alias("last5_rate"),
+        *(["asked"] if asked else []),
     )
     return out
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takedown.operators.asof import with_states_before
-from takedown.operators.history import STABLE_DIGITS, STATE_COLUMNS, WID, day_features, day_summaries, timeline
+from takedown.operators.history import STABLE_DIGITS, WID, day_features, day_summaries, timeline
 from takedown.operators.opponents import rate_of
 from takedown.session import staged
 
@@ -57,20 +57,22 @@ EMPTY_VALUES = {
 }
 
 
-def summarize_at(tl: DataFrame, cutoffs: DataFrame, threshold: float = 0.4) -> DataFrame:
+def summarize_at(tl: DataFrame, history: DataFrame, cutoffs: DataFrame, threshold: float = 0.4) -> DataFrame:
     """One summary row per wrestler with at least one row before its cut-off.
 
-    ``cutoffs`` holds (wrestler_id, cut_day).  The per-day table is computed
+    ``cutoffs`` holds (wrestler_id, cut_day), ``history`` the rows of ``tl`` before
+    their wrestler's cut-off, with ``cut_day``.  The per-day table is computed
     once, with an empty day at cut-offs without bouts: values going into the
     cut-off are a wrestler's own form, states after each day rate opponents.
     The schedule strength rates every history opponent as of the cut-off; the
     strong-opponent rate uses each opponent's rating before that history row's
     own day.
     """
-    at_cutoff = cutoffs.select(WID, F.col("cut_day").alias("day"))
-    states = staged(day_features(day_summaries(tl, at_cutoff)).select(*STATE_COLUMNS, *OWN_FORM), "days")
-    own = states.join(at_cutoff, [WID, "day"]).where("n_hist > 0").select(WID, *[F.col(c).alias(name) for c, name in OWN_FORM.items()])
-    history = tl.join(cutoffs, WID).where(F.col("day") < F.col("cut_day"))
+    days = day_features(day_summaries(tl, cutoffs.select(WID, F.col("cut_day").alias("day"))))
+    # Own form is stored for the cut-offs only.
+    form = [F.when(F.col("asked"), F.col(c)).alias(name) for c, name in OWN_FORM.items()]
+    states = staged(days.select(WID, "day", "cum_n", "cum_w", "asked", *form), "days")
+    own = states.where(F.col("asked") & (F.col("n_history") > 0) & F.col(WID).isNotNull()).select(WID, *OWN_FORM.values())
 
     # Each history row meets its opponent's career once, for both ratings.
     rated = with_states_before(
@@ -95,27 +97,36 @@ def _finish(summary: DataFrame) -> DataFrame:
     return summary.select(*cols)
 
 
-def _stored_timeline(prepared: DataFrame) -> DataFrame:
-    """The timeline's narrow columns, written once for all branches."""
-    cols = ["seq", WID, "opponent_id", "season", "match_date", "day", "win", "loss", "bonus", "part", "p", "later"]
-    return staged(timeline(prepared).select(*cols), "timeline")
+def _stored_rows(prepared: DataFrame) -> DataFrame:
+    """The columns that reports depend on, written once for all branches, so
+    that dates are resolved once."""
+    return staged(prepared.select("seq", WID, "opponent_id", "season", "match_date", "result", "result_type"), "report-rows")
 
 
 def form_report(prepared: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Every wrestler's form and opponent strength going into their latest
     match day (history = rows strictly before it)."""
-    tl = _stored_timeline(prepared)
+    tl = timeline(_stored_rows(prepared))
     wrestlers = tl.groupBy(WID).agg(F.max("day").alias("cut_day"), F.max("match_date").alias("cutoff_date"))
-    summary = summarize_at(tl, wrestlers.select(WID, "cut_day"), threshold)
-    return _finish(wrestlers.join(summary, WID, "left"))
+    cutoffs = wrestlers.select(WID, "cut_day")
+    history = tl.join(cutoffs, WID).where(F.col("day") < F.col("cut_day"))
+    return _finish(wrestlers.join(summarize_at(tl, history, cutoffs, threshold), WID, "left"))
+
+
+def latest_day_after(prepared: DataFrame) -> dt.date:
+    """The day after the latest prepared match: "as of now"."""
+    latest = prepared.agg(F.max("match_date").alias("d")).first()["d"]
+    return latest + dt.timedelta(days=1)
 
 
-def form_as_of(prepared: DataFrame, as_of: dt.date, threshold: float = 0.4) -> DataFrame:
-    """Form of every wrestler with at least one match before ``as_of``."""
-    tl = _stored_timeline(prepared)
-    cut = F.unix_date(F.lit(as_of))
-    cutoffs = tl.where(F.col("day") < cut).select(WID).distinct().withColumn("cut_day", cut)
-    summary = summarize_at(tl, cutoffs, threshold)
+def form_as_of(prepared: DataFrame, as_of: dt.date | None = None, threshold: float = 0.4) -> DataFrame:
+    """Form of every wrestler with at least one match before ``as_of``, by
+    default the day after the latest match."""
+    rows = _stored_rows(prepared)
+    as_of = as_of or latest_day_after(rows)
+    # Neither form nor ratings look at later rows.
+    history = timeline(rows.where(F.col("match_date") < F.lit(as_of))).withColumn("cut_day", F.unix_date(F.lit(as_of)))
+    summary = summarize_at(history, history, history.select(WID, "cut_day").distinct(), threshold)
     return _finish(summary.withColumn("cutoff_date", F.lit(as_of)))
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from takedown.operators import history
+from takedown.plans import reports
 
 SCHEMA = "seq long, wrestler_id long, opponent_id long, season int, match_date date, result string, result_type string"
 
@@ -77,3 +78,28 @@ def test_no_window_covers_a_whole_day_of_rows(spark, bouts):
     plan = history.own_history_features(history.timeline(spark.createDataFrame(bouts, SCHEMA)))._jdf.queryExecution().optimizedPlan().toString()
     over_rows = re.findall(r"row_number\(\) windowspecdefinition\((.*?)seq#", plan)
     assert over_rows and all("part#" in keys for keys in over_rows)
+
+
+@pytest.mark.parametrize("at", [20, 41])  # the long day, and one without bouts
+def test_form_as_of_a_day_equals_a_direct_evaluation(spark, bouts, at):
+    as_of = dt.date(2024, 1, 1) + dt.timedelta(at)
+    found = {r.wrestler_id: r for r in reports.form_as_of(spark.createDataFrame(bouts, SCHEMA), as_of).collect()}
+    assert set(found) == {r[1] for r in bouts if r[4] < as_of}
+    for wrestler, got in found.items():
+        past = earlier(bouts, (None, wrestler, None, None, as_of))
+        wins, bonus = [r[5] == "W" for r in past], [r[6] != "DEC" for r in past]
+        assert (got.win_streak, got.loss_streak, got.n_history) == (streak(wins, True), streak(wins, False), len(wins))
+        assert got.recent_win_rate == pytest.approx(sum(wins[-5:]) / len(wins[-5:]))
+        assert got.recent_bonus_rate == pytest.approx(sum(bonus[-5:]) / len(bonus[-5:]))
+        weights = [math.exp(i / max(len(wins) - 1, 1)) for i in range(len(wins))]
+        assert got.weighted_win_rate == pytest.approx(sum(w for w, won in zip(weights, wins) if won) / sum(weights), abs=1e-9)
+
+
+def test_form_at_a_cutoff_carries_no_power_sums(spark, bouts):
+    """With one cut-off for each wrestler, wins are weighted once; running power
+    sums over all days would take most of the time."""
+    tl = history.timeline(spark.createDataFrame(bouts, SCHEMA))
+    cutoffs = tl.groupBy("wrestler_id").agg(F.max("day").alias("day"))
+    form = history.day_features(history.day_summaries(tl, cutoffs)).select("wrestler_id", "day", "weighted_recent_performance")
+    plan = form._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"sum\(\w+#\d+L?\) windowspecdefinition", plan)) < history.WEIGHT_SERIES_TERMS
